@@ -38,10 +38,15 @@ def stg_loan(dim_loan: DataFrame) -> DataFrame:
     )
 
 
-def stg_payments(fact_payments: DataFrame) -> DataFrame:
-    """Installments with an id; amounts and lateness zero-filled; status normalised; DPD bucket added."""
+def stg_payments(fact_payments: DataFrame, require_payment_id: bool = True) -> DataFrame:
+    """Installments with an id; amounts and lateness zero-filled; status normalised; DPD bucket added.
+
+    ``require_payment_id=False`` is for ledgers built in this library whose rows
+    all receive ids, so reports over them need not number the rows first.
+    """
     days_late = F.coalesce("days_late", F.lit(0)).cast("int")
-    return fact_payments.where(F.col("payment_id").isNotNull()).select(
+    kept = fact_payments.where(F.col("payment_id").isNotNull()) if require_payment_id else fact_payments
+    return kept.select(
         "payment_id", "loan_id", "due_date", "paid_date",
         F.coalesce("amount_due", F.lit(0)).cast("decimal(12,2)").alias("amount_due"),
         F.coalesce("amount_paid", F.lit(0)).cast("decimal(12,2)").alias("amount_paid"),

@@ -6,10 +6,14 @@ and returns the report as a DataFrame; nothing is collected on the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.operators import kpis, staging
-from loanlens.sources import read_table
+from loanlens.operators import kpis, ledger, normalize, staging
+from loanlens.plans import export_job
+from loanlens.session import new_work_dir
+from loanlens.sources import read_loan_export, read_table
 
 
 def _staged(spark: SparkSession, data_dir: str):
@@ -97,3 +101,119 @@ def kpi_default_rate_mom_change(spark: SparkSession, data_dir: str) -> DataFrame
 
 def kpi_default_rate_rolling_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.kpi_default_rate_rolling_avg(kpi_default_rate_by_month(spark, data_dir))
+
+
+# Star schema built from the raw loan export (snapshot 2016-01-01).
+
+def _export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "loan_export")
+
+
+def _clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.clean_loans(read_loan_export(_export(spark, data_dir)))
+
+
+def read_loan_export_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export's required columns as text, missing-value tokens as NULL."""
+    return read_loan_export(_export(spark, data_dir))
+
+
+def export_clean_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _clean_export(spark, data_dir).drop("_rate_text")
+
+
+def export_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_job.quarantine_dropped_rows(_export(spark, data_dir), new_work_dir(spark, "export_dropped_rows"))
+
+
+def export_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.build_dim_customer(_clean_export(spark, data_dir))
+
+
+def export_dim_loan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.build_dim_loan(_clean_export(spark, data_dir))
+
+
+def export_monthly_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.export_monthly_schedule(_clean_export(spark, data_dir), export_job.EXPORT_AS_OF)
+
+
+def export_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.reconstruct_ledger(_clean_export(spark, data_dir), export_job.EXPORT_AS_OF)
+
+
+def export_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.export_calendar(_clean_export(spark, data_dir), export_job.EXPORT_AS_OF)
+
+
+def export_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_job.export_to_star(_export(spark, data_dir), new_work_dir(spark, "export_to_star"))
+
+
+def _export_star_staged(spark: SparkSession, data_dir: str):
+    clean = _clean_export(spark, data_dir)
+    loan = staging.stg_loan(normalize.build_dim_loan(clean))
+    customer = staging.stg_customer(normalize.build_dim_customer(clean))
+    pay = staging.stg_payments(ledger.reconstruct_ledger(clean, export_job.EXPORT_AS_OF, with_ids=False),
+                               require_payment_id=False)
+    return loan, customer, pay
+
+
+def export_default_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    loan, _, _ = _export_star_staged(spark, data_dir)
+    return kpis.kpi_default_rate_by_month(loan)
+
+
+def export_default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    loan, customer, _ = _export_star_staged(spark, data_dir)
+    return kpis.kpi_default_rate_by_segment(loan, customer)
+
+
+def export_vintage_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    loan, _, pay = _export_star_staged(spark, data_dir)
+    return kpis.kpi_vintage_analysis(loan, pay)
+
+
+def export_ead_lgd(spark: SparkSession, data_dir: str) -> DataFrame:
+    loan, _, pay = _export_star_staged(spark, data_dir)
+    return kpis.kpi_ead_lgd(loan, pay)
+
+
+# Simulated portfolio: fixed-interval schedules and behaviour draws (snapshot 2025-06-01).
+
+SIMULATION_AS_OF = dt.date(2025, 6, 1)
+
+
+def fixed_interval_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.fixed_interval_schedule(read_table(spark, data_dir, "dim_loan"), SIMULATION_AS_OF)
+
+
+def simulate_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.simulate_ledger(read_table(spark, data_dir, "dim_loan"),
+                                  read_table(spark, data_dir, "loan_behaviour"), SIMULATION_AS_OF)
+
+
+def derive_loan_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.derive_loan_status(read_table(spark, data_dir, "dim_loan"),
+                                     read_table(spark, data_dir, "fact_payments"))
+
+
+def simulated_loan_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    loans = read_table(spark, data_dir, "dim_loan")
+    sim = ledger.simulate_ledger(loans, read_table(spark, data_dir, "loan_behaviour"), SIMULATION_AS_OF,
+                                 with_ids=False)
+    return ledger.derive_loan_status(loans, sim)
+
+
+def simulated_vintage_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    loans = read_table(spark, data_dir, "dim_loan")
+    sim = ledger.simulate_ledger(loans, read_table(spark, data_dir, "loan_behaviour"), SIMULATION_AS_OF,
+                                 with_ids=False)
+    loan = staging.stg_loan(ledger.derive_loan_status(loans, sim))
+    pay = staging.stg_payments(sim, require_payment_id=False)
+    return kpis.kpi_vintage_analysis(loan, pay)
+
+
+def rule_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.rule_risk_score(read_table(spark, data_dir, "dim_loan"),
+                                  read_table(spark, data_dir, "dim_customer"))
