@@ -3,48 +3,58 @@
 A window with an ORDER BY and no PARTITION BY runs in one task. These helpers
 get the same answers with the work spread out:
 
-1. split the ordering key into ranges at approximate quantiles (a bounded list
-   of cut points reaches the driver);
+1. split the ordering key into ranges at approximate quantiles, computed by a
+   ``percentile_approx`` scalar subquery (a bounded array of cut points);
 2. total each range (one small row per range), turn the totals into offsets and
    broadcast them (their size is bounded by the number of ranges);
 3. finish with windows partitioned by range.
 
 Rows with equal keys always share a range, so ties are handled exactly. Inputs
 are first reduced to one row per distinct key with a multiplicity, so a key held
-by a third of all rows is a single row here.
+by a third of all rows is a single row here. Plans stay lazy: nothing runs
+until the result is used. A frame read by several passes is persisted
+(memory, spilling to disk) so its upstream runs once; lost blocks are
+recomputed from the deterministic lineage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.session import materialize
-
 _RANGE = "_range"
+# Cut points are searched in two levels of this width: a coarse pass over every
+# GROUP-th cut, then one group of cuts.
+_GROUP = 16
 
 
 def _range_count(df: DataFrame) -> int:
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(4, 4 * parts)
+    return min(1024, max(_GROUP, 4 * parts))
 
 
 def _assign_ranges(df: DataFrame, lead: str, descending: bool, n_ranges: int) -> DataFrame:
-    """Add a range number, non-decreasing in the ordering of ``lead``."""
+    """Add a range number that never decreases along the ordering of ``lead``."""
     numeric = F.col(lead).cast("double")
-    probes = [i / n_ranges for i in range(1, n_ranges)]
-    cuts = df.select(numeric.alias("_k")).where(F.col("_k").isNotNull()) \
-        .approxQuantile("_k", probes, 1.0 / (8 * n_ranges))
-    cuts = sorted(set(c for c in cuts))
-    if not cuts:
-        return df.withColumn(_RANGE, F.lit(0))
-    # Number of cut points strictly below the value: monotone in the value.
-    arr = F.array(*[F.lit(float(c)) for c in cuts])
-    below = F.size(F.filter(arr, lambda c: c < numeric))
-    rng = F.when(numeric.isNull(), F.lit(-1)).otherwise(below)
     if descending:
-        rng = F.when(numeric.isNull(), F.lit(len(cuts) + 1)).otherwise(F.lit(len(cuts)) - below)
-    return df.withColumn(_RANGE, rng)
+        numeric = -numeric
+    probes = [i / n_ranges for i in range(1, n_ranges)]
+    accuracy = max(10000, 16 * n_ranges)
+    cuts = df.agg(F.percentile_approx(numeric, probes, accuracy).alias("c")).select(
+        F.struct(F.coalesce(F.col("c"), F.array().cast("array<double>")).alias("all"),
+                 F.filter(F.coalesce(F.col("c"), F.array().cast("array<double>")),
+                          lambda v, i: i % _GROUP == _GROUP - 1).alias("coarse")).alias("s")).scalar()
+    # Cuts below the value: whole groups first, then inside the next group. The
+    # cut points enter as a column, since higher-order functions take no subquery.
+    staged = df.withColumn("_cuts", cuts)
+    groups_below = F.size(F.filter(F.col("_cuts.coarse"), lambda c: c < numeric))
+    staged = staged.withColumn("_groups_below", groups_below)
+    inside = F.size(F.filter(F.slice(F.col("_cuts.all"), F.col("_groups_below") * _GROUP + 1, _GROUP),
+                             lambda c: c < numeric))
+    rng = F.when(numeric.isNull(), F.lit(-1 if not descending else n_ranges + 1)) \
+        .otherwise(F.col("_groups_below") * _GROUP + inside)
+    return staged.withColumn(_RANGE, rng).drop("_cuts", "_groups_below")
 
 
 def prefix_before(df: DataFrame, order_cols: list[str], weight: str, *,
@@ -57,11 +67,11 @@ def prefix_before(df: DataFrame, order_cols: list[str], weight: str, *,
     first ascending and last descending, within each group of the
     low-cardinality ``partition_cols``. The first order column must be numeric.
     """
-    df = materialize(df)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = _assign_ranges(df, order_cols[0], descending, _range_count(df))
-    ranged = materialize(ranged)
     pcols = list(partition_cols)
     totals = ranged.groupBy(*pcols, _RANGE).agg(F.sum(weight).alias("_range_total"))
+    # One row per range: a small frame, ordered in one task.
     w_tot = Window.partitionBy(*pcols).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*pcols, _RANGE,
                             F.coalesce(F.sum("_range_total").over(w_tot), F.lit(0)).alias("_offset"))
@@ -82,6 +92,7 @@ def rank_desc(df: DataFrame, value: str, out: str = "rank") -> DataFrame:
     rank = 1 + number of rows with a larger value; ties share a rank and the next
     rank skips. NULL values rank after all others, as with DESC NULLS LAST.
     """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     ranked = prefix_before(counts, [value], "_n", descending=True, out="_before") \
         .select(value, (F.col("_before") + 1).alias(out))
@@ -115,8 +126,7 @@ def number_rows(df: DataFrame, group_col: str, order_cols: list[str], out: str)
     order inside a group from a window partitioned by the group.
     """
     cols = df.columns
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_mult"))
-    distinct = materialize(distinct)
+    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_mult")).persist(StorageLevel.MEMORY_AND_DISK)
     per_group = distinct.groupBy(group_col).agg(F.sum("_mult").alias("_group_n"))
     group_offsets = prefix_before(per_group, [group_col], "_group_n", out="_group_before") \
         .select(group_col, "_group_before")

@@ -10,8 +10,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.operators import kpis, ledger, normalize, staging
-from loanlens.plans import export_job
+from loanlens.operators import kpis, ledger, normalize, quality, staging
+from loanlens.plans import export_job, load, report
+from loanlens.schemas import STAR_TABLES
 from loanlens.session import new_work_dir
 from loanlens.sources import read_loan_export, read_table
 
@@ -217,3 +218,55 @@ def simulated_vintage_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.rule_risk_score(read_table(spark, data_dir, "dim_loan"),
                                   read_table(spark, data_dir, "dim_customer"))
+
+
+# Integrity of the star tables.
+
+def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, name) for name in STAR_TABLES}
+
+
+def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_primary_keys(_star(spark, data_dir))
+
+
+def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_foreign_keys(_star(spark, data_dir))
+
+
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.table_counts(_star(spark, data_dir))
+
+
+def type_conformance_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.type_conformance_rejects(_star(spark, data_dir))
+
+
+def star_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.star_audit_report(_star(spark, data_dir))
+
+
+def income_band_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.income_band_recheck(read_table(spark, data_dir, "dim_customer"))
+
+
+def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the folder's star tables into freshly created, empty Parquet targets."""
+    target = new_work_dir(spark, "load_star")
+    load.create_star(spark, target)
+    return load.load_star(_star(spark, data_dir), target)
+
+
+def append_star_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the folder's star tables as one batch to freshly created targets."""
+    target = new_work_dir(spark, "append_star_batch")
+    load.create_star(spark, target)
+    return load.append_star_batch(_star(spark, data_dir), target)
+
+
+def kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the 16 staging and KPI views over the folder's tables; list them."""
+    names = report.register_views(spark, read_table(spark, data_dir, "dim_customer"),
+                                  read_table(spark, data_dir, "dim_loan"),
+                                  read_table(spark, data_dir, "fact_payments"))
+    return report.view_listing(spark, names)
