@@ -10,11 +10,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.operators import kpis, ledger, normalize, quality, staging
-from loanlens.plans import export_job, load, report
+from loanlens.operators import kpis, ledger, model, normalize, quality, staging
+from loanlens.plans import export_job, load, report, train
 from loanlens.schemas import STAR_TABLES
 from loanlens.session import new_work_dir
-from loanlens.sources import read_loan_export, read_table
+from loanlens.sources import read_loan_export, read_table, write_table
 
 
 def _staged(spark: SparkSession, data_dir: str):
@@ -270,3 +270,53 @@ def kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                   read_table(spark, data_dir, "dim_loan"),
                                   read_table(spark, data_dir, "fact_payments"))
     return report.view_listing(spark, names)
+
+
+# Default-probability model.
+
+def _loan_tables(spark: SparkSession, data_dir: str):
+    return read_table(spark, data_dir, "dim_loan"), read_table(spark, data_dir, "dim_customer")
+
+
+def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.model_features(*_loan_tables(spark, data_dir))
+
+
+def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    encoded, _ = model.encode_features(model.model_features(*_loan_tables(spark, data_dir)))
+    return encoded
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    encoded, _ = model.encode_features(model.model_features(*_loan_tables(spark, data_dir)))
+    return model.stratified_split(encoded).select("loan_id", "defaulted", "is_test")
+
+
+def _trained(spark: SparkSession, data_dir: str, name: str):
+    return train.train_default_model(*_loan_tables(spark, data_dir), new_work_dir(spark, name))
+
+
+def fit_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _trained(spark, data_dir, "fit_default_model").model.coefficient_table(spark)
+
+
+def default_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.roc_auc(_trained(spark, data_dir, "default_model_auc").test_scored)
+
+
+def default_model_confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.confusion_metrics(_trained(spark, data_dir, "default_model_confusion_metrics").test_scored)
+
+
+def default_model_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return train.train_and_score(*_loan_tables(spark, data_dir), new_work_dir(spark, "default_model_train_score"))
+
+
+def score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the folder's loans, store the model, load it back and score the applications."""
+    model_dir = new_work_dir(spark, "score_applications")
+    train.train_default_model(*_loan_tables(spark, data_dir), model_dir)
+    stored = train.load_model(spark, model_dir)
+    scores = train.score_applications(read_table(spark, data_dir, "loan_applications"), stored)
+    write_table(scores, model_dir, "application_scores")
+    return read_table(spark, model_dir, "application_scores")
