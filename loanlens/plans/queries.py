@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens.operators import kpis, ledger, model, normalize, quality, staging
 from loanlens.plans import export_job, load, report, train
 from loanlens.schemas import STAR_TABLES
+from loanlens.streaming import jobs as streams
 from loanlens.session import new_work_dir
 from loanlens.sources import read_loan_export, read_table, write_table
 
@@ -320,3 +321,51 @@ def score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = train.score_applications(read_table(spark, data_dir, "loan_applications"), stored)
     write_table(scores, model_dir, "application_scores")
     return read_table(spark, model_dir, "application_scores")
+
+
+# Streams over the folder's tables: each table file is read as a file stream.
+
+def _stream_source(data_dir: str, table: str) -> str:
+    return f"{data_dir.rstrip('/')}/{table}.parquet*"
+
+
+def _schema_of(spark: SparkSession, data_dir: str, table: str):
+    return read_table(spark, data_dir, table).schema
+
+
+def export_customers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.export_customers_stream(spark, _stream_source(data_dir, "loan_export"),
+                                           new_work_dir(spark, "export_customers_stream"),
+                                           _schema_of(spark, data_dir, "loan_export"))
+
+
+def payments_stream_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.payments_stream_delinquency(spark, _stream_source(data_dir, "fact_payments"),
+                                               new_work_dir(spark, "payments_stream_delinquency"))
+
+
+def payments_stream_portfolio_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.payments_stream_portfolio_at_risk(spark, _stream_source(data_dir, "fact_payments"),
+                                                     new_work_dir(spark, "payments_stream_portfolio_at_risk"))
+
+
+def loans_stream_default_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.loans_stream_default_rate_by_month(spark, _stream_source(data_dir, "dim_loan"),
+                                                      new_work_dir(spark, "loans_stream_default_rate_by_month"),
+                                                      _schema_of(spark, data_dir, "dim_loan"))
+
+
+def payments_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    ledger, _ = streams.payments_stream_dedup(spark, _stream_source(data_dir, "fact_payments"),
+                                              new_work_dir(spark, "payments_stream_dedup"))
+    return ledger
+
+
+def score_applications_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and store the model on the folder's loans, then score the application stream with it."""
+    root = new_work_dir(spark, "score_applications_stream")
+    train.train_default_model(*_loan_tables(spark, data_dir), f"{root}/model")
+    stored = train.load_model(spark, f"{root}/model")
+    return streams.score_applications_stream(spark, _stream_source(data_dir, "loan_applications"),
+                                             f"{root}/stream", _schema_of(spark, data_dir, "loan_applications"),
+                                             stored)
