@@ -38,15 +38,22 @@ def kpi_default_rate_overall(loan: DataFrame) -> DataFrame:
                       F.col("total_loans").cast("long"), F.col("defaulted_loans").cast("long"))
 
 
-def kpi_default_rate_by_month(loan: DataFrame) -> DataFrame:
-    """Loans, defaults and default rate per origination month, ascending; empty months absent."""
-    agg = loan.groupBy(month_start(F.col("origination_date")).alias("origination_month")).agg(
+def monthly_counts(loan: DataFrame) -> DataFrame:
+    """Loans and defaults per origination month."""
+    return loan.groupBy(month_start(F.col("origination_date")).alias("origination_month")).agg(
         F.count(F.lit(1)).alias("loans_originated"),
         F.sum(_is_default("loan_status")).alias("defaults"))
-    return agg.select("origination_month", F.col("loans_originated").cast("long"),
-                      F.col("defaults").cast("long"),
-                      ratio4(F.col("defaults"), F.col("loans_originated")).alias("default_rate")) \
-        .orderBy(F.col("origination_month").asc_nulls_first())
+
+
+def monthly_default_rate(counts: DataFrame) -> DataFrame:
+    return counts.select("origination_month", F.col("loans_originated").cast("long"),
+                         F.col("defaults").cast("long"),
+                         ratio4(F.col("defaults"), F.col("loans_originated")).alias("default_rate"))
+
+
+def kpi_default_rate_by_month(loan: DataFrame) -> DataFrame:
+    """Loans, defaults and default rate per origination month, ascending; empty months absent."""
+    return monthly_default_rate(monthly_counts(loan)).orderBy(F.col("origination_month").asc_nulls_first())
 
 
 def _segment_counts(loan: DataFrame, customer: DataFrame) -> DataFrame:
@@ -75,18 +82,24 @@ def kpi_funnel(loan: DataFrame, customer: DataFrame) -> DataFrame:
         .orderBy(F.col("default_rate").desc_nulls_last())
 
 
-def kpi_delinquency_buckets(pay: DataFrame) -> DataFrame:
-    """Installments and amount due per DPD bucket with each bucket's share of installments.
+def bucket_counts(pay: DataFrame) -> DataFrame:
+    """Installments and amount due per DPD bucket."""
+    return pay.groupBy("dpd_bucket").agg(F.count(F.lit(1)).alias("installment_count"),
+                                         F.sum("amount_due").alias("total_amount_due"))
 
-    The share is computed over at most five bucket rows.
-    """
-    agg = pay.groupBy("dpd_bucket").agg(F.count(F.lit(1)).alias("installment_count"),
-                                        F.sum("amount_due").alias("total_amount_due"))
+
+def delinquency_report(counts: DataFrame) -> DataFrame:
+    """Bucket counts with each bucket's share of all installments (over at most five rows)."""
     everything = Window.partitionBy()
-    return agg.select("dpd_bucket", F.col("installment_count").cast("long"),
-                      _money(F.col("total_amount_due")).alias("total_amount_due"),
-                      ratio4(F.col("installment_count"),
-                             F.sum("installment_count").over(everything)).alias("pct_of_installments"))
+    return counts.select("dpd_bucket", F.col("installment_count").cast("long"),
+                         _money(F.col("total_amount_due")).alias("total_amount_due"),
+                         ratio4(F.col("installment_count"),
+                                F.sum("installment_count").over(everything)).alias("pct_of_installments"))
+
+
+def kpi_delinquency_buckets(pay: DataFrame) -> DataFrame:
+    """Installments and amount due per DPD bucket with each bucket's share of installments."""
+    return delinquency_report(bucket_counts(pay))
 
 
 def loan_balances(pay: DataFrame) -> DataFrame:

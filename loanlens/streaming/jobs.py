@@ -8,24 +8,18 @@ rewrites the same folder, so no row is written twice. ``availableNow`` runs
 process everything present and stop; the same code runs continuously with a
 processing-time trigger.
 
-State lives in Spark's state store where the operator is built in (streaming
-aggregation, ``dropDuplicates``) and in ``applyInPandasWithState`` for the
-per-loan balance and delinquency of portfolio at risk.
+State lives in Spark's state store through built-in streaming aggregation and
+``dropDuplicates``; no Python runs per row or per group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from loanlens.functions import ratio4
-from loanlens.functions.exact import cents
 from loanlens.operators import kpis, normalize, staging
 from loanlens.operators.model import DefaultModel
 from loanlens.schemas import FACT_PAYMENTS, EXPORT_REQUIRED_COLUMNS
@@ -140,17 +134,10 @@ def payments_stream_delinquency(spark: SparkSession, source: str, out_root: str,
     """Keep the DPD-bucket report current: bucket counts and amounts in state, report rewritten per batch."""
     paths = StreamPaths(out_root)
     staged = staging.stg_payments(file_stream(spark, source, FACT_PAYMENTS, max_files_per_trigger))
-    running = staged.groupBy("dpd_bucket").agg(F.count(F.lit(1)).alias("installment_count"),
-                                               F.sum("amount_due").alias("total_amount_due"))
+    running = kpis.bucket_counts(staged)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # At most five bucket rows.
-        report = batch.select("dpd_bucket", F.col("installment_count").cast("long"),
-                              F.col("total_amount_due").cast("decimal(38,2)"),
-                              ratio4(F.col("installment_count"),
-                                     F.sum("installment_count").over(kpis.Window.partitionBy()))
-                              .alias("pct_of_installments"))
-        report.coalesce(1).write.mode("overwrite").parquet(paths.table("report"))
+        kpis.delinquency_report(batch).coalesce(1).write.mode("overwrite").parquet(paths.table("report"))
 
     _run(running.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", paths.checkpoint), available_now)
@@ -163,16 +150,10 @@ def loans_stream_default_rate_by_month(spark: SparkSession, source: str, out_roo
     """Keep the monthly default-rate report current; a late loan updates its month."""
     paths = StreamPaths(out_root)
     staged = staging.stg_loan(file_stream(spark, source, schema, max_files_per_trigger))
-    running = staged.groupBy(F.trunc("origination_date", "month").alias("origination_month")).agg(
-        F.count(F.lit(1)).alias("loans_originated"),
-        F.sum(F.when(F.col("loan_status") == "DEFAULTED", 1).otherwise(0)).alias("defaults"))
+    running = kpis.monthly_counts(staged)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # One row per calendar month with loans.
-        report = batch.select("origination_month", F.col("loans_originated").cast("long"),
-                              F.col("defaults").cast("long"),
-                              ratio4(F.col("defaults"), F.col("loans_originated")).alias("default_rate"))
-        report.coalesce(1).write.mode("overwrite").parquet(paths.table("report"))
+        kpis.monthly_default_rate(batch).coalesce(1).write.mode("overwrite").parquet(paths.table("report"))
 
     _run(running.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", paths.checkpoint), available_now)
@@ -181,60 +162,26 @@ def loans_stream_default_rate_by_month(spark: SparkSession, source: str, out_roo
 
 # Portfolio at risk: per-loan balance and delinquency held in state.
 
-_PAR_DELTA = T.StructType([T.StructField("d_total_cents", T.LongType()),
-                           T.StructField("d_at_risk_cents", T.LongType())])
-_PAR_STATE = T.StructType([T.StructField("balance_cents", T.LongType()),
-                           T.StructField("delinquent", T.BooleanType())])
-
-
-def _par_update(key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one loan's new rows into its (balance, delinquent) state; emit the change of both totals."""
-    balance, delinquent = state.get if state.exists else (0, False)
-    add, now_delinquent = 0, False
-    for pdf in rows:
-        add += int(pdf["balance_cents"].sum())
-        now_delinquent = now_delinquent or bool(pdf["past_due"].any())
-    new_balance = balance + add
-    new_delinquent = delinquent or now_delinquent
-    before = balance if delinquent else 0
-    after = new_balance if new_delinquent else 0
-    state.update((new_balance, new_delinquent))
-    yield pd.DataFrame({"d_total_cents": [add], "d_at_risk_cents": [after - before]})
-
-
 def payments_stream_portfolio_at_risk(spark: SparkSession, source: str, out_root: str,
                                       max_files_per_trigger: int | None = None,
                                       available_now: bool = True) -> DataFrame:
-    """Keep portfolio at risk current: per-loan state, and running totals summed from per-batch changes.
+    """Keep portfolio at risk current from per-loan running balances and delinquency flags.
 
-    NULL loan ids form one loan, as in the batch report.
+    The state store holds one (balance, ever past due) pair per loan_id (NULL ids
+    form one loan, as in the batch report); a late row can turn its loan
+    delinquent. After each batch the report is recomputed from the per-loan state.
     """
     paths = StreamPaths(out_root)
     staged = staging.stg_payments(file_stream(spark, source, FACT_PAYMENTS, max_files_per_trigger))
-    rows = staged.select(F.col("loan_id").isNull().alias("_null_id"),
-                         F.coalesce("loan_id", F.lit(0)).alias("_id"),
-                         cents(F.col("amount_due") - F.col("amount_paid")).cast("long").alias("balance_cents"),
-                         (F.col("dpd_bucket") != "Current").alias("past_due"))
-    deltas = rows.groupBy("_null_id", "_id").applyInPandasWithState(
-        _par_update, _PAR_DELTA, _PAR_STATE, "append", GroupStateTimeout.NoTimeout)
+    per_loan = kpis.loan_balances(staged)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.agg(F.sum("d_total_cents").alias("d_total_cents"),
-                           F.sum("d_at_risk_cents").alias("d_at_risk_cents"), F.count(F.lit(1)).alias("n"))
-        _write_batch(totals, paths.batch("changes", batch_id))
+        kpis.portfolio_at_risk_from_balances(batch).coalesce(1).write.mode("overwrite") \
+            .parquet(paths.table("report"))
 
-    _run(deltas.writeStream.outputMode("append").foreachBatch(publish)
+    _run(per_loan.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", paths.checkpoint), available_now)
-    schema = T.StructType(list(_PAR_DELTA.fields) + [T.StructField("n", T.LongType())])
-    changes = read_batches(spark, paths.table("changes"), schema)
-    totals = changes.agg(F.sum("d_total_cents").alias("tot"), F.sum("d_at_risk_cents").alias("bar"),
-                         F.sum("n").alias("n"))
-    money = lambda c: (F.col(c).cast("decimal(38,0)") / F.lit(100)).cast("decimal(38,2)")
-    seen = F.coalesce(F.col("n"), F.lit(0)) > 0
-    return totals.select(
-        F.when(seen, ratio4(F.col("bar"), F.col("tot"))).alias("portfolio_at_risk_ratio"),
-        F.when(seen, money("bar")).alias("balance_at_risk"),
-        F.when(seen, money("tot")).alias("total_outstanding"))
+    return spark.read.parquet(paths.table("report"))
 
 
 # Clean ledger from an installment feed.
