@@ -180,7 +180,7 @@ def fit_default_model(train: DataFrame, encoding: Encoding, max_iter: int = 1000
     if n == 0:
         raise ValueError("no training rows")
     lr = LogisticRegression(featuresCol="fv", labelCol="label", maxIter=max_iter, regParam=1.0 / n,
-                            elasticNetParam=0.0, standardization=False, fitIntercept=True, tol=1e-10,
+                            elasticNetParam=0.0, standardization=False, fitIntercept=True, tol=1e-8,
                             family="binomial")
     fitted = lr.fit(rows)
     rows.unpersist()

@@ -85,26 +85,32 @@ def flag_rows(table: str, rows: DataFrame, key_universe: DataFrame,
 
     ``key_universe`` holds every key value the rows' keys are checked against
     (the table itself, or the table plus already loaded rows), one row per
-    occurrence; ``parents`` maps a parent table name to its key values.
-    Adds ``_null_key``, ``_repeated_key``, ``_orphan`` and ``_too_long``.
+    occurrence; ``parents`` maps a parent table name to its rows. Adds
+    ``_null_key``, ``_repeated_key``, ``_orphan`` and ``_too_long``.
+
+    Rows are joined only to the sets of offending values (repeated keys, orphan
+    references), found first on distinct values. Those sets are normally small,
+    so Spark broadcasts them after checking their size, and a hot value that is
+    not an offender never reaches a shuffle join.
     """
     pk = PRIMARY_KEYS[table]
-    key_counts = key_universe.where(F.col(pk).isNotNull()).groupBy(pk).agg(F.count(F.lit(1)).alias("_key_n"))
-    flagged = rows.join(key_counts, on=pk, how="left")
+    repeated = key_universe.where(F.col(pk).isNotNull()).groupBy(pk).agg(F.count(F.lit(1)).alias("_key_n")) \
+        .where(F.col("_key_n") > 1).select(pk, F.lit(True).alias("_repeated_key"))
+    flagged = rows.join(repeated, on=pk, how="left")
     orphan = F.lit(False)
     for child, col, parent, key in FOREIGN_KEYS:
         if child != table:
             continue
-        marker = f"_has_{col}"
-        parent_keys = parents[parent].select(F.col(key).alias(f"_pk_{col}")).distinct() \
+        marker = f"_orphan_{col}"
+        values = rows.where(F.col(col).isNotNull()).select(col).distinct()
+        orphans = values.join(parents[parent].select(F.col(key).alias(col)), on=col, how="left_anti") \
             .withColumn(marker, F.lit(True))
-        flagged = flagged.join(parent_keys, on=flagged[col] == parent_keys[f"_pk_{col}"], how="left") \
-            .drop(f"_pk_{col}")
-        orphan = orphan | (F.col(col).isNotNull() & F.col(marker).isNull())
+        flagged = flagged.join(orphans, on=col, how="left")
+        orphan = orphan | F.coalesce(F.col(marker), F.lit(False))
     return flagged.select(
         *rows.columns,
         F.col(pk).isNull().alias("_null_key"),
-        F.coalesce(F.col("_key_n") > 1, F.lit(False)).alias("_repeated_key"),
+        F.coalesce(F.col("_repeated_key"), F.lit(False)).alias("_repeated_key"),
         orphan.alias("_orphan"),
         too_long_flag(table).alias("_too_long"),
     )
