@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions import DEFAULT_SOURCE_STATUSES, LATE_SOURCE_STATUS_DAYS, month_index
 from loanlens.functions.exact import cents, div_round_half_up
+from loanlens.operators.joins import skew_safe_join
 from loanlens.operators.ordering import number_rows
 from loanlens.schemas import FACT_PAYMENTS
 
@@ -172,8 +173,8 @@ def rule_risk_score(loans: DataFrame, customers: DataFrame) -> DataFrame:
     +0.05 under 28, +0.06 for a rate above 15; comparisons are exact and a NULL
     adds nothing.
     """
-    joined = loans.select("loan_id", "customer_id", "interest_rate").join(
-        customers.select("customer_id", "income_band", "employment_type", "age"), on="customer_id", how="inner")
+    joined = skew_safe_join(loans.select("loan_id", "customer_id", "interest_rate"),
+                            customers.select("customer_id", "income_band", "employment_type", "age"), "customer_id")
 
     def add(cond, amount):
         return F.when(cond, F.lit(amount).cast("decimal(3,2)")).otherwise(F.lit(0).cast("decimal(3,2)"))

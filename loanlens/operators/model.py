@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanlens.operators.joins import skew_safe_join
 from loanlens.operators.ordering import expand_copies, prefix_before
 
 NUMERIC_FEATURES = ("loan_amount", "interest_rate", "term_months", "age", "income")
@@ -37,7 +38,7 @@ def model_features(dim_loan: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """
     loans = dim_loan.select("loan_id", "customer_id", "loan_amount", "interest_rate", "term_months", "loan_status")
     customers = dim_customer.select("customer_id", "age", "income", "income_band", "employment_type")
-    joined = loans.join(customers, on="customer_id", how="inner")
+    joined = skew_safe_join(loans, customers, "customer_id")
     label = F.when(F.col("loan_status") == "DEFAULTED", 1).when(F.col("loan_status").isNotNull(), 0)
     return joined.select("loan_id", "loan_amount", "interest_rate", "term_months", "age", "income",
                          "income_band", "employment_type", label.cast("int").alias("defaulted"))
