@@ -3,10 +3,13 @@
 A partner account can own a tenth (or more) of all loans. Joining loans to
 borrowers on such a key sends all of its rows to one task. ``skew_safe_join``
 finds the hot keys of the large side, spreads each over several tasks with a
-salt, and copies the small side's rows for those keys once per salt. Exact
-copies of a large-side row are first collapsed into one row with a count and
-expanded again after the join, so a row repeated many times costs one row in
-the shuffle.
+salt, and copies the small side's rows for those keys once per salt.
+
+The salt hashes the row's values together with the index of the input
+partition it was read in, so exact copies of one row, which are spread over
+the input, are spread over the salts too. The partition index of a file scan
+or a shuffle is fixed for the whole execution, so a retried task assigns the
+same salts; and a row's join result does not depend on its salt anyway.
 """
 
 from __future__ import annotations
@@ -14,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.operators.ordering import expand_copies
 
 
 def hot_keys(big: DataFrame, key: str, weight: str | None = None) -> DataFrame:
@@ -35,14 +37,12 @@ def skew_safe_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner
     """``big.join(small, key, how)`` with the same rows, balanced over hot keys (inner or left)."""
     if how not in ("inner", "left"):
         raise ValueError("only inner and left joins keep their meaning under salting")
-    cols = big.columns
-    collapsed = big.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    hot = F.broadcast(hot_keys(collapsed, key, weight="_copies"))
-    salted_big = collapsed.join(hot, on=key, how="left").withColumn(
-        "_salt", F.when(F.col("_salts").isNotNull(), F.pmod(F.xxhash64(*cols), F.col("_salts")))
-        .otherwise(F.lit(0)).cast("long")).drop("_salts")
+    hot = F.broadcast(hot_keys(big, key))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in big.columns]), F.col("_salts"))
+    salted_big = big.join(hot, on=key, how="left") \
+        .withColumn("_salt", F.when(F.col("_salts").isNotNull(), salt).otherwise(F.lit(0)).cast("long")) \
+        .drop("_salts")
     salted_small = small.join(hot, on=key, how="left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0).cast("long"),
                                       F.coalesce(F.col("_salts"), F.lit(1)).cast("long") - 1))).drop("_salts")
-    joined = salted_big.join(salted_small, on=[key, "_salt"], how=how).drop("_salt")
-    return expand_copies(joined, "_copies", "_copy").drop("_copies", "_copy")
+    return salted_big.join(salted_small, on=[key, "_salt"], how=how).drop("_salt")

@@ -52,13 +52,21 @@ def usable_rows(features: DataFrame) -> DataFrame:
         .withColumn("income", F.coalesce("income", F.lit(0)))
 
 
-def category_levels(rows: DataFrame, column: str, limit: int = MAX_LEVELS) -> list[str]:
-    """Distinct non-NULL values in code-point order; fails beyond ``limit`` levels."""
-    values = [r[0] for r in rows.where(F.col(column).isNotNull()).select(column).distinct()
-              .limit(limit + 1).collect()]
-    if len(values) > limit:
-        raise ValueError(f"{column} has more than {limit} distinct values; not a categorical feature")
-    return sorted(values)
+def category_levels(rows: DataFrame, columns=CATEGORICAL_FEATURES, limit: int = MAX_LEVELS) -> dict[str, list[str]]:
+    """Distinct non-NULL values of each column in code-point order, in one pass.
+
+    Fails when a column has more than ``limit`` levels, so an id-like column
+    can never be collected by mistake.
+    """
+    pairs = rows.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
+                                              for c in columns])).alias("p")) \
+        .where(F.col("p.value").isNotNull()).select("p.column", "p.value").distinct()
+    found = pairs.limit(limit * len(columns) + 1).collect()
+    out = {c: sorted(r.value for r in found if r.column == c) for c in columns}
+    for c, values in out.items():
+        if len(values) > limit:
+            raise ValueError(f"{c} has more than {limit} distinct values; not a categorical feature")
+    return out
 
 
 @dataclass
@@ -69,7 +77,7 @@ class Encoding:
 
     @classmethod
     def fit(cls, rows: DataFrame) -> "Encoding":
-        return cls({c: category_levels(rows, c)[1:] for c in CATEGORICAL_FEATURES})
+        return cls({c: levels[1:] for c, levels in category_levels(rows).items()})
 
     def feature_names(self) -> list[str]:
         names = list(NUMERIC_FEATURES)
