@@ -249,3 +249,25 @@ def vintage_preview(vintage: DataFrame, n: int = 20) -> DataFrame:
     """The first n vintage rows by vintage month, then months on book (a top-n, not a full sort)."""
     return vintage.orderBy(F.col("vintage_month").asc_nulls_first(),
                            F.col("months_on_book").asc_nulls_first()).limit(n)
+
+
+def collections_by_fiscal_period(pay: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Installments due, amounts due and paid, collection rate and defaults per fiscal period.
+
+    Installments are first summed per due date (a few thousand rows however
+    large the ledger), then joined to the calendar. Due dates missing from the
+    calendar form the NULL period. Ordered by period.
+    """
+    per_day = pay.groupBy("due_date").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("amount_due").alias("_due"), F.sum("amount_paid").alias("_paid"),
+        F.sum(_is_default("status")).alias("_def"))
+    days = dim_date.select(F.col("date_key").alias("due_date"), "fiscal_period")
+    joined = per_day.join(days, on="due_date", how="left")
+    agg = joined.groupBy("fiscal_period").agg(
+        F.sum("_n").alias("installments"), F.sum("_due").alias("amount_due"), F.sum("_paid").alias("amount_paid"),
+        F.sum("_def").alias("defaulted_installments"))
+    return agg.select(
+        "fiscal_period", F.col("installments").cast("long"), _money(F.col("amount_due")).alias("amount_due"),
+        _money(F.col("amount_paid")).alias("amount_paid"),
+        ratio4(cents(F.col("amount_paid")), cents(F.col("amount_due"))).alias("collection_rate"),
+        F.col("defaulted_installments").cast("long")).orderBy(F.col("fiscal_period").asc_nulls_first())

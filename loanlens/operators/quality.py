@@ -159,3 +159,18 @@ def conform_types(df: DataFrame, schema, max_lengths: dict[str, int] | None = No
     rows = marked.where(~F.col("_reject")).select(*[casts[f.name].alias(f.name) for f in schema.fields])
     rejects = marked.where(F.col("_reject")).drop("_reject")
     return rows, rejects
+
+
+def loan_status_recheck(dim_loan: DataFrame, fact_payments: DataFrame) -> DataFrame:
+    """Loans whose stored status (trimmed, upper-cased) disagrees with the status their installments imply.
+
+    Implied: DEFAULTED when any installment is defaulted, else ACTIVE. Defaulted
+    loan ids are reduced to a distinct set before the join; a NULL stored status
+    counts as disagreeing.
+    """
+    defaulted = fact_payments.where(F.upper(F.trim(F.col("status"))) == "DEFAULTED") \
+        .where(F.col("loan_id").isNotNull()).select("loan_id").distinct().withColumn("_d", F.lit(True))
+    implied = F.when(F.col("_d"), "DEFAULTED").otherwise("ACTIVE")
+    return dim_loan.join(defaulted, on="loan_id", how="left").select(
+        "loan_id", "loan_status", implied.alias("implied_status")) \
+        .where(~F.upper(F.trim(F.col("loan_status"))).eqNullSafe(F.col("implied_status")))

@@ -369,3 +369,14 @@ def score_applications_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.score_applications_stream(spark, _stream_source(data_dir, "loan_applications"),
                                              f"{root}/stream", _schema_of(spark, data_dir, "loan_applications"),
                                              stored)
+
+
+def collections_by_fiscal_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amounts due and collected per fiscal period of the calendar dimension."""
+    return kpis.collections_by_fiscal_period(stg_payments(spark, data_dir), read_table(spark, data_dir, "dim_date"))
+
+
+def loan_status_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans whose stored status disagrees with their installments."""
+    return quality.loan_status_recheck(read_table(spark, data_dir, "dim_loan"),
+                                       read_table(spark, data_dir, "fact_payments"))
