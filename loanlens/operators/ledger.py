@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loanlens.functions import DEFAULT_SOURCE_STATUSES, LATE_SOURCE_STATUS_DAYS, month_index
 from loanlens.functions.exact import cents, div_round_half_up
 from loanlens.operators.joins import skew_safe_join
-from loanlens.operators.ordering import number_rows
+from loanlens.operators.ordering import number_rows, prefix_before
 from loanlens.schemas import FACT_PAYMENTS
 
 LEDGER_COLUMNS = [f.name for f in FACT_PAYMENTS.fields]
@@ -80,11 +80,16 @@ def assign_payment_ids(ledger: DataFrame) -> DataFrame:
     return numbered.select(*LEDGER_COLUMNS)
 
 
-def _fixed_interval_rows(loans: DataFrame, as_of: dt.date, interval_days: int) -> DataFrame:
+def _installments_due(as_of: dt.date, interval_days: int) -> F.Column:
+    """Number of fixed-interval installments of a loan due by ``as_of`` (0 when the term is below 1)."""
     span = F.datediff(F.lit(as_of), F.col("origination_date"))
     last = F.least(F.col("term_months"), F.floor(span / interval_days).cast("int"))
-    rows = loans.where((F.col("term_months") >= 1) & (last >= 1)) \
-        .withColumn("m", F.explode(F.sequence(F.lit(1), last)))
+    return F.when((F.col("term_months") >= 1) & (last >= 1), last).otherwise(F.lit(0))
+
+
+def _fixed_interval_rows(loans: DataFrame, as_of: dt.date, interval_days: int) -> DataFrame:
+    due = _installments_due(as_of, interval_days)
+    rows = loans.where(due >= 1).withColumn("m", F.explode(F.sequence(F.lit(1), due)))
     amount = (div_round_half_up(cents(F.col("loan_amount")), F.col("term_months")).cast("decimal(20,0)")
               / F.lit(100)).cast("decimal(12,2)")
     return rows.withColumn("due_date", F.date_add(F.col("origination_date"), F.col("m") * interval_days)) \
@@ -120,8 +125,9 @@ def apply_payment_outcomes(schedule: DataFrame, as_of: dt.date) -> DataFrame:
     offset = F.coalesce(F.try_element_at(F.col("paid_offsets"), F.col("m")), F.lit(0))
     defaulted = F.col("default_month").isNotNull() & (F.col("m") >= F.col("default_month"))
     status = F.when(defaulted, "DEFAULTED").when(late.isNotNull(), "LATE").otherwise("PAID")
+    carried = [c for c in ("_first",) if c in schedule.columns]
     return schedule.select(
-        "loan_id", "m", "due_date",
+        *carried, "loan_id", "m", "due_date",
         F.when(defaulted, F.lit(None).cast("date"))
         .when(late.isNotNull(), F.date_add("due_date", late))
         .otherwise(F.date_add("due_date", offset)).alias("paid_date"),
@@ -140,14 +146,23 @@ def simulate_ledger(loans: DataFrame, behaviour: DataFrame, as_of: dt.date, with
     Draws are joined per loan (both sides one row per loan_id and partitioned by
     it) before the schedule is expanded, so the join moves loans, not installments.
     A loan without draws never defaults, is never late and pays on the due date.
+    Each loan appears once, so payment ids need no ledger-sized numbering: a
+    loan's first id follows from the installment counts of the loans before it
+    (a prefix sum over the loan table), and installment m takes that id + m - 1.
     """
     draws = behaviour.select("loan_id", "default_month", "late_days", "paid_offsets") \
         .dropDuplicates(["loan_id"])
     with_draws = _distinct_loans(loans).join(draws, on="loan_id", how="left")
-    ledger = apply_payment_outcomes(_fixed_interval_rows(with_draws, as_of, interval_days), as_of)
     if with_ids:
-        return assign_payment_ids(ledger)
-    return ledger.withColumn("payment_id", F.lit(None).cast("bigint")).select(*LEDGER_COLUMNS)
+        counts = with_draws.select("loan_id", _installments_due(as_of, interval_days).alias("_n"))
+        offsets = prefix_before(counts, ["loan_id"], "_n", out="_first").select("loan_id", "_first")
+        with_draws = with_draws.join(offsets, on="loan_id", how="inner")
+    else:
+        with_draws = with_draws.withColumn("_first", F.lit(None).cast("long"))
+    rows = _fixed_interval_rows(with_draws, as_of, interval_days)
+    ledger = apply_payment_outcomes(rows, as_of)
+    return ledger.select((F.col("_first") + F.col("m")).cast("long").alias("payment_id"),
+                         *[c for c in LEDGER_COLUMNS if c != "payment_id"])
 
 
 def derive_loan_status(loans: DataFrame, payments: DataFrame) -> DataFrame:
