@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions import DEFAULT_SOURCE_STATUSES, LATE_SOURCE_STATUS_DAYS, month_index
 from loanlens.functions.exact import cents, div_round_half_up
 from loanlens.operators.joins import skew_safe_join
-from loanlens.operators.ordering import number_rows, prefix_before
+from loanlens.operators.ordering import expand_copies, number_rows, prefix_before
 from loanlens.schemas import FACT_PAYMENTS
 
 LEDGER_COLUMNS = [f.name for f in FACT_PAYMENTS.fields]
@@ -43,14 +44,17 @@ def export_monthly_schedule(clean: DataFrame, as_of: dt.date) -> DataFrame:
     return monthly_schedule(clean, as_of).select("loan_id", "m", "due_date")
 
 
-def reconstruct_ledger(clean: DataFrame, as_of: dt.date, with_ids: bool = True) -> DataFrame:
-    """Installment ledger of export loans, rebuilt from status, term, installment and last payment.
+def _months_due(as_of: dt.date, start: str, term: str) -> F.Column:
+    """How many of m = 1..term have start + m calendar months on or before ``as_of``."""
+    as_of_col = F.lit(as_of)
+    months = month_index(as_of_col) - month_index(F.col(start))
+    # In the snapshot's month the due day is clipped to that month's end.
+    lands_after = F.least(F.dayofmonth(F.col(start)), F.dayofmonth(F.last_day(as_of_col))) > F.dayofmonth(as_of_col)
+    n = months - F.when(lands_after, 1).otherwise(0)
+    return F.when(F.col(term) >= 1, F.greatest(F.least(n, F.col(term)), F.lit(0))).otherwise(F.lit(0))
 
-    First matching rule per installment m: the last paid month of a late loan is
-    LATE; months up to ``months_paid`` are PAID; later months of a charged-off or
-    defaulted loan are DEFAULTED; anything else is not yet a ledger row.
-    """
-    sched = monthly_schedule(clean, as_of)
+
+def _ledger_rows(sched: DataFrame, as_of: dt.date) -> DataFrame:
     late_days = F.create_map(*[x for k, v in LATE_SOURCE_STATUS_DAYS.items() for x in (F.lit(k), F.lit(v))])
     src = F.col("source_status")
     is_late_month = (F.col("m") == F.col("months_paid")) & src.isin(*LATE_SOURCE_STATUS_DAYS)
@@ -59,8 +63,9 @@ def reconstruct_ledger(clean: DataFrame, as_of: dt.date, with_ids: bool = True)
     status = F.when(is_late_month, "LATE").when(paid, "PAID").when(defaulted, "DEFAULTED")
     rows = sched.withColumn("status", status).where(F.col("status").isNotNull())
     is_def = F.col("status") == "DEFAULTED"
-    ledger = rows.select(
-        "loan_id", "m", "due_date",
+    carried = [c for c in ("_first", "_k", "_simple") if c in sched.columns]
+    return rows.select(
+        *carried, "loan_id", "m", "due_date",
         F.when(~is_def, F.col("due_date")).alias("paid_date"),
         F.col("installment").alias("amount_due"),
         F.when(is_def, F.lit(0).cast("decimal(12,2)")).otherwise(F.col("installment")).alias("amount_paid"),
@@ -69,8 +74,49 @@ def reconstruct_ledger(clean: DataFrame, as_of: dt.date, with_ids: bool = True)
         .otherwise(F.lit(0)).cast("int").alias("days_late"),
         "status",
     )
-    return assign_payment_ids(ledger) if with_ids else ledger.withColumn(
-        "payment_id", F.lit(None).cast("bigint")).select(*LEDGER_COLUMNS)
+
+
+def reconstruct_ledger(clean: DataFrame, as_of: dt.date, with_ids: bool = True) -> DataFrame:
+    """Installment ledger of export loans, rebuilt from status, term, installment and last payment.
+
+    First matching rule per installment m: the last paid month of a late loan is
+    LATE; months up to ``months_paid`` are PAID; later months of a charged-off or
+    defaulted loan are DEFAULTED; anything else is not yet a ledger row.
+
+    Payment ids number the rows 1..n by loan_id, then m; copies of a loan row
+    take consecutive ids. The row count of each loan row follows from its
+    terms, so ids come from a prefix sum over loans and a closed form inside a
+    loan; only loans carried by export rows that differ need numbering by a
+    window over their (few) rows.
+    """
+    if not with_ids:
+        return _ledger_rows(monthly_schedule(clean, as_of), as_of) \
+            .withColumn("payment_id", F.lit(None).cast("bigint")).select(*LEDGER_COLUMNS)
+    cols = ["loan_id", "term_months", "installment", "issue_date", "months_paid", "source_status"]
+    variants = clean.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k"))
+    n_due = _months_due(as_of, "issue_date", "term_months")
+    rows_each = F.when(F.col("source_status").isin(*DEFAULT_SOURCE_STATUSES), n_due) \
+        .otherwise(F.least(F.greatest(F.col("months_paid"), F.lit(0)), n_due))
+    variants = variants.withColumn("_rows", rows_each)
+    per_loan = variants.groupBy("loan_id").agg(F.sum(F.col("_rows") * F.col("_k")).alias("_n"),
+                                               F.count(F.lit(1)).alias("_variants"))
+    offsets = prefix_before(per_loan, ["loan_id"], "_n", out="_first") \
+        .select("loan_id", "_first", (F.col("_variants") == 1).alias("_simple"))
+    sched = monthly_schedule(variants.join(offsets, on="loan_id", how="inner"), as_of)
+    ledger = _ledger_rows(sched, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+
+    # One distinct row per loan: installment m takes ids _first + (m-1)*k + 1 .. + k.
+    simple = expand_copies(ledger.where(F.col("_simple")), "_k", "_copy").withColumn(
+        "payment_id", F.col("_first") + (F.col("m") - 1) * F.col("_k") + F.col("_copy") + 1)
+    # Differing rows share the loan: order its rows by m and values, copies adjacent.
+    order = [F.col(c).asc_nulls_first() for c in ["m"] + LEDGER_COLUMNS[2:]]
+    w = Window.partitionBy("loan_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    mixed = ledger.where(~F.col("_simple"))
+    mixed = mixed.groupBy("_first", "loan_id", "m", *LEDGER_COLUMNS[2:]).agg(F.sum("_k").alias("_k"))
+    mixed = mixed.withColumn("_before", F.coalesce(F.sum("_k").over(w), F.lit(0)))
+    mixed = expand_copies(mixed, "_k", "_copy").withColumn(
+        "payment_id", F.col("_first") + F.col("_before") + F.col("_copy") + 1)
+    return simple.select(*LEDGER_COLUMNS).unionByName(mixed.select(*LEDGER_COLUMNS))
 
 
 def assign_payment_ids(ledger: DataFrame) -> DataFrame:
