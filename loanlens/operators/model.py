@@ -233,3 +233,8 @@ def confusion_metrics(scored: DataFrame, threshold: float = 0.5, score: str = "p
                     ratio(tp + tn, tp + fp + tn + fn).alias("accuracy"), precision.alias("precision"),
                     recall.alias("recall"),
                     F.when((precision + recall) > 0, 2 * precision * recall / (precision + recall)).alias("f1"))
+
+
+def score_loans(model: DefaultModel, encoded: DataFrame) -> DataFrame:
+    """Positive-class probability for every encoded row (training and test rows alike)."""
+    return encoded.select("loan_id", model.probability_of_features().alias("default_probability"))

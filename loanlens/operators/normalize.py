@@ -34,21 +34,31 @@ def _member_number(text: F.Column) -> F.Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("decimal(38,10)"))
 
 
+def _incomplete() -> F.Column:
+    return (F.col("id").isNull() | F.col("loan_amnt").isNull() | F.col("term").isNull()
+            | F.col("issue_d").isNull())
+
+
+def _borrower_number() -> F.Column:
+    return _member_number(F.coalesce(F.col("member_id"), F.col("id")))
+
+
+def _whole(number: F.Column) -> F.Column:
+    return number.isNotNull() & (number == F.floor(number))
+
+
 def classify_export_rows(export: DataFrame) -> DataFrame:
     """Add ``reason``: why a row cannot reach the star schema (NULL when it can).
 
-    Adds the parsed borrower number and issue date used by the checks.
+    The checks are those of ``drop_incomplete``, ``resolve_borrower`` and
+    ``parse_month_dates``, in that order; the first failing one names the reason.
     """
-    member = _member_number(F.coalesce(F.col("member_id"), F.col("id")))
+    member = _borrower_number()
     issue = parse_month_year(F.col("issue_d"))
-    missing = (F.col("id").isNull() | F.col("loan_amnt").isNull() | F.col("term").isNull()
-               | F.col("issue_d").isNull())
-    whole = member.isNotNull() & (member == F.floor(member))
-    reason = (F.when(missing, F.lit(REASON_MISSING_FIELD))
-              .when(~whole, F.lit(REASON_BAD_MEMBER))
+    reason = (F.when(_incomplete(), F.lit(REASON_MISSING_FIELD))
+              .when(~_whole(member), F.lit(REASON_BAD_MEMBER))
               .when(issue.isNull(), F.lit(REASON_BAD_ISSUE_DATE)))
-    return export.withColumn("_member", member).withColumn("_issue", issue) \
-        .withColumn("reason", reason)
+    return export.withColumn("reason", reason)
 
 
 def dropped_rows(export: DataFrame) -> DataFrame:
@@ -57,6 +67,48 @@ def dropped_rows(export: DataFrame) -> DataFrame:
         .select(*EXPORT_REQUIRED_COLUMNS, "reason")
 
 
+def drop_incomplete(raw: DataFrame) -> DataFrame:
+    """Drop rows missing the id, amount, term or issue date."""
+    return raw.where(~_incomplete())
+
+
+def resolve_borrower(raw: DataFrame) -> DataFrame:
+    """Borrower id: member_id, else the loan id; rows whose id is not a whole number are dropped.
+
+    Adds ``member`` (BIGINT).
+    """
+    member = _borrower_number()
+    return raw.where(_whole(member)).withColumn("member", member.cast("bigint"))
+
+
+def parse_month_dates(raw: DataFrame) -> DataFrame:
+    """Parse ``issue_d`` and ``last_pymnt_d`` (``Mon-YY``); rows without an issue date are dropped.
+
+    Adds ``issue_date`` and ``last_payment_date``; unparsable text becomes NULL.
+    """
+    return raw.withColumn("issue_date", parse_month_year(F.col("issue_d"))) \
+        .where(F.col("issue_date").isNotNull()) \
+        .withColumn("last_payment_date", parse_month_year(F.col("last_pymnt_d")))
+
+
+def parse_terms(raw: DataFrame) -> DataFrame:
+    """Term in months (first digit run of ``term``) and the rate in percent without '%' or spaces.
+
+    Casts are strict: an unparsable term or rate stops the job. Adds
+    ``term_months``, ``interest_rate`` (DOUBLE) and ``rate_text``.
+    """
+    rate_text = F.regexp_replace(F.col("int_rate"), r"[% ]", "")
+    return raw.withColumn("term_months", F.regexp_extract(F.col("term"), r"([0-9]+)", 1).cast("int")) \
+        .withColumn("rate_text", rate_text) \
+        .withColumn("interest_rate", rate_text.cast("double"))
+
+
+def classify_loan_status(raw: DataFrame) -> DataFrame:
+    """``loan_status_clean``: DEFAULTED for exactly 'Charged Off' or 'Default', else ACTIVE (NULL too)."""
+    return raw.withColumn("loan_status_clean", F.when(F.col("loan_status").isin(*DEFAULT_SOURCE_STATUSES),
+                                                      "DEFAULTED").otherwise("ACTIVE"))
+
+
 def effective_installment(stated: F.Column, loan_amount: F.Column, term_months: F.Column) -> F.Column:
     """Stated installment when it is a number above 0, else principal / term; half-up cents."""
     stated_num = stated.try_cast("decimal(38,10)")
@@ -72,31 +124,27 @@ def months_paid(issue: F.Column, last_payment: F.Column, term_months: F.Column)
 
 
 def clean_loans(export: DataFrame) -> DataFrame:
-    """Typed loans from the export rows that pass the checks; repeated rows are kept."""
-    kept = classify_export_rows(export).where(F.col("reason").isNull())
-    term = F.regexp_extract(F.col("term"), r"([0-9]+)", 1).cast("int")
-    rate_text = F.regexp_replace(F.col("int_rate"), r"[% ]", "")
-    typed = kept.select(
+    """Typed loans from the export rows that pass the checks; repeated rows are kept.
+
+    The steps run in order: drop incomplete rows, resolve the borrower, parse
+    dates, then (on kept rows only) parse terms and rates with strict casts and
+    classify the status.
+    """
+    kept = parse_month_dates(resolve_borrower(drop_incomplete(export)))
+    typed = classify_loan_status(parse_terms(kept))
+    return typed.select(
         F.col("id").cast("bigint").alias("loan_id"),
-        F.col("_member").cast("bigint").alias("member_id"),
+        F.col("member").alias("member_id"),
         F.col("loan_amnt").cast("decimal(14,2)").alias("loan_amount"),
-        term.alias("term_months"),
-        rate_text.cast("double").alias("interest_rate"),
-        F.col("installment").alias("_stated"),
-        F.col("_issue").alias("issue_date"),
-        parse_month_year(F.col("last_pymnt_d")).alias("last_payment_date"),
-        F.col("loan_status").alias("source_status"),
-        F.when(F.col("loan_status").isin(*DEFAULT_SOURCE_STATUSES), "DEFAULTED")
-        .otherwise("ACTIVE").alias("loan_status"),
-        "purpose", "annual_inc", "emp_length", "addr_state",
-        rate_text.alias("_rate_text"),
-    )
-    return typed.select(
-        "loan_id", "member_id", "loan_amount", "term_months", "interest_rate",
-        effective_installment(F.col("_stated"), F.col("loan_amount"), F.col("term_months")).alias("installment"),
+        "term_months", "interest_rate",
+        effective_installment(F.col("installment"), F.col("loan_amnt").cast("decimal(14,2)"),
+                              F.col("term_months")).alias("installment"),
         "issue_date", "last_payment_date",
         months_paid(F.col("issue_date"), F.col("last_payment_date"), F.col("term_months")).alias("months_paid"),
-        "source_status", "loan_status", "purpose", "annual_inc", "emp_length", "addr_state", "_rate_text",
+        F.col("loan_status").alias("source_status"),
+        F.col("loan_status_clean").alias("loan_status"),
+        "purpose", "annual_inc", "emp_length", "addr_state",
+        F.col("rate_text").alias("_rate_text"),
     )
 
 
@@ -104,24 +152,30 @@ def export_clean_loans(export: DataFrame) -> DataFrame:
     return clean_loans(export).drop("_rate_text")
 
 
-def build_dim_customer(clean: DataFrame) -> DataFrame:
-    """One borrower per member: the member's earliest-issued loan, ties to the smallest loan id.
+def first_loan_per_borrower(clean: DataFrame) -> DataFrame:
+    """Each member's whole earliest-issued row, ties to the smallest loan id.
 
     ``min_by`` is an aggregate with a map-side partial step, so a member with a
     tenth of all loans is reduced in every partition before the shuffle.
     """
-    first = clean.groupBy("member_id").agg(F.min_by(
-        F.struct("issue_date", "annual_inc", "emp_length", "addr_state"),
-        F.struct("issue_date", "loan_id")).alias("_first"))
-    income = F.col("_first.annual_inc").try_cast("decimal(12,2)")
+    rest = [c for c in clean.columns if c != "member_id"]
+    first = clean.groupBy("member_id").agg(F.min_by(F.struct(*rest), F.struct("issue_date", "loan_id")).alias("_r"))
+    return first.select("member_id", *[F.col(f"_r.{c}").alias(c) for c in rest])
+
+
+def build_dim_customer(clean: DataFrame) -> DataFrame:
+    """One borrower per member, from the member's earliest loan: income, band, tenure and region."""
+    first = first_loan_per_borrower(clean.select("member_id", "loan_id", "issue_date", "annual_inc",
+                                                 "emp_length", "addr_state"))
+    income = F.col("annual_inc").try_cast("decimal(12,2)")
     return first.select(
         F.col("member_id").alias("customer_id"),
         F.lit(None).cast("int").alias("age"),
         income.alias("income"),
         income_band(income).alias("income_band"),
-        F.coalesce(F.col("_first.emp_length"), F.lit("Unknown")).alias("employment_type"),
-        state_region(F.col("_first.addr_state")).alias("region"),
-        F.col("_first.issue_date").alias("signup_date"),
+        F.coalesce(F.col("emp_length"), F.lit("Unknown")).alias("employment_type"),
+        state_region(F.col("addr_state")).alias("region"),
+        F.col("issue_date").alias("signup_date"),
     )
 
 
@@ -154,7 +208,7 @@ def calendar_from_bounds(bounds: DataFrame) -> DataFrame:
     )
 
 
-def calendar(spark, start: dt.date, end: dt.date) -> DataFrame:
+def build_dim_date(spark, start: dt.date, end: dt.date) -> DataFrame:
     """Daily calendar between fixed dates, both inclusive."""
     bounds = spark.range(1).select(F.lit(start).alias("start"), F.lit(end).alias("end"))
     return calendar_from_bounds(bounds)

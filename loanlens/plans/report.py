@@ -47,6 +47,11 @@ def register_views(spark: SparkSession, dim_customer: DataFrame, dim_loan: DataF
     return list(STAGING_VIEWS + KPI_VIEWS)
 
 
+def run_sql(spark: SparkSession, statement: str) -> DataFrame:
+    """A query over the tables and published views, as a lazy DataFrame."""
+    return spark.sql(statement)
+
+
 def view_listing(spark: SparkSession, names: list[str]) -> DataFrame:
     """The registered views that exist in the session catalog, one row each."""
     present = {t.name for t in spark.catalog.listTables() if t.isTemporary}

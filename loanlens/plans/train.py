@@ -43,7 +43,7 @@ def train_and_score(dim_loan: DataFrame, dim_customer: DataFrame, model_dir: str
     spark = dim_loan.sparkSession
     run = train_default_model(dim_loan, dim_customer, model_dir, seed)
     write_table(m.roc_auc(run.test_scored), model_dir, "evaluation")
-    scores = run.split.select("loan_id", run.model.probability_of_features().alias("default_probability"))
+    scores = m.score_loans(run.model, run.split)
     write_table(scores, model_dir, "dim_risk_score")
     return read_table(spark, model_dir, "dim_risk_score")
 
