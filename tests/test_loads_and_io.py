@@ -107,3 +107,23 @@ def test_primary_key_text_of_dates(spark):
     got = [tuple(r) for r in quality.check_primary_keys(tables).collect()]
     assert got == [("dim_date", "2021-01-01", 2)]
     assert quality.check_foreign_keys(tables).where(F.col("n") > 0).count() == 0
+
+
+def test_read_raw_loans_csv(spark):
+    from loanlens.sources import read_raw_loans
+    # A made-up export file: an extra column, quoted commas, tokens that mean missing and near-misses that do not.
+    folder = tempfile.mkdtemp(prefix="raw-")
+    header = ("id,member_id,loan_amnt,term,int_rate,installment,grade,issue_d,loan_status,purpose,annual_inc,"
+              "emp_length,addr_state,last_pymnt_d,desc")
+    lines = [header,
+             '1,,3600, 36 months,10.65%,120.00,B,Dec-11,Fully Paid,car,24999.99,10+ years,CA,Mar-12,"new car, used"',
+             '2,n/a,6000, 60 months,NA,,C,Dec-11,Charged Off,,NULL, NA,PR,,plain']
+    with open(f"{folder}/loans.csv", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    rows = {r.id: r for r in read_raw_loans(spark, f"{folder}/loans.csv").collect()}
+    assert set(rows["1"].asDict()) == {"id", "member_id", "loan_amnt", "term", "int_rate", "installment", "issue_d",
+                                     "loan_status", "purpose", "annual_inc", "emp_length", "addr_state",
+                                     "last_pymnt_d"}
+    assert rows["1"].member_id is None and rows["1"].term == " 36 months"
+    assert rows["2"].member_id is None and rows["2"].int_rate is None and rows["2"].annual_inc is None
+    assert rows["2"].emp_length == " NA" and rows["2"].installment is None
