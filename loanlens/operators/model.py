@@ -181,13 +181,22 @@ class DefaultModel:
         return cls(Encoding(doc["levels"]), doc["coefficients"], doc["intercept"])
 
 
+ROWS_PER_TASK = 250_000
+
+
 def fit_default_model(train: DataFrame, encoding: Encoding, max_iter: int = 1000) -> DefaultModel:
-    """Fit the C = 1 logistic regression on training rows (loan_id, defaulted, features)."""
-    rows = train.select(array_to_vector("features").alias("fv"), F.col("defaulted").cast("double").alias("label")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    n = rows.count()
+    """Fit the C = 1 logistic regression on training rows (loan_id, defaulted, features).
+
+    Every optimiser iteration is one pass over the training rows, so they are
+    cached in partitions of about ``ROWS_PER_TASK`` rows (a narrow coalesce):
+    enough tasks to use the cluster on large data, few on small data.
+    """
+    base = train.select(array_to_vector("features").alias("fv"), F.col("defaulted").cast("double").alias("label"))
+    n = base.count()
     if n == 0:
         raise ValueError("no training rows")
+    tasks = max(1, min(base.rdd.getNumPartitions(), -(-n // ROWS_PER_TASK)))
+    rows = base.coalesce(tasks).persist(StorageLevel.MEMORY_AND_DISK)
     lr = LogisticRegression(featuresCol="fv", labelCol="label", maxIter=max_iter, regParam=1.0 / n,
                             elasticNetParam=0.0, standardization=False, fitIntercept=True, tol=1e-8,
                             family="binomial")
