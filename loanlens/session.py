@@ -19,7 +19,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     """A session with the settings the library is tuned for.
 
     AQE re-plans joins and coalesces partitions at run time and splits skewed
-    join partitions; the UI stays off for batch runs.
+    join partitions; streaming state lives in RocksDB (on local disk, not the
+    JVM heap), so per-key state can grow with the data; the UI stays off.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -32,6 +33,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
