@@ -19,6 +19,12 @@ def test_model_features_match_sql(spark, data_root, folder):
     assert_same_rows(queries.model_features(spark, data_dir), data_dir, sql_text("model_features"))
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_encoded_features_match_sql(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert_same_rows(queries.encode_features(spark, data_dir), data_dir, sql_text("encode_features"))
+
+
 def test_encoding_levels_and_vector(spark):
     rows = spark.createDataFrame(
         [(1, 100.0, 5.0, 12, None, None, "b", "Salaried", 1),

@@ -7,7 +7,7 @@ from loanlens.plans import queries
 from tests.oracle import assert_same_rows
 
 CASES = ["primary_key_violations", "foreign_key_orphans", "table_counts", "type_conformance_rejects",
-         "star_audit_report", "income_band_recheck", "loan_status_recheck", "load_star", "append_star_batch"]
+         "star_audit_report", "income_band_recheck", "loan_status_recheck", "load_star", "append_star_batch", "kpi_report"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
