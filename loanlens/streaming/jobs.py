@@ -192,7 +192,10 @@ def payments_stream_dedup(spark: SparkSession, source: str, out_root: str,
 
     A conflicting re-posting is a distinct row whose payment_id is shared with
     another distinct row; all such rows are quarantined (and stay in the
-    ledger). Returns (ledger, quarantine).
+    ledger). Distinct rows are kept in the state store. Each batch looks its
+    payment ids up in the ledger's id column, so the per-batch cost is a scan
+    of one column; whole rows are read only for conflicted ids.
+    Returns (ledger, quarantine).
     """
     paths = StreamPaths(out_root)
     cols = [f.name for f in FACT_PAYMENTS.fields]
@@ -202,9 +205,10 @@ def payments_stream_dedup(spark: SparkSession, source: str, out_root: str,
         _write_batch(batch, paths.batch("ledger", batch_id))
         ledger = read_batches(spark, paths.table("ledger"), FACT_PAYMENTS)
         ids = batch.where(F.col("payment_id").isNotNull()).select("payment_id").distinct()
-        touched = ledger.join(ids, on="payment_id", how="left_semi")
-        shared = touched.groupBy("payment_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-        _write_batch(touched.join(shared.select("payment_id"), on="payment_id", how="left_semi").select(*cols),
+        # Count variants from the id column alone; fetch whole rows only for conflicted ids.
+        conflicted = ledger.select("payment_id").join(ids, on="payment_id", how="left_semi") \
+            .groupBy("payment_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("payment_id")
+        _write_batch(ledger.join(conflicted, on="payment_id", how="left_semi").select(*cols),
                      paths.batch("quarantine", batch_id))
 
     _run(new_rows.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint),
