@@ -163,12 +163,10 @@ def first_loan_per_borrower(clean: DataFrame) -> DataFrame:
     return first.select("member_id", *[F.col(f"_r.{c}").alias(c) for c in rest])
 
 
-def build_dim_customer(clean: DataFrame) -> DataFrame:
-    """One borrower per member, from the member's earliest loan: income, band, tenure and region."""
-    first = first_loan_per_borrower(clean.select("member_id", "loan_id", "issue_date", "annual_inc",
-                                                 "emp_length", "addr_state"))
+def borrower_rows(first: DataFrame) -> list:
+    """Dimension columns from each member's earliest row (see ``first_loan_per_borrower``)."""
     income = F.col("annual_inc").try_cast("decimal(12,2)")
-    return first.select(
+    return [
         F.col("member_id").alias("customer_id"),
         F.lit(None).cast("int").alias("age"),
         income.alias("income"),
@@ -176,7 +174,14 @@ def build_dim_customer(clean: DataFrame) -> DataFrame:
         F.coalesce(F.col("emp_length"), F.lit("Unknown")).alias("employment_type"),
         state_region(F.col("addr_state")).alias("region"),
         F.col("issue_date").alias("signup_date"),
-    )
+    ]
+
+
+def build_dim_customer(clean: DataFrame) -> DataFrame:
+    """One borrower per member, from the member's earliest loan: income, band, tenure and region."""
+    first = first_loan_per_borrower(clean.select("member_id", "loan_id", "issue_date", "annual_inc",
+                                                 "emp_length", "addr_state"))
+    return first.select(*borrower_rows(first))
 
 
 def build_dim_loan(clean: DataFrame) -> DataFrame:

@@ -85,12 +85,10 @@ CUSTOMER_CANDIDATE = T.StructType([
 
 def _customer_candidates(clean: DataFrame) -> DataFrame:
     """Each member's earliest loan within one batch, in dimension form, with its ordering key."""
-    best = clean.groupBy("member_id").agg(F.min_by(F.struct("loan_id", "issue_date"),
-                                                   F.struct("issue_date", "loan_id")).alias("_k"))
-    dims = normalize.build_dim_customer(clean)
-    return best.join(dims, best["member_id"] == dims["customer_id"], "inner").select(
-        "customer_id", F.col("_k.issue_date").alias("issue_date"), F.col("_k.loan_id").alias("loan_id"),
-        "age", "income", "income_band", "employment_type", "region", "signup_date")
+    first = normalize.first_loan_per_borrower(clean.select("member_id", "loan_id", "issue_date", "annual_inc",
+                                                           "emp_length", "addr_state"))
+    return first.select(*normalize.borrower_rows(first), F.col("issue_date"), F.col("loan_id")) \
+        .select(*[f.name for f in CUSTOMER_CANDIDATE.fields])
 
 
 def merged_customers(candidates: DataFrame) -> DataFrame:
