@@ -69,6 +69,16 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         raise
 
 
+def _read_report(spark: SparkSession, path: str, when_empty: DataFrame) -> DataFrame:
+    """The report a stream last published, or the report over no rows when no batch has run yet."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return when_empty
+        raise
+
+
 def _write_batch(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
@@ -139,7 +149,8 @@ def payments_stream_delinquency(spark: SparkSession, source: str, out_root: str,
 
     _run(running.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", paths.checkpoint), available_now)
-    return spark.read.parquet(paths.table("report"))
+    empty = kpis.delinquency_report(kpis.bucket_counts(spark.createDataFrame([], staged.schema)))
+    return _read_report(spark, paths.table("report"), empty)
 
 
 def loans_stream_default_rate_by_month(spark: SparkSession, source: str, out_root: str, schema: T.StructType,
@@ -155,7 +166,8 @@ def loans_stream_default_rate_by_month(spark: SparkSession, source: str, out_roo
 
     _run(running.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", paths.checkpoint), available_now)
-    return spark.read.parquet(paths.table("report")).orderBy("origination_month")
+    empty = kpis.monthly_default_rate(kpis.monthly_counts(spark.createDataFrame([], staged.schema)))
+    return _read_report(spark, paths.table("report"), empty).orderBy("origination_month")
 
 
 # Portfolio at risk: per-loan balance and delinquency held in state.
@@ -179,7 +191,8 @@ def payments_stream_portfolio_at_risk(spark: SparkSession, source: str, out_root
 
     _run(per_loan.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", paths.checkpoint), available_now)
-    return spark.read.parquet(paths.table("report"))
+    empty = kpis.portfolio_at_risk_from_balances(kpis.loan_balances(spark.createDataFrame([], staged.schema)))
+    return _read_report(spark, paths.table("report"), empty)
 
 
 # Clean ledger from an installment feed.

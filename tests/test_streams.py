@@ -115,3 +115,12 @@ def test_application_stream_matches_batch_scores(spark, data_root):
                                                  max_files_per_trigger=1).collect()
     assert len(streamed) == len(batch)
     assert {r.application_id: r.default_probability for r in streamed} == batch
+
+
+def test_reports_before_any_batch(spark, data_root):
+    feed = tempfile.mkdtemp(prefix="nofiles-")
+    schema = spark.read.parquet(f"{data_root}/sf0.001/dim_loan.parquet").schema
+    assert streams.payments_stream_delinquency(spark, feed, tempfile.mkdtemp()).collect() == []
+    par = streams.payments_stream_portfolio_at_risk(spark, feed, tempfile.mkdtemp()).collect()
+    assert [tuple(r) for r in par] == [(None, None, None)]
+    assert streams.loans_stream_default_rate_by_month(spark, feed, tempfile.mkdtemp(), schema).collect() == []
