@@ -4,6 +4,7 @@ import pytest
 
 from loanlens.operators import sql_text
 from loanlens.plans import queries
+from loanlens.plans.report import run_sql
 from tests.oracle import assert_same_rows
 
 CASES = ["primary_key_violations", "foreign_key_orphans", "table_counts", "type_conformance_rejects",
@@ -27,3 +28,5 @@ def test_kpi_report_publishes_views(spark, data_root):
                      sql_text("kpi_top_risky_customers"))
     assert_same_rows(spark.sql("SELECT * FROM kpi_cohort_6mo_snapshot"), data_dir,
                      sql_text("kpi_cohort_6mo_snapshot"))
+    preview = run_sql(spark, "SELECT * FROM kpi_vintage_analysis ORDER BY vintage_month, months_on_book LIMIT 20")
+    assert_same_rows(preview, data_dir, sql_text("vintage_preview"), ordered=True)
