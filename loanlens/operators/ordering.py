@@ -91,13 +91,19 @@ def rank_desc(df: DataFrame, value: str, out: str = "rank") -> DataFrame:
 
     rank = 1 + number of rows with a larger value; ties share a rank and the next
     rank skips. NULL values rank after all others, as with DESC NULLS LAST.
+    Ranks are computed once per distinct value and joined back with hot values
+    salted, so a value shared by a third of all rows does not land in one task.
     """
+    from loanlens.operators.joins import skew_safe_join
+
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     ranked = prefix_before(counts, [value], "_n", descending=True, out="_before") \
         .select(value, (F.col("_before") + 1).alias(out))
-    return df.join(ranked, on=df[value].eqNullSafe(ranked[value]), how="inner") \
-        .drop(ranked[value])
+    valued = skew_safe_join(df.where(F.col(value).isNotNull()), ranked, value)
+    non_null = df.where(F.col(value).isNotNull()).agg(F.count(F.lit(1))).scalar()
+    nulls = df.where(F.col(value).isNull()).withColumn(out, (non_null + 1).cast("long"))
+    return valued.select(*df.columns, out).unionByName(nulls.select(*df.columns, out))
 
 
 def expand_copies(df: DataFrame, count_col: str, index_col: str,

@@ -52,3 +52,12 @@ def test_number_rows_dense_with_copies(spark):
     got = number_rows(df, "g", ["m"], out="id").orderBy("id").collect()
     assert [r.id for r in got] == list(range(1, len(data) + 1))
     assert [(r.g, r.m, r.x) for r in got] == sorted(data)
+
+
+def test_rank_desc_with_a_hot_tie(spark):
+    rnd = random.Random(4)
+    data = [(i, 7.0 if i % 3 == 0 else float(rnd.randint(0, 20)) if i % 11 else None) for i in range(1500)]
+    df = spark.createDataFrame(data, "id long, v double")
+    expected = df.withColumn("r", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last())))
+    assert [r.v for r in hot_keys(df.where(F.col("v").isNotNull()), "v").collect()] == [7.0]
+    assert _rows(rank_desc(df, "v", out="r")) == _rows(expected)
