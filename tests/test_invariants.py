@@ -94,3 +94,13 @@ def test_repartitioning_changes_nothing(spark, data_root):
     b = kpis.kpi_vintage_analysis(staging.stg_loan(loans.repartition(13)),
                                   staging.stg_payments(pay.repartition(5, "status")))
     assert [tuple(r) for r in a.collect()] == [tuple(r) for r in b.collect()]
+
+
+def test_confusion_counts_agree_with_auc_report(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    auc = queries.default_model_auc(spark, data_dir).first()
+    cm = queries.default_model_confusion_metrics(spark, data_dir).first()
+    assert cm.tp + cm.fp + cm.tn + cm.fn == auc.test_rows
+    assert cm.tp + cm.fn == auc.positives
+    split = queries.stratified_split(spark, data_dir)
+    assert split.where("is_test").count() == auc.test_rows
