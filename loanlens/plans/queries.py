@@ -1,7 +1,9 @@
-"""Report jobs over a folder of star tables.
+"""Jobs over a folder of tables: reports, export to star, integrity, loads, model and streams.
 
 Each function takes a session and the folder holding ``<table>.parquet`` files
-and returns the report as a DataFrame; nothing is collected on the driver.
+and returns its result as a DataFrame. Only small results reach the driver
+(check counts, category levels, coefficients, quantile cut points). Jobs that
+write use a fresh folder under the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -25,83 +27,101 @@ def _staged(spark: SparkSession, data_dir: str):
 
 
 def stg_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged borrowers: rows with an id; missing age and income 0, missing labels 'Unknown'."""
     return staging.stg_customer(read_table(spark, data_dir, "dim_customer"))
 
 
 def stg_loan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged loans: an id and a positive amount; type defaults to 'Unknown'; status trimmed, upper-cased."""
     return staging.stg_loan(read_table(spark, data_dir, "dim_loan"))
 
 
 def stg_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged installments: rows with an id; amounts and lateness zero-filled; DPD bucket added."""
     return staging.stg_payments(read_table(spark, data_dir, "fact_payments"))
 
 
 def kpi_default_rate_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of staged loans whose status is DEFAULTED."""
     return kpis.kpi_default_rate_overall(stg_loan(spark, data_dir))
 
 
 def kpi_default_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans, defaults and default rate per origination month."""
     return kpis.kpi_default_rate_by_month(stg_loan(spark, data_dir))
 
 
 def kpi_default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate per region, income band and loan type."""
     loan, customer, _ = _staged(spark, data_dir)
     return kpis.kpi_default_rate_by_segment(loan, customer)
 
 
 def kpi_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approval-to-default funnel per segment, worst default rate first."""
     loan, customer, _ = _staged(spark, data_dir)
     return kpis.kpi_funnel(loan, customer)
 
 
 def kpi_delinquency_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Installments and amount due per DPD bucket, with each bucket's share."""
     return kpis.kpi_delinquency_buckets(stg_payments(spark, data_dir))
 
 
 def kpi_portfolio_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrears of ever-delinquent loans over all arrears."""
     return kpis.kpi_portfolio_at_risk(stg_payments(spark, data_dir))
 
 
 def kpi_ead_lgd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exposure and loss given default per defaulted loan with installments."""
     loan, _, pay = _staged(spark, data_dir)
     return kpis.kpi_ead_lgd(loan, pay)
 
 
 def kpi_recovery_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One minus the principal-weighted loss over defaulted loans."""
     loan, _, pay = _staged(spark, data_dir)
     return kpis.kpi_recovery_rate(kpis.kpi_ead_lgd(loan, pay))
 
 
 def kpi_vintage_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Installments and defaulted installments per origination month and months on book."""
     loan, _, pay = _staged(spark, data_dir)
     return kpis.kpi_vintage_analysis(loan, pay)
 
 
 def vintage_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first twenty vintage rows by vintage month and months on book."""
     loan, _, pay = _staged(spark, data_dir)
     return kpis.vintage_preview(kpis.kpi_vintage_analysis(loan, pay, ordered=False), n=20)
 
 
 def kpi_cohort_6mo_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vintages at six months on book, ranked worst default rate first."""
     loan, _, pay = _staged(spark, data_dir)
     return kpis.kpi_cohort_6mo_snapshot(kpis.kpi_vintage_analysis(loan, pay, ordered=False))
 
 
 def kpi_top_risky_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borrowers ranked by total exposure at default; ties share a rank."""
     loan, customer, pay = _staged(spark, data_dir)
     return kpis.kpi_top_risky_customers(kpis.kpi_ead_lgd(loan, pay), loan, customer)
 
 
 def top_risky_customers_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten riskiest borrowers, keeping everyone tied at the cut."""
     loan, customer, pay = _staged(spark, data_dir)
     return kpis.top_risky_customers(kpis.kpi_ead_lgd(loan, pay), loan, customer, n=10)
 
 
 def kpi_default_rate_mom_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly default rate with the previous and next month's rate and the change."""
     return kpis.kpi_default_rate_mom_change(kpi_default_rate_by_month(spark, data_dir))
 
 
 def kpi_default_rate_rolling_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-month rolling average of the monthly default rate."""
     return kpis.kpi_default_rate_rolling_avg(kpi_default_rate_by_month(spark, data_dir))
 
 
@@ -121,34 +141,42 @@ def read_loan_export_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_clean_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed loans from the export rows that pass the checks, with installment and months paid."""
     return _clean_export(spark, data_dir).drop("_rate_text")
 
 
 def export_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the export rows that never reach the star, each with its first reason, to a quarantine table."""
     return export_job.quarantine_dropped_rows(_export(spark, data_dir), new_work_dir(spark, "export_dropped_rows"))
 
 
 def export_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borrower dimension from each member's earliest export loan."""
     return normalize.build_dim_customer(_clean_export(spark, data_dir))
 
 
 def export_dim_loan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan dimension from every cleaned export loan."""
     return normalize.build_dim_loan(_clean_export(spark, data_dir))
 
 
 def export_monthly_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly due dates of each cleaned export loan up to 2016-01-01."""
     return ledger.export_monthly_schedule(_clean_export(spark, data_dir), export_job.EXPORT_AS_OF)
 
 
 def export_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Installment ledger rebuilt from each export loan's status, term and last payment."""
     return ledger.reconstruct_ledger(_clean_export(spark, data_dir), export_job.EXPORT_AS_OF)
 
 
 def export_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily calendar from the first export issue date to 2016-01-01."""
     return normalize.export_calendar(_clean_export(spark, data_dir), export_job.EXPORT_AS_OF)
 
 
 def export_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the four star tables built from the export and report their row counts."""
     return export_job.export_to_star(_export(spark, data_dir), new_work_dir(spark, "export_to_star"))
 
 
@@ -162,21 +190,25 @@ def _export_star_staged(spark: SparkSession, data_dir: str):
 
 
 def export_default_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly default rate of the star built from the export."""
     loan, _, _ = _export_star_staged(spark, data_dir)
     return kpis.kpi_default_rate_by_month(loan)
 
 
 def export_default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate per census region, income band and purpose of the export star."""
     loan, customer, _ = _export_star_staged(spark, data_dir)
     return kpis.kpi_default_rate_by_segment(loan, customer)
 
 
 def export_vintage_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vintage curves of the star built from the export."""
     loan, _, pay = _export_star_staged(spark, data_dir)
     return kpis.kpi_vintage_analysis(loan, pay)
 
 
 def export_ead_lgd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exposure and loss given default of charged-off export loans."""
     loan, _, pay = _export_star_staged(spark, data_dir)
     return kpis.kpi_ead_lgd(loan, pay)
 
@@ -187,20 +219,24 @@ SIMULATION_AS_OF = dt.date(2025, 6, 1)
 
 
 def fixed_interval_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal installments every thirty days up to 2025-06-01, once per loan."""
     return ledger.fixed_interval_schedule(read_table(spark, data_dir, "dim_loan"), SIMULATION_AS_OF)
 
 
 def simulate_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger of fixed-interval installments classified by each loan's behaviour draws."""
     return ledger.simulate_ledger(read_table(spark, data_dir, "dim_loan"),
                                   read_table(spark, data_dir, "loan_behaviour"), SIMULATION_AS_OF)
 
 
 def derive_loan_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans with their status derived from their installments."""
     return ledger.derive_loan_status(read_table(spark, data_dir, "dim_loan"),
                                      read_table(spark, data_dir, "fact_payments"))
 
 
 def simulated_loan_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans with their status derived from the simulated ledger."""
     loans = read_table(spark, data_dir, "dim_loan")
     sim = ledger.simulate_ledger(loans, read_table(spark, data_dir, "loan_behaviour"), SIMULATION_AS_OF,
                                  with_ids=False)
@@ -208,6 +244,7 @@ def simulated_loan_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simulated_vintage_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vintage curves of the simulated portfolio."""
     loans = read_table(spark, data_dir, "dim_loan")
     sim = ledger.simulate_ledger(loans, read_table(spark, data_dir, "loan_behaviour"), SIMULATION_AS_OF,
                                  with_ids=False)
@@ -217,6 +254,7 @@ def simulated_vintage_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule-based prior default risk per loan-borrower pair."""
     return ledger.rule_risk_score(read_table(spark, data_dir, "dim_loan"),
                                   read_table(spark, data_dir, "dim_customer"))
 
@@ -228,26 +266,32 @@ def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL or repeated primary keys of the four star tables."""
     return quality.check_primary_keys(_star(spark, data_dir))
 
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """References to borrowers, loans and calendar days that do not exist."""
     return quality.check_foreign_keys(_star(spark, data_dir))
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per star table and the number of defaulted loans."""
     return quality.table_counts(_star(spark, data_dir))
 
 
 def type_conformance_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star-table strings longer than their declared length."""
     return quality.type_conformance_rejects(_star(spark, data_dir))
 
 
 def star_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, NULL keys, repeated keys, orphans and over-long rows per star table."""
     return quality.star_audit_report(_star(spark, data_dir))
 
 
 def income_band_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borrowers whose stored income band disagrees with their income."""
     return quality.income_band_recheck(read_table(spark, data_dir, "dim_customer"))
 
 
@@ -280,15 +324,18 @@ def _loan_tables(spark: SparkSession, data_dir: str):
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan terms and borrower attributes with the 0/1 default label."""
     return model.model_features(*_loan_tables(spark, data_dir))
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric feature vectors with one-hot income band and employment."""
     encoded, _ = model.encode_features(model.model_features(*_loan_tables(spark, data_dir)))
     return encoded
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 75/25 split that keeps the share of defaults in both parts."""
     encoded, _ = model.encode_features(model.model_features(*_loan_tables(spark, data_dir)))
     return model.stratified_split(encoded).select("loan_id", "defaulted", "is_test")
 
@@ -298,18 +345,22 @@ def _trained(spark: SparkSession, data_dir: str, name: str):
 
 
 def fit_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of the logistic regression fitted on the training rows."""
     return _trained(spark, data_dir, "fit_default_model").model.coefficient_table(spark)
 
 
 def default_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ROC-AUC of the default model."""
     return model.roc_auc(_trained(spark, data_dir, "default_model_auc").test_scored)
 
 
 def default_model_confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy, precision, recall and F1 at probability 0.5."""
     return model.confusion_metrics(_trained(spark, data_dir, "default_model_confusion_metrics").test_scored)
 
 
 def default_model_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the model, store it with its levels and score every loan row."""
     return train.train_and_score(*_loan_tables(spark, data_dir), new_work_dir(spark, "default_model_train_score"))
 
 
@@ -334,28 +385,33 @@ def _schema_of(spark: SparkSession, data_dir: str, table: str):
 
 
 def export_customers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borrower dimension maintained from export rows read as a stream."""
     return streams.export_customers_stream(spark, _stream_source(data_dir, "loan_export"),
                                            new_work_dir(spark, "export_customers_stream"),
                                            _schema_of(spark, data_dir, "loan_export"))
 
 
 def payments_stream_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """DPD-bucket report kept current from an installment stream."""
     return streams.payments_stream_delinquency(spark, _stream_source(data_dir, "fact_payments"),
                                                new_work_dir(spark, "payments_stream_delinquency"))
 
 
 def payments_stream_portfolio_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portfolio at risk kept current from an installment stream."""
     return streams.payments_stream_portfolio_at_risk(spark, _stream_source(data_dir, "fact_payments"),
                                                      new_work_dir(spark, "payments_stream_portfolio_at_risk"))
 
 
 def loans_stream_default_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly default-rate report kept current from a loan stream."""
     return streams.loans_stream_default_rate_by_month(spark, _stream_source(data_dir, "dim_loan"),
                                                       new_work_dir(spark, "loans_stream_default_rate_by_month"),
                                                       _schema_of(spark, data_dir, "dim_loan"))
 
 
 def payments_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated ledger built from an installment stream."""
     ledger, _ = streams.payments_stream_dedup(spark, _stream_source(data_dir, "fact_payments"),
                                               new_work_dir(spark, "payments_stream_dedup"))
     return ledger
