@@ -63,7 +63,7 @@ def _ledger_rows(sched: DataFrame, as_of: dt.date) -> DataFrame:
     status = F.when(is_late_month, "LATE").when(paid, "PAID").when(defaulted, "DEFAULTED")
     rows = sched.withColumn("status", status).where(F.col("status").isNotNull())
     is_def = F.col("status") == "DEFAULTED"
-    carried = [c for c in ("_first", "_k", "_simple") if c in sched.columns]
+    carried = [c for c in ("_first", "_k", "_copy", "_simple") if c in sched.columns]
     return rows.select(
         *carried, "loan_id", "m", "due_date",
         F.when(~is_def, F.col("due_date")).alias("paid_date"),
@@ -102,16 +102,19 @@ def reconstruct_ledger(clean: DataFrame, as_of: dt.date, with_ids: bool = True)
                                                F.count(F.lit(1)).alias("_variants"))
     offsets = prefix_before(per_loan, ["loan_id"], "_n", out="_first") \
         .select("loan_id", "_first", (F.col("_variants") == 1).alias("_simple"))
-    sched = monthly_schedule(variants.join(offsets, on="loan_id", how="inner"), as_of)
-    ledger = _ledger_rows(sched, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    # Loan-sized frame read by both paths below; the ledger itself is never cached.
+    loans = variants.join(offsets, on="loan_id", how="inner").persist(StorageLevel.MEMORY_AND_DISK)
 
-    # One distinct row per loan: installment m takes ids _first + (m-1)*k + 1 .. + k.
-    simple = expand_copies(ledger.where(F.col("_simple")), "_k", "_copy").withColumn(
+    # One distinct row per loan: copy c of installment m takes id _first + (m-1)*k + c + 1.
+    # Copies are expanded on the loan table (in chunks for huge counts) before the schedule.
+    copies = expand_copies(loans.where(F.col("_simple")), "_k", "_copy")
+    simple = _ledger_rows(monthly_schedule(copies, as_of), as_of).withColumn(
         "payment_id", F.col("_first") + (F.col("m") - 1) * F.col("_k") + F.col("_copy") + 1)
+
     # Differing rows share the loan: order its rows by m and values, copies adjacent.
     order = [F.col(c).asc_nulls_first() for c in ["m"] + LEDGER_COLUMNS[2:]]
     w = Window.partitionBy("loan_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    mixed = ledger.where(~F.col("_simple"))
+    mixed = _ledger_rows(monthly_schedule(loans.where(~F.col("_simple")), as_of), as_of)
     mixed = mixed.groupBy("_first", "loan_id", "m", *LEDGER_COLUMNS[2:]).agg(F.sum("_k").alias("_k"))
     mixed = mixed.withColumn("_before", F.coalesce(F.sum("_k").over(w), F.lit(0)))
     mixed = expand_copies(mixed, "_k", "_copy").withColumn(
