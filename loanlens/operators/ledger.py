@@ -203,6 +203,8 @@ def simulate_ledger(loans: DataFrame, behaviour: DataFrame, as_of: dt.date, with
         .dropDuplicates(["loan_id"])
     with_draws = _distinct_loans(loans).join(draws, on="loan_id", how="left")
     if with_ids:
+        # Loan-sized frame read by the counts and by the expansion.
+        with_draws = with_draws.persist(StorageLevel.MEMORY_AND_DISK)
         counts = with_draws.select("loan_id", _installments_due(as_of, interval_days).alias("_n"))
         offsets = prefix_before(counts, ["loan_id"], "_n", out="_first").select("loan_id", "_first")
         with_draws = with_draws.join(offsets, on="loan_id", how="inner")
