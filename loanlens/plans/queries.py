@@ -436,3 +436,11 @@ def loan_status_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans whose stored status disagrees with their installments."""
     return quality.loan_status_recheck(read_table(spark, data_dir, "dim_loan"),
                                        read_table(spark, data_dir, "fact_payments"))
+
+
+def applications_segment_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean predicted default probability of new applications per region and income band."""
+    model_dir = new_work_dir(spark, "applications_segment_risk")
+    train.train_default_model(*_loan_tables(spark, data_dir), model_dir)
+    return train.application_segment_risk(read_table(spark, data_dir, "loan_applications"),
+                                          train.load_model(spark, model_dir))

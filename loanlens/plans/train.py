@@ -62,3 +62,19 @@ def score_applications(applications: DataFrame, model: m.DefaultModel) -> DataFr
 
 def load_model(spark: SparkSession, model_dir: str) -> m.DefaultModel:
     return m.DefaultModel.load(spark, f"{model_dir.rstrip('/')}/model")
+
+
+def application_segment_risk(applications: DataFrame, model: m.DefaultModel) -> DataFrame:
+    """Applications, scored applications and mean predicted default probability per region and band.
+
+    Applications are counted once per id. Segment labels are compared exactly;
+    NULL labels form their own segment.
+    """
+    apps = applications.dropDuplicates(["application_id"])
+    scored = apps.withColumn("age", F.coalesce("age", F.lit(0))) \
+        .withColumn("income", F.coalesce("income", F.lit(0))) \
+        .select("region", "income_band", model.probability().alias("p"))
+    return scored.groupBy("region", "income_band").agg(
+        F.count(F.lit(1)).cast("long").alias("applications"),
+        F.count("p").cast("long").alias("scored"),
+        F.avg("p").alias("avg_default_probability"))

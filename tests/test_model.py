@@ -143,3 +143,20 @@ def test_train_score_and_applications(spark, data_root):
     missing = raw.where(F.col("loan_amount").isNull() | F.col("interest_rate").isNull()
                         | F.col("term_months").isNull()).select("application_id").distinct()
     assert apps.join(missing, "application_id").where(F.col("default_probability").isNotNull()).count() == 0
+
+
+def test_application_segments_agree_with_scores(spark, data_root):
+    from loanlens.plans import train
+    data_dir = f"{data_root}/sf0.001"
+    model_dir = __import__("tempfile").mkdtemp(prefix="model-")
+    loans = spark.read.parquet(f"{data_dir}/dim_loan.parquet")
+    customers = spark.read.parquet(f"{data_dir}/dim_customer.parquet")
+    train.train_default_model(loans, customers, model_dir)
+    stored = train.load_model(spark, model_dir)
+    apps = spark.read.parquet(f"{data_dir}/loan_applications.parquet")
+    segments = train.application_segment_risk(apps, stored).collect()
+    scores = [r.default_probability for r in train.score_applications(apps, stored).collect()]
+    assert sum(r.applications for r in segments) == len(scores)
+    assert sum(r.scored for r in segments) == sum(1 for p in scores if p is not None)
+    total = sum(r.avg_default_probability * r.scored for r in segments if r.scored)
+    assert abs(total - sum(p for p in scores if p is not None)) < 1e-9
