@@ -7,6 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens.schemas import STAR_SCHEMAS
 
 
+# Headered CSV that keeps padded text as it is (Spark trims it on write by default),
+# writes NULL as an empty field and an empty string as "".
+_CSV_OPTIONS = {"header": True, "dateFormat": "yyyy-MM-dd", "ignoreLeadingWhiteSpace": False,
+                "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -34,13 +40,13 @@ def read_star_csv(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     not fit its type fails the read.
     """
     return {
-        name: spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
-        .option("dateFormat", "yyyy-MM-dd").csv(f"{folder.rstrip('/')}/{name}.csv")
+        name: spark.read.schema(schema).options(**_CSV_OPTIONS).option("mode", "FAILFAST")
+        .csv(f"{folder.rstrip('/')}/{name}.csv")
         for name, schema in STAR_SCHEMAS.items()
     }
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Overwrite a headered CSV folder with no index column."""
-    df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    """Overwrite a headered CSV folder with no index column; values are written as they are."""
+    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
     return path

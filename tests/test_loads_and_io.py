@@ -127,3 +127,13 @@ def test_read_raw_loans_csv(spark):
     assert rows["1"].member_id is None and rows["1"].term == " 36 months"
     assert rows["2"].member_id is None and rows["2"].int_rate is None and rows["2"].annual_inc is None
     assert rows["2"].emp_length == " NA" and rows["2"].installment is None
+
+
+def test_star_csv_round_trip_keeps_dirty_values(spark, data_root):
+    folder = tempfile.mkdtemp(prefix="csv-star-")
+    tables = {name: spark.read.parquet(f"{data_root}/odd/{name}.parquet") for name in STAR_SCHEMAS}
+    for name, df in tables.items():
+        write_csv(df, f"{folder}/{name}.csv")
+    back = read_star_csv(spark, folder)
+    for name, df in tables.items():
+        assert back[name].exceptAll(df).count() == 0 and df.exceptAll(back[name]).count() == 0, name
