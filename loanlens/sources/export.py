@@ -41,6 +41,5 @@ def read_raw_loans(spark: SparkSession, path: str, multiline: bool = False) -> D
     at the cost of reading each file in one task.
     """
     raw = (spark.read.option("header", True).option("escape", '"')
-           .option("multiLine", multiline).option("inferSchema", False)
-           .option("nullValue", None).option("emptyValue", "").csv(path))
+           .option("multiLine", multiline).option("inferSchema", False).csv(path))
     return read_loan_export(raw)
