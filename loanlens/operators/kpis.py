@@ -196,14 +196,19 @@ def kpi_top_risky_customers(ead_lgd: DataFrame, loan: DataFrame, customer: DataF
 def top_risky_customers(ead_lgd: DataFrame, loan: DataFrame, customer: DataFrame, n: int = 10) -> DataFrame:
     """The borrowers ranked n or better, keeping everyone tied at the cut, by rank.
 
-    The n-th largest exposure is found with a distributed top-n; only the
-    borrowers at or above it are ranked.
+    The n-th largest exposure t comes from a distributed top-n. Rows at or above
+    t hold at most n distinct exposures (every larger value is among the top n
+    rows), so their ranks are computed on that table of at most n rows and
+    broadcast back: a bound that holds however many borrowers tie at the cut.
     """
     groups = _customer_exposure(ead_lgd, loan, customer)
     cut = groups.select("total_ead").orderBy(F.col("total_ead").desc_nulls_last()).limit(n) \
         .agg(F.min("total_ead").alias("_cut"))
     head = groups.where(F.col("total_ead") >= cut.scalar())
-    ranked = rank_desc(head, "total_ead", out="risk_rank")
+    values = head.groupBy("total_ead").agg(F.count(F.lit(1)).alias("_n"))
+    above = Window.orderBy(F.col("total_ead").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = values.select("total_ead", (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).alias("risk_rank"))
+    ranked = head.join(F.broadcast(ranks), on="total_ead", how="inner")
     return ranked.select("customer_id", "region", "income_band", "total_ead",
                          F.col("risk_rank").cast("long")).orderBy("risk_rank")
 

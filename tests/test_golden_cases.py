@@ -170,3 +170,24 @@ def test_schedule_bounds(spark, export):
     sched = ledger.export_monthly_schedule(clean, dt.date(2016, 1, 1)).collect()
     assert max(r.due_date for r in sched) <= D(2016, 1, 1)
     assert all(1 <= r.m for r in sched)
+
+
+def test_top_n_keeps_a_large_tie_at_the_cut(spark):
+    # Made-up portfolio: five borrowers with distinct large exposures, then thirty tied at 100.00.
+    n_big, n_tied = 5, 30
+    customers = spark.createDataFrame(
+        [(c, 40, M("1.00"), "<25k", "Salaried", "North", D(2020, 1, 1)) for c in range(n_big + n_tied)], DIM_CUSTOMER)
+    loans = spark.createDataFrame(
+        [(100 + c, c, "Auto", M("5000.00"), M("9.00"), 12, D(2021, 1, 1), "DEFAULTED") for c in range(n_big + n_tied)],
+        DIM_LOAN)
+    due = [M(str(1000 - c)) if c < n_big else M("100.00") for c in range(n_big + n_tied)]
+    payments = spark.createDataFrame(
+        [(c, 100 + c, D(2021, 2, 1), None, due[c], M("0.00"), 30, "DEFAULTED") for c in range(n_big + n_tied)],
+        FACT_PAYMENTS)
+    loan, customer, pay = staging.stg_loan(loans), staging.stg_customer(customers), staging.stg_payments(payments)
+    ead = kpis.kpi_ead_lgd(loan, pay)
+    top = rows(kpis.top_risky_customers(ead, loan, customer, n=10))
+    assert len(top) == n_big + n_tied
+    assert [r[4] for r in top[:n_big]] == [1, 2, 3, 4, 5] and {r[4] for r in top[n_big:]} == {6}
+    full = {r[0]: r[4] for r in rows(kpis.kpi_top_risky_customers(ead, loan, customer))}
+    assert all(full[r[0]] == r[4] for r in top)
