@@ -160,3 +160,14 @@ def test_application_segments_agree_with_scores(spark, data_root):
     assert sum(r.scored for r in segments) == sum(1 for p in scores if p is not None)
     total = sum(r.avg_default_probability * r.scored for r in segments if r.scored)
     assert abs(total - sum(p for p in scores if p is not None)) < 1e-9
+
+
+def test_split_share_is_even_across_terms(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    encoded = queries.encode_features(spark, data_dir)
+    split = m.stratified_split(encoded)
+    by_term = split.groupBy(F.col("features")[2].alias("term")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col("is_test").cast("double")).alias("share")).collect()
+    for r in by_term:
+        if r.n >= 200:
+            assert 0.18 <= r.share <= 0.32, (r.term, r.n, r.share)
