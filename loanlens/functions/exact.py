@@ -21,11 +21,11 @@ def cents(money: Column) -> Column:
 
 def _floor_div(a: Column, b: Column) -> Column:
     """floor(a / b) for a >= 0, b > 0 whole decimals, without rounding the quotient."""
-    return ((a - a % b) / b).cast("long")
+    return ((a - a % b) / b).cast(_WIDE)
 
 
 def div_round_half_up(num: Column, den: Column) -> Column:
-    """num / den for whole numbers, rounded half away from zero to a whole number (LONG).
+    """num / den for whole numbers, rounded half away from zero to a whole number (DECIMAL(38,0)).
 
     NULL when den is 0 or NULL.
     """
@@ -33,7 +33,7 @@ def div_round_half_up(num: Column, den: Column) -> Column:
     d = den.cast(_WIDE)
     q = _floor_div(F.abs(n) * F.lit(2) + F.abs(d), F.abs(d) * F.lit(2))
     sign = F.signum(n) * F.signum(d)
-    return F.when(d != 0, (q * sign.cast("long")))
+    return F.when(d != 0, (q * sign.cast("int")).cast(_WIDE))
 
 
 def ratio4(num: Column, den: Column) -> Column:

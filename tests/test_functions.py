@@ -62,3 +62,20 @@ def test_parse_month_year(spark):
 def test_trim_upper_only_strips_spaces(spark):
     got = _one(spark, trim_upper(F.col("s")), [("  late  ",), ("paid\u00a0",), ("\tpaid",), (None,)], "s string")
     assert got == ["LATE", "PAID\u00a0", "\tPAID", None]
+
+
+def test_ratio4_matches_decimal_on_random_pairs(spark):
+    import random
+    rnd = random.Random(12)
+    pairs = []
+    for _ in range(2000):
+        scale = 10 ** rnd.randint(0, 20)
+        n = rnd.randint(-scale, scale)
+        d = rnd.choice([-1, 1]) * rnd.randint(1, 10 ** rnd.randint(0, 20))
+        pairs.append((Decimal(n), Decimal(d)))
+    got = _one(spark, ratio4(F.col("n"), F.col("d")), pairs, "n decimal(38,0), d decimal(38,0)")
+    for (n, d), value in zip(pairs, got):
+        # Half away from zero on the exact quotient, in whole ten-thousandths.
+        exact = (abs(n) * 20000 + abs(d)) // (2 * abs(d))
+        expected = float(exact if n * d >= 0 else -exact) / 10000
+        assert value == expected, (n, d, value, expected)

@@ -61,3 +61,12 @@ def test_rank_desc_with_a_hot_tie(spark):
     expected = df.withColumn("r", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last())))
     assert [r.v for r in hot_keys(df.where(F.col("v").isNotNull()), "v").collect()] == [7.0]
     assert _rows(rank_desc(df, "v", out="r")) == _rows(expected)
+
+
+def test_hot_key_table_is_bounded_by_partitions(spark):
+    rnd = random.Random(8)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    data = [(rnd.choice([1, 1, 1, 2, 2, 3]) if i % 2 else rnd.randint(0, 10**6),) for i in range(5000)]
+    hot = hot_keys(spark.createDataFrame(data, "k long"), "k").collect()
+    assert 1 <= len(hot) <= parts
+    assert all(1 <= r._salts <= parts for r in hot)
