@@ -88,10 +88,10 @@ def shingle_weights(docs: DataFrame, text: str = "text") -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler, counts, texts, mark = Shingler(), np.zeros(FEATURES, "i8"), 0, 0
         for batch in batches:
-            for value in batch["text"]:
-                features = _features(shingler(value)[0])
-                np.add.at(counts, np.unique(features), 1)
-                texts += 1
+            found = [_features(shingler(value)[0]) for value in batch["text"]]
+            if found:
+                counts += np.bincount(np.concatenate(found), minlength=FEATURES)
+            texts += len(found)
             mark = hash(texts) % groups
         yield pd.DataFrame({"part": range(slices), "group": mark, "texts": texts,
                             "counts": [c.tobytes() for c in np.split(counts, slices)]})

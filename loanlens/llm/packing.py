@@ -9,6 +9,7 @@ their place by their rank among the pieces of equal length.
 from __future__ import annotations
 
 import functools
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -33,9 +34,17 @@ def _encoder(tokenizer_json: str):
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
     def encode(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    first, later = UnitCache(encode), UnitCache(encode, prefix=" ")
+    def encode_unit(unit: str) -> bytes:
+        # No token joins a letter or digit to the mark that follows it.
+        if unit[-1:] in (".", ",") and unit[-2:-1].isalnum():
+            return later[unit[1:-1]] + marks[unit[-1]]
+        return encode(unit)
+
+    marks = {mark: encode(mark) for mark in ".,"}
+    first, later = UnitCache(encode), UnitCache(encode_unit, prefix=" ")
 
     def encode_text(text: str) -> bytes:
         units = space_units(text)

@@ -25,7 +25,7 @@ class UnitCache(dict):
     which bounds its memory and changes no result.
     """
 
-    def __init__(self, encode, prefix: str = "", limit: int = 400_000):
+    def __init__(self, encode, prefix: str = "", limit: int = 1_200_000):
         self.encode, self.prefix, self.limit = encode, prefix, limit
 
     def __missing__(self, unit: str):
