@@ -169,13 +169,13 @@ def learn_formats(docs: DataFrame, text: str = "text", sample: int = SAMPLE) ->
 
     labelled = found("assign", _ASSIGN, 1, 8).union(found("access", _ACCESS, 0, 16)).union(found("hex", _HEX, 0, 32))
     few = docs.select(value.alias("value")).orderBy(F.xxhash64("value")).limit(sample)
+    usual = F.regexp_replace("value", f"{_ASSIGN}|{_ACCESS}|{_HEX}", " ")
     words = few.select(F.lit("ordinary").alias("kind"), F.explode(F.regexp_extract_all(
-        "value", F.lit(r"[A-Za-z0-9+/_=-]{6,}"), F.lit(0))).alias("value"))
+        usual, F.lit(r"[A-Za-z0-9+/_=-]{6,}"), F.lit(0))).alias("value"))
     examples: dict[str, list[str]] = {}
     for row in _sampled(labelled, sample).union(_sampled(words, sample)).collect():
         examples.setdefault(row["kind"], []).append(row["value"][:512])
-    secrets = {v for kind, values in examples.items() if kind != "ordinary" for v in values}
-    ordinary = infer_automaton([v for v in examples.pop("ordinary", []) if v not in secrets])
+    ordinary = infer_automaton(examples.pop("ordinary", []))
     return Formats({kind: infer_automaton(values) for kind, values in sorted(examples.items())}, ordinary)
 
 
