@@ -120,10 +120,8 @@ def infer_automaton(examples: list[str], alpha: float = 0.05, signs: int = 70) -
             else:
                 moves[state][char] = like
                 fold(like, target)
-                # The merged state may have new followers that were never looked at.
-                if states.index(like) < at:
-                    at = states.index(like)
-                    break
+                at = 0  # any state on the way may have new followers
+                break
     number = {s: i for i, s in enumerate(states)}
     rare = 0.05
     total = [seen[s] + rare * (signs + 1) for s in states]

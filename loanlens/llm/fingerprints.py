@@ -9,7 +9,7 @@ stretch alone, so equal passages choose equal anchors wherever they stand, and e
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -65,13 +65,16 @@ def add_fingerprint(docs: DataFrame, text: str = "text", into: str = "anchors",
     Null texts count as empty and have no anchors. Rows and other columns stay; a
     column named ``into`` is replaced.
     """
-    @F.pandas_udf("positions array<long>, hashes array<long>")
-    def anchors(texts: pd.Series) -> pd.DataFrame:
-        found = [syncmers(t or "", k, s) for t in texts]
-        return pd.DataFrame({"positions": [p for p, _ in found], "hashes": [h.astype("i8") for _, h in found]})
-
-    return docs.withColumn("_found", anchors(F.col(text))).withColumn(into, F.arrays_zip(
-        F.col("_found.positions").alias("position"), F.col("_found.hashes").alias("hash"))).drop("_found")
+    @F.arrow_udf("array<struct<position:int,hash:long>>")
+    def anchors(texts: pa.Array) -> pa.Array:
+        # One text at a time is a Python string, so a batch costs little more than its bytes.
+        found = [syncmers(value.as_py() or "", k, s) for value in texts]
+        ends = np.cumsum([0] + [len(at) for at, _ in found], dtype="i4")
+        positions = np.concatenate([np.empty(0, "i4")] + [at.astype("i4") for at, _ in found])
+        hashes = np.concatenate([np.empty(0, "i8")] + [h.astype("i8") for _, h in found])
+        return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([positions, hashes], ["position", "hash"]))
+
+    return docs.withColumn(into, anchors(F.col(text)))
 
 
 def fingerprint_text(anchors: Column) -> Column:

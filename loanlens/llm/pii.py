@@ -43,7 +43,7 @@ def _mod97(value: Column) -> Column:
         number = F.instr(F.lit("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"), char) - 1
         return (rest * F.when(number > 9, 100).otherwise(10) + number) % 97
 
-    return F.length(plain).between(15, 34) & (F.aggregate(F.split(moved, "(?!^)"), F.lit(0), step) == 1)
+    return F.length(plain).between(15, 34) & (F.aggregate(F.split(moved, "(?!^)(?!$)"), F.lit(0), step) == 1)
 
 
 @dataclass(frozen=True)
