@@ -166,7 +166,10 @@ def learn_formats(docs: DataFrame, text: str = "text", sample: int = SAMPLE) ->
                 .where(F.length("value") >= least))
 
     labelled = found("assign", _ASSIGN, 1, 8).union(found("access", _ACCESS, 0, 16)).union(found("hex", _HEX, 0, 32))
-    few = docs.select(value.alias("value")).orderBy(F.xxhash64("value")).limit(sample)
+    # The limit falls on hashes alone, so no task gathers texts.
+    place = F.xxhash64(value)
+    last = docs.select(place.alias("at")).distinct().orderBy("at").limit(sample).agg(F.max("at")).first()[0]
+    few = docs.where(place <= F.lit(last)).select(value.alias("value"))
     usual = F.regexp_replace("value", f"{_ASSIGN}|{_ACCESS}|{_HEX}", " ")
     words = few.select(F.lit("ordinary").alias("kind"), F.explode(F.regexp_extract_all(
         usual, F.lit(r"[A-Za-z0-9+/_=-]{6,}"), F.lit(0))).alias("value"))
