@@ -152,17 +152,17 @@ def kpi_recovery_rate(ead_lgd: DataFrame) -> DataFrame:
 def kpi_vintage_analysis(loan: DataFrame, pay: DataFrame, ordered: bool = True) -> DataFrame:
     """Installments and defaulted installments per origination month and months on book.
 
-    Months on book count calendar months and ignore the day. Installments are
-    counted per (loan, due month) before the join to loans.
+    Months on book count calendar months and ignore the day. Installments meet their
+    loan in one join, whose hot keys Spark splits at run time, and are counted before
+    the second, small shuffle.
     """
-    per_loan_month = pay.where(F.col("loan_id").isNotNull()).groupBy(
-        "loan_id", month_index(F.col("due_date")).alias("_due_m")).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(_is_default("status")).alias("_d"))
+    due = pay.where(F.col("loan_id").isNotNull()).select(
+        "loan_id", month_index(F.col("due_date")).alias("_due_m"), _is_default("status").alias("_d"))
     loans = loan.select("loan_id", month_start(F.col("origination_date")).alias("vintage_month"),
                         month_index(F.col("origination_date")).alias("_orig_m"))
-    joined = loans.join(per_loan_month, on="loan_id", how="inner")
-    agg = joined.groupBy("vintage_month", (F.col("_due_m") - F.col("_orig_m")).alias("months_on_book")) \
-        .agg(F.sum("_n").alias("loans_in_cohort"), F.sum("_d").alias("cumulative_defaults"))
+    agg = due.join(loans, on="loan_id", how="inner") \
+        .groupBy("vintage_month", (F.col("_due_m") - F.col("_orig_m")).alias("months_on_book")) \
+        .agg(F.count(F.lit(1)).alias("loans_in_cohort"), F.sum("_d").alias("cumulative_defaults"))
     out = agg.select("vintage_month", F.col("months_on_book").cast("int"),
                      F.col("loans_in_cohort").cast("long"), F.col("cumulative_defaults").cast("long"),
                      ratio4(F.col("cumulative_defaults"), F.col("loans_in_cohort")).alias("cohort_default_rate"))

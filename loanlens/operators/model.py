@@ -13,6 +13,7 @@ limit), the coefficients and scalar metrics.
 from __future__ import annotations
 
 import json
+from fractions import Fraction
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -27,7 +28,6 @@ from loanlens.operators.ordering import expand_copies, prefix_before
 
 NUMERIC_FEATURES = ("loan_amount", "interest_rate", "term_months", "age", "income")
 CATEGORICAL_FEATURES = ("income_band", "employment_type")
-MAX_LEVELS = 10_000
 
 
 def model_features(dim_loan: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -52,21 +52,29 @@ def usable_rows(features: DataFrame) -> DataFrame:
         .withColumn("income", F.coalesce("income", F.lit(0)))
 
 
-def category_levels(rows: DataFrame, columns=CATEGORICAL_FEATURES, limit: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Distinct non-NULL values of each column in code-point order, in one pass.
+def category_levels(rows: DataFrame, columns=CATEGORICAL_FEATURES) -> dict[str, list[str]]:
+    """All distinct non-NULL values of each column in code-point order, in one pass.
 
-    Fails when a column has more than ``limit`` levels, so an id-like column
-    can never be collected by mistake.
+    Every level becomes a coefficient, so the levels have to fit the driver, as the
+    model does.
     """
     pairs = rows.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
                                               for c in columns])).alias("p")) \
         .where(F.col("p.value").isNotNull()).select("p.column", "p.value").distinct()
-    found = pairs.limit(limit * len(columns) + 1).collect()
-    out = {c: sorted(r.value for r in found if r.column == c) for c in columns}
-    for c, values in out.items():
-        if len(values) > limit:
-            raise ValueError(f"{c} has more than {limit} distinct values; not a categorical feature")
-    return out
+    out = {c: [] for c in columns}
+    for row in pairs.collect():
+        out[row["column"]].append(row["value"])
+    return {c: sorted(values) for c, values in out.items()}
+
+
+def _looked_up(column: str, values: dict[str, float | int], kind: str) -> F.Column:
+    """What one constant map holds for the column's value; NULL without an entry."""
+    return F.element_at(F.from_json(F.lit(json.dumps(values)), f"map<string,{kind}>"), F.col(column))
+
+
+def _indicators(place: F.Column, size: int) -> F.Column:
+    """An array of ``size`` zeros with a one at ``place``; all zeros for NULL."""
+    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.when(i == place, 1.0).otherwise(0.0))
 
 
 @dataclass
@@ -87,17 +95,20 @@ class Encoding:
 
     def vector(self) -> F.Column:
         """The feature array: numeric values, then one 0/1 indicator per kept level."""
-        parts = [F.col(c).cast("double") for c in NUMERIC_FEATURES]
+        parts = [F.array(*[F.col(c).cast("double") for c in NUMERIC_FEATURES])]
         for c in CATEGORICAL_FEATURES:
-            parts += [F.when(F.col(c) == F.lit(level), 1.0).otherwise(0.0) for level in self.levels[c]]
-        return F.array(*parts)
+            if self.levels[c]:
+                place = _looked_up(c, {level: i for i, level in enumerate(self.levels[c])}, "int")
+                parts.append(_indicators(place, len(self.levels[c])))
+        return F.concat(*parts)
 
-    def to_json(self) -> str:
-        return json.dumps(self.levels)
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the levels as one JSON document."""
+        spark.createDataFrame([(json.dumps(self.levels),)], "levels string").coalesce(1).write.text(path)
 
     @classmethod
-    def from_json(cls, text: str) -> "Encoding":
-        return cls(json.loads(text))
+    def load(cls, spark: SparkSession, path: str) -> "Encoding":
+        return cls(json.loads(spark.read.text(path).first()[0]))
 
 
 def encode_features(features: DataFrame, encoding: Encoding | None = None):
@@ -115,13 +126,15 @@ def stratified_split(encoded: DataFrame, test_share: float = 0.25, seed: int = 4
     split depends only on the seed and the rows, never on partitioning or order.
     Identical rows are numbered once with their count and expanded again.
     """
-    if test_share != 0.25:
-        raise ValueError("only the quarter split is supported")
+    if not 0 <= test_share <= 1:
+        raise ValueError("the test share must lie between 0 and 1")
+    share = Fraction(str(test_share))
     h = F.xxhash64(F.lit(seed), "loan_id", "defaulted", "features")
     distinct = encoded.withColumn("_h", h).groupBy("defaulted", "_h", "loan_id", "features") \
         .agg(F.count(F.lit(1)).alias("_mult"))
     quotas = encoded.groupBy("defaulted").agg(F.count(F.lit(1)).alias("_c")) \
-        .select("defaulted", ((F.col("_c") + 3) / 4).cast("long").alias("_quota"))
+        .select("defaulted", F.expr(
+            f"(_c * {share.numerator} + {share.denominator - 1}) div {share.denominator}").alias("_quota"))
     ordered = prefix_before(distinct, ["_h", "loan_id", "features"], "_mult",
                             partition_cols=("defaulted",), out="_before")
     # One quota row per label class: a bounded broadcast.
@@ -145,9 +158,10 @@ class DefaultModel:
             z = z + F.lit(w) * F.col(name).cast("double")
         i = len(NUMERIC_FEATURES)
         for c in CATEGORICAL_FEATURES:
-            for level in self.encoding.levels[c]:
-                z = z + F.when(F.col(c) == F.lit(level), F.lit(self.coefficients[i])).otherwise(F.lit(0.0))
-                i += 1
+            levels = self.encoding.levels[c]
+            weights = dict(zip(levels, self.coefficients[i:i + len(levels)]))
+            z = z + F.coalesce(_looked_up(c, weights, "double"), F.lit(0.0))
+            i += len(levels)
         return z
 
     def probability(self) -> F.Column:
@@ -181,22 +195,16 @@ class DefaultModel:
         return cls(Encoding(doc["levels"]), doc["coefficients"], doc["intercept"])
 
 
-ROWS_PER_TASK = 250_000
-
-
 def fit_default_model(train: DataFrame, encoding: Encoding, max_iter: int = 1000) -> DefaultModel:
     """Fit the C = 1 logistic regression on training rows (loan_id, defaulted, features).
 
-    Every optimiser iteration is one pass over the training rows, so they are
-    cached in partitions of about ``ROWS_PER_TASK`` rows (a narrow coalesce):
-    enough tasks to use the cluster on large data, few on small data.
+    Every optimiser iteration is one pass over the training rows, so they are cached.
     """
     base = train.select(array_to_vector("features").alias("fv"), F.col("defaulted").cast("double").alias("label"))
     n = base.count()
     if n == 0:
         raise ValueError("no training rows")
-    tasks = max(1, min(base.rdd.getNumPartitions(), -(-n // ROWS_PER_TASK)))
-    rows = base.coalesce(tasks).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = base.persist(StorageLevel.MEMORY_AND_DISK)
     lr = LogisticRegression(featuresCol="fv", labelCol="label", maxIter=max_iter, regParam=1.0 / n,
                             elasticNetParam=0.0, standardization=False, fitIntercept=True, tol=1e-8,
                             family="binomial")

@@ -44,7 +44,8 @@ def _borrower_number() -> F.Column:
 
 
 def _whole(number: F.Column) -> F.Column:
-    return number.isNotNull() & (number == F.floor(number))
+    """A whole number that fits BIGINT."""
+    return F.coalesce((number == F.floor(number)) & number.try_cast("bigint").isNotNull(), F.lit(False))
 
 
 def classify_export_rows(export: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def resolve_borrower(raw: DataFrame) -> DataFrame:
     Adds ``member`` (BIGINT).
     """
     member = _borrower_number()
-    return raw.where(_whole(member)).withColumn("member", member.cast("bigint"))
+    return raw.where(_whole(member)).withColumn("member", member.try_cast("bigint"))
 
 
 def parse_month_dates(raw: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ _GROUP = 16
 
 def _range_count(df: DataFrame) -> int:
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(1024, max(_GROUP, 4 * parts))
+    return max(_GROUP, 4 * parts)
 
 
 def _assign_ranges(df: DataFrame, lead: str, descending: bool, n_ranges: int) -> DataFrame:

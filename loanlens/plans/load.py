@@ -21,8 +21,10 @@ from loanlens.operators.quality import flag_rows
 from loanlens.schemas import STAR_SCHEMAS, STAR_TABLES
 
 _COMMITS = "_commits"
+_CREATED = "created"
 _COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType()),
-                               T.StructField("committed_at", T.TimestampType())])
+                               T.StructField("committed_at", T.TimestampType()),
+                               T.StructField("creates", T.BooleanType())])
 REPORT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()), T.StructField("rows_in", T.LongType()),
     T.StructField("violations", T.LongType()), T.StructField("rows_written", T.LongType())])
@@ -37,18 +39,21 @@ def _commit_path(target: str, batch_id: str) -> str:
 
 
 def committed_batches(spark: SparkSession, target: str) -> list[str]:
-    """Ids of committed batches (one small row per batch)."""
+    """Ids of the batches committed since the target was last created (one small row per batch)."""
     try:
         log = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{target.rstrip('/')}/{_COMMITS}/*")
     except Exception as err:  # no commit log yet
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return []
         raise
-    return sorted(r.batch_id for r in log.select("batch_id").distinct().collect())
+    # One row: when the target was last created.
+    created = log.agg(F.max(F.when(F.col("creates"), F.col("committed_at"))).alias("at"))
+    since = log.join(F.broadcast(created)).where(F.col("at").isNull() | (F.col("committed_at") >= F.col("at")))
+    return sorted(r.batch_id for r in since.select("batch_id").distinct().collect())
 
 
-def _commit(spark: SparkSession, target: str, batch_id: str) -> None:
-    row = spark.createDataFrame([(batch_id, dt.datetime.now())], _COMMIT_SCHEMA)
+def _commit(spark: SparkSession, target: str, batch_id: str, creates: bool = False) -> None:
+    row = spark.createDataFrame([(batch_id, dt.datetime.now(), creates)], _COMMIT_SCHEMA)
     row.coalesce(1).write.mode("overwrite").parquet(_commit_path(target, batch_id))
 
 
@@ -62,12 +67,16 @@ def read_target(spark: SparkSession, target: str, table: str) -> DataFrame:
 
 
 def create_star(spark: SparkSession, target: str) -> None:
-    """Create the four empty typed target tables (an empty, committed first batch)."""
-    batch_id = "init"
+    """Create the four typed target tables, empty; rows loaded earlier are no longer part of them.
+
+    The new first batch ends what the commit log held before. Files of earlier
+    batches stay until someone clears the folder.
+    """
+    batch_id = f"{_CREATED}-{uuid.uuid4().hex[:12]}"
     for table in STAR_TABLES:
         spark.createDataFrame([], STAR_SCHEMAS[table]).write.mode("overwrite") \
             .parquet(_batch_path(target, table, batch_id))
-    _commit(spark, target, batch_id)
+    _commit(spark, target, batch_id, creates=True)
 
 
 def _conform(df: DataFrame, table: str) -> DataFrame:
@@ -113,9 +122,15 @@ def _write_if_clean(spark: SparkSession, batch: dict[str, DataFrame], report_row
 def load_star(tables: dict[str, DataFrame], target: str, batch_id: str | None = None) -> DataFrame:
     """Load the four tables into empty targets after key, reference and length checks; all or nothing.
 
-    The per-table counts (four small rows) are the only data brought to the driver.
+    A target that holds rows already is refused, so that no load is doubled; create it
+    anew first, or append. A load that names the batch of an earlier, finished one
+    writes nothing more. The per-table counts (four small rows) are the only data
+    brought to the driver.
     """
     spark = next(iter(tables.values())).sparkSession
+    loaded = [b for b in committed_batches(spark, target) if not b.startswith(_CREATED) and b != batch_id]
+    if loaded:
+        raise ValueError(f"{target} holds loaded rows; create the star anew or append to it")
     batch = {t: _conform(tables[t], t) for t in STAR_TABLES}
     report_rows = check_batch(batch).collect()
     return _write_if_clean(spark, batch, report_rows, target, batch_id)

@@ -224,9 +224,16 @@ def fixed_interval_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simulate_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ledger of fixed-interval installments classified by each loan's behaviour draws."""
-    return ledger.simulate_ledger(read_table(spark, data_dir, "dim_loan"),
-                                  read_table(spark, data_dir, "loan_behaviour"), SIMULATION_AS_OF)
+    """Ledger of fixed-interval installments classified by each loan's behaviour draws.
+
+    Writes the ledger and the loans with the status it implies, and reads the ledger back.
+    """
+    out, loans = new_work_dir(spark, "simulation"), read_table(spark, data_dir, "dim_loan")
+    write_table(ledger.simulate_ledger(loans, read_table(spark, data_dir, "loan_behaviour"), SIMULATION_AS_OF),
+                out, "fact_payments")
+    payments = read_table(spark, out, "fact_payments")
+    write_table(ledger.derive_loan_status(loans, payments), out, "dim_loan")
+    return payments
 
 
 def derive_loan_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,11 +243,13 @@ def derive_loan_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simulated_loan_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loans with their status derived from the simulated ledger."""
+    """Loans with their status derived from the simulated ledger, written and read back."""
     loans = read_table(spark, data_dir, "dim_loan")
     sim = ledger.simulate_ledger(loans, read_table(spark, data_dir, "loan_behaviour"), SIMULATION_AS_OF,
                                  with_ids=False)
-    return ledger.derive_loan_status(loans, sim)
+    out = new_work_dir(spark, "simulated_status")
+    write_table(ledger.derive_loan_status(loans, sim), out, "dim_loan")
+    return read_table(spark, out, "dim_loan")
 
 
 def simulated_vintage_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,6 +318,17 @@ def append_star_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.append_star_batch(_star(spark, data_dir), target)
 
 
+def export_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the star as headered CSV, read it back, and count rows that changed on the way."""
+    return report.csv_roundtrip(_star(spark, data_dir), new_work_dir(spark, "star_csv"))
+
+
+def monthly_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate, its trend and the six-month cohort per origination month, in SQL over the views."""
+    kpi_report(spark, data_dir)
+    return report.run_sql(spark, report.MONTHLY_RISK)
+
+
 def kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the 16 staging and KPI views over the folder's tables; list them."""
     names = report.register_views(spark, read_table(spark, data_dir, "dim_customer"),
@@ -329,8 +349,9 @@ def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numeric feature vectors with one-hot income band and employment."""
-    encoded, _ = model.encode_features(model.model_features(*_loan_tables(spark, data_dir)))
+    """Numeric feature vectors with one-hot income band and employment; the levels are stored."""
+    encoded, encoding = model.encode_features(model.model_features(*_loan_tables(spark, data_dir)))
+    encoding.save(spark, new_work_dir(spark, "encoding"))
     return encoded
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens.operators import kpis, staging
+from loanlens.sources.tables import read_star_csv, write_csv
 
 STAGING_VIEWS = ("stg_customer", "stg_loan", "stg_payments")
 KPI_VIEWS = (
@@ -16,6 +18,19 @@ KPI_VIEWS = (
 )
 
 
+#: Monthly default rate with its trend and, where a vintage has come that far, its six-month cohort.
+MONTHLY_RISK = """
+SELECT r.origination_month, r.loans_originated, r.defaults, r.default_rate,
+       m.mom_change, a.rolling_3mo_avg_default_rate,
+       c.cohort_default_rate, CAST(c.worst_cohort_rank AS BIGINT) AS worst_cohort_rank
+FROM kpi_default_rate_by_month r
+LEFT JOIN kpi_default_rate_mom_change m ON m.origination_month <=> r.origination_month
+LEFT JOIN kpi_default_rate_rolling_avg a ON a.origination_month <=> r.origination_month
+LEFT JOIN kpi_cohort_6mo_snapshot c ON c.vintage_month <=> r.origination_month
+ORDER BY r.origination_month
+"""
+
+
 def register_views(spark: SparkSession, dim_customer: DataFrame, dim_loan: DataFrame,
                    fact_payments: DataFrame) -> list[str]:
     """Register the 3 staging and 13 KPI views as temporary views; KPI views read the staging views.
@@ -57,3 +72,26 @@ def view_listing(spark: SparkSession, names: list[str]) -> DataFrame:
     present = {t.name for t in spark.catalog.listTables() if t.isTemporary}
     rows = [(n,) for n in names if n in present]
     return spark.createDataFrame(rows, T.StructType([T.StructField("view_name", T.StringType())]))
+
+
+def csv_roundtrip(tables: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Write each star table as CSV, read it back with declared types, and match the rows.
+
+    Each source row is matched with one equal row at most, so repeats count; NULL and
+    empty text differ.
+    """
+    for name, table in tables.items():
+        write_csv(table, f"{folder}/{name}.csv")
+    back = read_star_csv(next(iter(tables.values())).sparkSession, folder)
+    out = None
+    for name, table in tables.items():
+        columns = table.columns
+        both = (table.withColumn("_n", F.lit(1)).unionByName(back[name].select(columns).withColumn("_n", F.lit(-1)))
+                .groupBy(*columns).agg(F.count_if(F.col("_n") == 1).alias("a"), F.count_if(F.col("_n") == -1).alias("b")))
+        counts = both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(n) for c, n in (
+            (F.col("a"), "rows_in"), (F.col("b"), "rows_read"),
+            (F.greatest(F.col("a") - F.col("b"), F.lit(0)), "lost"),
+            (F.greatest(F.col("b") - F.col("a"), F.lit(0)), "added"))])
+        row = counts.select(F.lit(name).alias("table_name"), "*")
+        out = row if out is None else out.union(row)
+    return out

@@ -34,12 +34,18 @@ def read_loan_export(raw: DataFrame) -> DataFrame:
     return null_missing_tokens(select_required(raw))
 
 
-def read_raw_loans(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """A headered loan-export CSV, every column as text.
+def read_raw_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """A headered CSV export with all of its columns as text.
 
-    Quoted fields may hold commas; ``multiline`` allows newlines inside quotes,
-    at the cost of reading each file in one task.
+    Quoted fields may hold commas, quotes and line breaks. Each file is then read by
+    one task, so a large export should come in many files. Without ``multiline``,
+    files are split among tasks, and a record that a line break cuts fails the read.
     """
-    raw = (spark.read.option("header", True).option("escape", '"')
-           .option("multiLine", multiline).option("inferSchema", False).csv(path))
-    return read_loan_export(raw)
+    return (spark.read.option("header", True).option("escape", '"').option("multiLine", multiline)
+            .option("inferSchema", False).option("mode", "PERMISSIVE" if multiline else "FAILFAST")
+            .option("columnPruning", multiline).csv(path))
+
+
+def read_raw_loans(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """The required columns of a headered loan-export CSV, missing-value tokens turned into NULL."""
+    return read_loan_export(read_raw_csv(spark, path, multiline))

@@ -41,7 +41,7 @@ def read_star_csv(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """
     return {
         name: spark.read.schema(schema).options(**_CSV_OPTIONS).option("mode", "FAILFAST")
-        .csv(f"{folder.rstrip('/')}/{name}.csv")
+        .option("multiLine", True).csv(f"{folder.rstrip('/')}/{name}.csv")
         for name, schema in STAR_SCHEMAS.items()
     }
 

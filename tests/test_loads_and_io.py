@@ -3,6 +3,7 @@
 import datetime as dt
 import tempfile
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from loanlens.operators import quality
 from loanlens.plans import load
 from loanlens.schemas import DIM_CUSTOMER, DIM_DATE, DIM_LOAN, FACT_PAYMENTS, STAR_SCHEMAS
-from loanlens.sources import read_star_csv, write_csv
+from loanlens.sources import read_raw_csv, read_star_csv, write_csv
 
 D = dt.date
 M = Decimal
@@ -137,3 +138,27 @@ def test_star_csv_round_trip_keeps_dirty_values(spark, data_root):
     back = read_star_csv(spark, folder)
     for name, df in tables.items():
         assert back[name].exceptAll(df).count() == 0 and df.exceptAll(back[name]).count() == 0, name
+
+
+def test_a_second_load_is_refused_and_create_star_empties(spark, clean_batch):
+    target = tempfile.mkdtemp(prefix="target-")
+    load.create_star(spark, target)
+    load.load_star(clean_batch, target)
+    with pytest.raises(ValueError, match="holds loaded rows"):
+        load.load_star(clean_batch, target)
+    load.create_star(spark, target)
+    assert load.read_target(spark, target, "dim_loan").count() == 0
+    load.load_star(clean_batch, target, batch_id="again")
+    rows = load.read_target(spark, target, "dim_loan").count()
+    load.load_star(clean_batch, target, batch_id="again")  # a rerun after the commit
+    assert load.read_target(spark, target, "dim_loan").count() == rows == clean_batch["dim_loan"].count()
+
+
+def test_raw_csv_keeps_line_breaks_in_quotes(spark):
+    path = Path(tempfile.mkdtemp(prefix="csv-")) / "export.csv"
+    # Made up: one free text spans two lines.
+    path.write_text('id,desc,term\n1,"first, line\nsecond ""line""",36 months\n2,short,60 months\n')
+    rows = read_raw_csv(spark, str(path)).orderBy("id").collect()
+    assert [tuple(r) for r in rows] == [("1", 'first, line\nsecond "line"', "36 months"), ("2", "short", "60 months")]
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_raw_csv(spark, str(path), multiline=False).collect()

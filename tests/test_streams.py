@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlens.operators import sql_text
+from loanlens.plans import queries
 from loanlens.plans import train
 from loanlens.streaming import jobs as streams
 from tests.oracle import assert_same_rows
@@ -69,7 +70,7 @@ def test_portfolio_at_risk_stream_with_restart(spark, data_dir):
     streams.payments_stream_portfolio_at_risk(spark, feed, out, max_files_per_trigger=1)
     _add(feed, paths, 3)
     result = streams.payments_stream_portfolio_at_risk(spark, feed, out, max_files_per_trigger=1)
-    assert_same_rows(result, data_dir, sql_text("kpi_portfolio_at_risk"))
+    assert result.collect() == queries.kpi_portfolio_at_risk(spark, data_dir).collect()
 
 
 def test_monthly_default_rate_stream(spark, data_dir):
