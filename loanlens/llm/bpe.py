@@ -27,8 +27,8 @@ from loanlens.llm.tokens import UnitCache, space_units
 #: numbers, other signs, white space.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: A block ends with the batch that brings it over so many characters.
-BLOCK_CHARS = 32_000_000
+#: Characters of one block, about; a longer text is a block of its own.
+BLOCK_CHARS = 20_000_000
 
 
 def _packed(**columns) -> bytes:
@@ -57,13 +57,14 @@ def _encoding(ranks: tuple[bytes, ...]):
 
 
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
-    """Each batch with its block's number, the same whenever the same rows come in."""
-    block, chars = TaskContext.get().partitionId() << 32, 0
+    """Rows with their block's number, the same whenever the same rows come in."""
+    first = TaskContext.get().partitionId() << 32
+    chars = 0
     for batch in batches:
-        yield block, batch
-        chars += int(batch["text"].str.len().sum())
-        if chars >= BLOCK_CHARS:
-            block, chars = block + 1, 0
+        ends = chars + batch["text"].str.len().cumsum()
+        for part, rows in batch.groupby(ends // BLOCK_CHARS, sort=False):
+            yield first + int(part), rows
+        chars = int(ends.iloc[-1]) if len(ends) else chars
 
 
 def _words(texts, split) -> set[str]:
@@ -133,31 +134,33 @@ def encode_texts(docs: DataFrame, ranks: tuple[bytes, ...], key: str = "doc_id",
             yield pd.DataFrame({"block": [block], "keys": [batch["key"].to_numpy()],
                                 "data": [_packed(text=batch["text"])]})
 
-    def put_together(texts: pd.DataFrame, lists: pd.DataFrame) -> pd.DataFrame:
+    def put_together(texts: pa.Table, lists: pa.Table) -> pa.Table:
         encode, split = _encoding(vocabulary.value).encode_ordinary, _splitter()
         ids = UnitCache(lambda word: np.array(encode(word), "<u4").tobytes(), limit=2**62)
         for data in lists["data"]:
-            table = _unpacked(data)
+            table = _unpacked(data.as_py())
             ids.update(zip(table["word"].to_pylist(), table["ids"].to_pylist()))
 
         def joined(unit):
             return b"".join(map(ids.__getitem__, split(unit)))
 
-        first, later = UnitCache(joined), UnitCache(joined, prefix=" ")
-        out = []
-        for keys, data in zip(texts["keys"], texts["data"]):
-            for key_value, value in zip(keys, _unpacked(data)["text"].to_pylist()):
-                units = space_units(value)
-                found = joined(value) if units is None else (
-                    first[units[0]] + b"".join(map(later.__getitem__, units[1:])))
-                out.append((key_value, np.frombuffer(found, "<i4")))
-        return pd.DataFrame(out, columns=["key", "ids"])
+        first, later = UnitCache(joined, limit=200_000), UnitCache(joined, prefix=" ", limit=200_000)
+        found = []
+        for data in texts["data"]:
+            for value in chain.from_iterable(_unpacked(data.as_py())["text"].chunks):
+                units = space_units(value.as_py())
+                found.append(joined(value.as_py()) if units is None else (
+                    first[units[0]] + b"".join(map(later.__getitem__, units[1:]))))
+        ends = np.cumsum([0] + [len(f) // 4 for f in found], dtype="i4")
+        keys = pa.concat_arrays([k.flatten() for k in texts["keys"].chunks])
+        values = pa.array(np.frombuffer(b"".join(found), "<i4"))
+        return pa.table({"key": keys, "ids": pa.ListArray.from_arrays(ends, values)})
 
     lists = (source.select("text").mapInPandas(list_words, "bucket int, block long, data binary")
              .groupBy("bucket").applyInPandas(encode_words, "block long, data binary"))
     texts = source.mapInPandas(pack_texts, f"block long, keys array<{kind}>, data binary")
     return (texts.groupBy("block").cogroup(lists.groupBy("block"))
-            .applyInPandas(put_together, f"key {kind}, ids array<int>").withColumnRenamed("key", key))
+            .applyInArrow(put_together, f"key {kind}, ids array<int>").withColumnRenamed("key", key))
 
 
 def decode_ids(encoded: DataFrame, ranks: tuple[bytes, ...], ids: str = "ids", into: str = "decoded") -> DataFrame:
