@@ -6,15 +6,14 @@ features). Spark ML's ``LogisticRegression`` minimises
 ``mean(log-loss) + regParam / 2 * |w|^2``, which is the same optimum with
 ``regParam = 1 / n_train`` and ``standardization=False``.
 
-Only small things reach the driver: category levels (checked against a
-limit), the coefficients and scalar metrics.
+Only small things reach the driver: category levels, the coefficients and scalar metrics.
 """
 
 from __future__ import annotations
 
 import json
-from fractions import Fraction
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
