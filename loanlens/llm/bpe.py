@@ -17,6 +17,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
@@ -56,21 +57,24 @@ def _encoding(ranks: tuple[bytes, ...]):
                              mergeable_ranks={token: i for i, token in enumerate(ranks)})
 
 
-def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Rows with their block's number, the same whenever the same rows come in."""
     first = TaskContext.get().partitionId() << 32
     chars = 0
     for batch in batches:
-        ends = chars + batch["text"].str.len().cumsum()
-        for part, rows in batch.groupby(ends // BLOCK_CHARS, sort=False):
-            yield first + int(part), rows
-        chars = int(ends.iloc[-1]) if len(ends) else chars
+        ends = chars + np.cumsum(pc.utf8_length(batch["text"]).to_numpy(zero_copy_only=False), dtype="i8")
+        parts = ends // BLOCK_CHARS
+        starts = np.flatnonzero(np.diff(parts, prepend=-1))
+        for start, end in zip(starts, [*starts[1:], len(parts)]):
+            yield first + int(parts[start]), batch.slice(start, end - start)
+        chars = int(ends[-1]) if len(ends) else chars
 
 
-def _words(texts, split) -> set[str]:
+def _words(texts: pa.Array, split) -> set[str]:
     """The distinct pre-tokens of some texts."""
     first, later, words = set(), set(), set()
-    for text in texts:
+    for value in texts:
+        text = value.as_py()
         units = space_units(text)
         if units is None:
             words.update(split(text))
@@ -104,8 +108,10 @@ def encode_texts(docs: DataFrame, ranks: tuple[bytes, ...], key: str = "doc_id",
             by_bucket = [[] for _ in range(buckets)]
             for word in words:
                 by_bucket[zlib.crc32(word.encode()) % buckets].append(word)
-            return pd.DataFrame([(i, block, _packed(word=sorted(own))) for i, own in enumerate(by_bucket) if own],
-                                columns=["bucket", "block", "data"])
+            rows = [{"bucket": i, "block": block, "data": _packed(word=sorted(own))}
+                    for i, own in enumerate(by_bucket) if own]
+            return pa.RecordBatch.from_pylist(rows, pa.schema(
+                [("bucket", pa.int32()), ("block", pa.int64()), ("data", pa.binary())]))
 
         last, words = None, set()
         for block, batch in _blocks(batches):
@@ -131,8 +137,10 @@ def encode_texts(docs: DataFrame, ranks: tuple[bytes, ...], key: str = "doc_id",
 
     def pack_texts(batches):
         for block, batch in _blocks(batches):
-            yield pd.DataFrame({"block": [block], "keys": [batch["key"].to_numpy()],
-                                "data": [_packed(text=batch["text"])]})
+            keys = pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), batch["key"])
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), keys,
+                                              pa.array([_packed(text=batch["text"])], pa.binary())],
+                                             ["block", "keys", "data"])
 
     def put_together(texts: pa.Table, lists: pa.Table) -> pa.Table:
         encode, split = _encoding(vocabulary.value).encode_ordinary, _splitter()
@@ -156,9 +164,9 @@ def encode_texts(docs: DataFrame, ranks: tuple[bytes, ...], key: str = "doc_id",
         values = pa.array(np.frombuffer(b"".join(found), "<i4"))
         return pa.table({"key": keys, "ids": pa.ListArray.from_arrays(ends, values)})
 
-    lists = (source.select("text").mapInPandas(list_words, "bucket int, block long, data binary")
+    lists = (source.select("text").mapInArrow(list_words, "bucket int, block long, data binary")
              .groupBy("bucket").applyInPandas(encode_words, "block long, data binary"))
-    texts = source.mapInPandas(pack_texts, f"block long, keys array<{kind}>, data binary")
+    texts = source.mapInArrow(pack_texts, f"block long, keys array<{kind}>, data binary")
     return (texts.groupBy("block").cogroup(lists.groupBy("block"))
             .applyInArrow(put_together, f"key {kind}, ids array<int>").withColumnRenamed("key", key))
 
