@@ -63,13 +63,12 @@ def type_conformance_rejects(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table row and column whose string is longer than declared (in characters)."""
     out = []
     for name in STAR_TABLES:
-        df = tables[name]
-        pk = PRIMARY_KEYS[name]
-        for col, limit in DECLARED_LENGTHS[name].items():
-            out.append(df.where(F.length(col) > limit).select(
-                F.lit(name).alias("table_name"), key_text(F.col(pk)).alias("key_value"),
-                F.lit(col).alias("column_name"), F.col(col).alias("value"),
-                F.length(col).cast("int").alias("char_length")))
+        values = F.array(*[F.struct(F.lit(col).alias("column_name"), F.col(col).alias("value"),
+                                    F.when(F.length(col) > limit, F.length(col)).alias("char_length"))
+                           for col, limit in DECLARED_LENGTHS[name].items()])
+        out.append(tables[name].where(too_long_flag(name)).select(
+            F.lit(name).alias("table_name"), key_text(F.col(PRIMARY_KEYS[name])).alias("key_value"),
+            F.inline(F.filter(values, lambda v: v["char_length"].isNotNull()))))
     return _union_all(out)
 
 
@@ -116,21 +115,55 @@ def flag_rows(table: str, rows: DataFrame, key_universe: DataFrame,
     )
 
 
+def _missing_values(rows: DataFrame, col: str, parents: DataFrame) -> DataFrame:
+    """Distinct non-NULL values of ``col`` without a parent row."""
+    return rows.where(F.col(col).isNotNull()).select(col).distinct().join(parents, on=col, how="left_anti")
+
+
+def count_orphan_rows(table: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """One row, ``orphans``: how many rows have a reference that lacks its parent.
+
+    Rows are counted per value of the first reference before they meet its parents.
+    Other references are calendar days: the few missing ones mark rows beforehand.
+    """
+    rows = tables[table]
+    first, *others = [(col, tables[parent].select(F.col(key).alias(col)).distinct())
+                      for child, col, parent, key in FOREIGN_KEYS if child == table]
+    marked, mark = rows.select(first[0], *[col for col, _ in others]), F.lit(False)
+    for col, parents in others:
+        missing = _missing_values(rows, col, parents).withColumn(f"_no_{col}", F.lit(True))
+        marked = marked.join(missing, on=col, how="left")
+        mark = mark | F.col(f"_no_{col}").isNotNull()
+    col, parents = first
+    counts = marked.groupBy(col).agg(F.count(F.lit(1)).alias("_all"), F.count_if(mark).alias("_marked"))
+    alone = F.col(col).isNotNull() & F.col("_parent").isNull()
+    return counts.join(parents.withColumn("_parent", F.lit(True)), on=col, how="left").agg(
+        F.coalesce(F.sum(F.when(alone, F.col("_all")).otherwise(F.col("_marked"))), F.lit(0)).alias("orphans"))
+
+
 def star_audit_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table: rows, null_keys, repeated_keys, orphans and too_long counts (20 rows)."""
+    """Per table: rows, null_keys, repeated_keys, orphans and too_long counts (20 rows).
+
+    All counts come from rows grouped by key or reference; no whole row is joined.
+    """
     out = []
+    references = {child for child, *_ in FOREIGN_KEYS}
     for name in STAR_TABLES:
-        flagged = flag_rows(name, tables[name], tables[name], tables)
-        agg = flagged.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if("_null_key").alias("null_keys"),
-            F.count_if("_repeated_key").alias("repeated_keys"),
-            F.count_if("_orphan").alias("orphans"),
-            F.count_if("_too_long").alias("too_long"))
-        stacked = agg.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("check_name"), F.col(c).cast("long").alias("n"))
-            for c in ("rows", "null_keys", "repeated_keys", "orphans", "too_long")])).alias("c"))
-        out.append(stacked.select(F.lit(name).alias("table_name"), "c.check_name", "c.n"))
+        key = F.col(PRIMARY_KEYS[name])
+        keys = tables[name].groupBy(key.alias("_key")).agg(
+            F.count(F.lit(1)).alias("_n"), F.count_if(too_long_flag(name)).alias("_long"))
+        no_key = F.col("_key").isNull()
+        counted = {"rows": F.col("_n"), "null_keys": F.when(no_key, F.col("_n")),
+                   "repeated_keys": F.when(~no_key & (F.col("_n") > 1), F.col("_n")), "too_long": F.col("_long")}
+        sums = keys.agg(*[F.coalesce(F.sum(value), F.lit(0)).alias(check) for check, value in counted.items()])
+        parts = [(sums, list(counted))]
+        if name in references:
+            parts.append((count_orphan_rows(name, tables), ["orphans"]))
+        else:
+            parts[0] = (sums.withColumn("orphans", F.lit(0)), [*counted, "orphans"])
+        for totals, checks in parts:
+            out.append(totals.select(F.lit(name).alias("table_name"), F.inline(F.array(*[
+                F.struct(F.lit(c).alias("check_name"), F.col(c).cast("long").alias("n")) for c in checks]))))
     return _union_all(out)
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from loanlens.operators import ledger, normalize
 from loanlens.session import materialize
 from loanlens.sources import read_loan_export, write_table
-from loanlens.sources.tables import read_table
+from loanlens.sources.export import read_raw_csv
+from loanlens.sources.tables import read_table, write_csv
 
 EXPORT_AS_OF = dt.date(2016, 1, 1)
 
@@ -57,6 +58,28 @@ def export_to_star(raw_export: DataFrame, out_dir: str, as_of: dt.date = EXPORT_
     return table_counts_report(raw_export.sparkSession, out_dir)
 
 
+def csv_to_star(raw_export: DataFrame, out_dir: str, as_of: dt.date = EXPORT_AS_OF) -> DataFrame:
+    """Write a raw export as headered CSV, read it back, and build the star from what was read.
+
+    Adds two counts to those of the star: ``records`` read, and how many of them are
+    ``intact``, equal to a written one in every column. Repeats count; NULL and empty
+    text, which CSV can't tell apart, are equal.
+    """
+    columns = raw_export.columns
+    read = read_raw_csv(raw_export.sparkSession, write_csv(raw_export, f"{out_dir.rstrip('/')}/loan_export.csv"))
+
+    def texts(rows: DataFrame, is_read: bool) -> DataFrame:
+        return rows.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in columns],
+                           F.lit(is_read).alias("_read"))
+
+    same = texts(raw_export, False).union(texts(read, True)).groupBy(*columns).agg(
+        F.count_if("_read").alias("_n_read"), F.count_if(~F.col("_read")).alias("_n_written"))
+    counts = same.agg(F.sum("_n_read").alias("records"), F.sum(F.least("_n_read", "_n_written")).alias("intact"))
+    report = counts.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("metric"), F.coalesce(F.col(c), F.lit(0)).alias("n")) for c in counts.columns])))
+    return report.unionByName(export_to_star(read, out_dir, as_of))
+
+
 def quarantine_dropped_rows(raw_export: DataFrame, out_dir: str) -> DataFrame:
     """Write the export rows that never reach the star, with their reason, and read them back."""
     dropped = normalize.dropped_rows(read_loan_export(raw_export))

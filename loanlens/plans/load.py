@@ -93,8 +93,12 @@ def check_batch(batch: dict[str, DataFrame], existing: dict[str, DataFrame] | No
     out = None
     for table in STAR_TABLES:
         rows = batch[table]
-        universe = rows if existing is None else rows.select(rows.columns[0]).unionByName(
-            existing[table].select(rows.columns[0]))
+        universe = rows
+        if existing is not None:
+            # Only keys that the batch has too can repeat one of its keys.
+            keys = rows.select(rows.columns[0])
+            universe = keys.unionByName(existing[table].select(*keys.columns).join(
+                keys.distinct(), on=keys.columns, how="left_semi"))
         parents = batch if existing is None else {
             name: batch[name].unionByName(existing[name]) for name in STAR_TABLES}
         flagged = flag_rows(table, rows, universe, parents)

@@ -385,20 +385,27 @@ def default_model_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.train_and_score(*_loan_tables(spark, data_dir), new_work_dir(spark, "default_model_train_score"))
 
 
-def score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the folder's loans, store the model, load it back and score the applications."""
-    model_dir = new_work_dir(spark, "score_applications")
-    train.train_default_model(*_loan_tables(spark, data_dir), model_dir)
-    stored = train.load_model(spark, model_dir)
-    scores = train.score_applications(read_table(spark, data_dir, "loan_applications"), stored)
-    write_table(scores, model_dir, "application_scores")
-    return read_table(spark, model_dir, "application_scores")
+def _stored_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> model.DefaultModel:
+    """The model stored in ``model_dir``; without one, a model newly trained on the folder's loans and stored."""
+    if model_dir is None:
+        model_dir = new_work_dir(spark, "default_model")
+        train.train_default_model(*_loan_tables(spark, data_dir), model_dir).split.unpersist()
+    return train.load_model(spark, model_dir)
+
+
+def score_applications(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score the applications with a stored model, or with one trained on the folder's loans."""
+    stored, out = _stored_model(spark, data_dir, model_dir), new_work_dir(spark, "score_applications")
+    write_table(train.score_applications(read_table(spark, data_dir, "loan_applications"), stored),
+                out, "application_scores")
+    return read_table(spark, out, "application_scores")
 
 
 # Streams over the folder's tables: each table file is read as a file stream.
 
 def _stream_source(data_dir: str, table: str) -> str:
-    return f"{data_dir.rstrip('/')}/{table}.parquet*"
+    """A pattern for exactly the table's name: file streams take a single file only by pattern."""
+    return f"{data_dir.rstrip('/')}/{table}.parque[t]"
 
 
 def _schema_of(spark: SparkSession, data_dir: str, table: str):
@@ -438,14 +445,12 @@ def payments_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger
 
 
-def score_applications_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and store the model on the folder's loans, then score the application stream with it."""
-    root = new_work_dir(spark, "score_applications_stream")
-    train.train_default_model(*_loan_tables(spark, data_dir), f"{root}/model")
-    stored = train.load_model(spark, f"{root}/model")
+def score_applications_stream(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score the application stream with a stored model, or with one trained on the folder's loans."""
     return streams.score_applications_stream(spark, _stream_source(data_dir, "loan_applications"),
-                                             f"{root}/stream", _schema_of(spark, data_dir, "loan_applications"),
-                                             stored)
+                                             new_work_dir(spark, "score_applications_stream"),
+                                             _schema_of(spark, data_dir, "loan_applications"),
+                                             _stored_model(spark, data_dir, model_dir))
 
 
 def collections_by_fiscal_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -459,9 +464,7 @@ def loan_status_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
                                        read_table(spark, data_dir, "fact_payments"))
 
 
-def applications_segment_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def applications_segment_risk(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Mean predicted default probability of new applications per region and income band."""
-    model_dir = new_work_dir(spark, "applications_segment_risk")
-    train.train_default_model(*_loan_tables(spark, data_dir), model_dir)
     return train.application_segment_risk(read_table(spark, data_dir, "loan_applications"),
-                                          train.load_model(spark, model_dir))
+                                          _stored_model(spark, data_dir, model_dir))

@@ -45,6 +45,7 @@ def train_and_score(dim_loan: DataFrame, dim_customer: DataFrame, model_dir: str
     write_table(m.roc_auc(run.test_scored), model_dir, "evaluation")
     scores = m.score_loans(run.model, run.split)
     write_table(scores, model_dir, "dim_risk_score")
+    run.split.unpersist()
     return read_table(spark, model_dir, "dim_risk_score")
 
 

@@ -69,14 +69,16 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         raise
 
 
-def _read_report(spark: SparkSession, path: str, when_empty: DataFrame) -> DataFrame:
-    """The report a stream last published, or the report over no rows when no batch has run yet."""
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return when_empty
-        raise
+def _read_report(spark: SparkSession, paths: StreamPaths, when_empty: DataFrame) -> DataFrame:
+    """The report of the newest finished batch, or the report over no rows when no batch has run yet.
+
+    Every batch publishes into its own folder, so readers always find a whole report.
+    """
+    if spark.read.text(f"{paths.checkpoint}/commits").isEmpty():
+        return when_empty
+    reports = spark.read.option("basePath", paths.table("report")).parquet(f"{paths.table('report')}/batch=*")
+    newest = reports.agg(F.max("batch")).first()[0]
+    return reports.where(F.col("batch") == F.lit(newest)).drop("batch")
 
 
 def _write_batch(df: DataFrame, path: str) -> None:
@@ -122,9 +124,10 @@ def export_customers_stream(spark: SparkSession, source: str, out_root: str, sou
     raw = file_stream(spark, source, source_schema, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        export = read_loan_export(batch)
+        export = read_loan_export(batch).persist()
         _write_batch(normalize.dropped_rows(export), paths.batch("quarantine", batch_id))
         _write_batch(_customer_candidates(normalize.clean_loans(export)), paths.batch("candidates", batch_id))
+        export.unpersist()
 
     _run(raw.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint), available_now)
     return merged_customers(read_batches(spark, paths.table("candidates"), CUSTOMER_CANDIDATE))
@@ -145,12 +148,12 @@ def payments_stream_delinquency(spark: SparkSession, source: str, out_root: str,
     running = kpis.bucket_counts(staged)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        kpis.delinquency_report(batch).coalesce(1).write.mode("overwrite").parquet(paths.table("report"))
+        _write_batch(kpis.delinquency_report(batch).coalesce(1), paths.batch("report", batch_id))
 
     _run(running.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", paths.checkpoint), available_now)
     empty = kpis.delinquency_report(kpis.bucket_counts(spark.createDataFrame([], staged.schema)))
-    return _read_report(spark, paths.table("report"), empty)
+    return _read_report(spark, paths, empty)
 
 
 def loans_stream_default_rate_by_month(spark: SparkSession, source: str, out_root: str, schema: T.StructType,
@@ -162,12 +165,12 @@ def loans_stream_default_rate_by_month(spark: SparkSession, source: str, out_roo
     running = kpis.monthly_counts(staged)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        kpis.monthly_default_rate(batch).coalesce(1).write.mode("overwrite").parquet(paths.table("report"))
+        _write_batch(kpis.monthly_default_rate(batch).coalesce(1), paths.batch("report", batch_id))
 
     _run(running.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", paths.checkpoint), available_now)
     empty = kpis.monthly_default_rate(kpis.monthly_counts(spark.createDataFrame([], staged.schema)))
-    return _read_report(spark, paths.table("report"), empty).orderBy("origination_month")
+    return _read_report(spark, paths, empty).orderBy("origination_month")
 
 
 # Portfolio at risk: per-loan balance and delinquency held in state.
@@ -186,13 +189,12 @@ def payments_stream_portfolio_at_risk(spark: SparkSession, source: str, out_root
     per_loan = kpis.loan_balances(staged)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        kpis.portfolio_at_risk_from_balances(batch).coalesce(1).write.mode("overwrite") \
-            .parquet(paths.table("report"))
+        _write_batch(kpis.portfolio_at_risk_from_balances(batch).coalesce(1), paths.batch("report", batch_id))
 
     _run(per_loan.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", paths.checkpoint), available_now)
     empty = kpis.portfolio_at_risk_from_balances(kpis.loan_balances(spark.createDataFrame([], staged.schema)))
-    return _read_report(spark, paths.table("report"), empty)
+    return _read_report(spark, paths, empty)
 
 
 # Clean ledger from an installment feed.
@@ -204,8 +206,7 @@ def payments_stream_dedup(spark: SparkSession, source: str, out_root: str,
     A conflicting re-posting is a distinct row whose payment_id is shared with
     another distinct row; all such rows are quarantined (and stay in the
     ledger). Distinct rows are kept in the state store. Each batch looks its
-    payment ids up in the ledger's id column, so the per-batch cost is a scan
-    of one column; whole rows are read only for conflicted ids.
+    payment ids up in the whole ledger, so a batch costs more as the ledger grows.
     Returns (ledger, quarantine).
     """
     paths = StreamPaths(out_root)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlens.operators import quality
-from loanlens.plans import load
+from loanlens.plans import export_job, load
 from loanlens.schemas import DIM_CUSTOMER, DIM_DATE, DIM_LOAN, FACT_PAYMENTS, STAR_SCHEMAS
 from loanlens.sources import read_raw_csv, read_star_csv, write_csv
 
@@ -162,3 +162,14 @@ def test_raw_csv_keeps_line_breaks_in_quotes(spark):
     assert [tuple(r) for r in rows] == [("1", 'first, line\nsecond "line"', "36 months"), ("2", "short", "60 months")]
     with pytest.raises(Exception, match="(?i)malformed"):
         read_raw_csv(spark, str(path), multiline=False).collect()
+
+
+def test_star_from_csv_equals_the_star_from_the_table(spark, data_root):
+    export = spark.read.parquet(f"{data_root}/odd/loan_export.parquet")
+    # Made up: free texts in quotes, with a comma and a line break at each space.
+    broken = F.concat(F.lit('"'), F.replace("desc", F.lit(" "), F.lit(",\n")), F.lit('"'))
+    altered = export.select(broken.alias("desc"), *[c for c in export.columns if c != "desc"])
+    got = {r.metric: r.n for r in export_job.csv_to_star(altered, tempfile.mkdtemp(prefix="csv-")).collect()}
+    rows = export.count()
+    star = export_job.export_to_star(export, tempfile.mkdtemp(prefix="star-")).collect()
+    assert got == {"records": rows, "intact": rows} | {r.metric: r.n for r in star}
