@@ -18,7 +18,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from loanlens.llm.components import connected_components
-from loanlens.llm.tokens import UnitCache
 from loanlens.session import materialize, new_work_dir
 
 WORDS = 5
@@ -47,28 +46,54 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _word_hash(word: str) -> int:
-    return int.from_bytes(hashlib.blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little")
+#: Which code points are white space; the last entry stands for all higher ones.
+_SPACE = np.array([chr(code).isspace() for code in range(0x3001)] + [False])
+#: Characters whose words are hashed at a time, about.
+_STRETCH = 1 << 20
+_BASE = 0x5851F42D4C957F2D
 
 
 class Shingler:
     """Distinct shingles of a text, in order, and how often each occurs.
 
     Words are what white space separates, in lower case. A text of fewer than five
-    words is one shingle; a blank one has none.
+    words is one shingle; a blank one has none. A word's hash is a polynomial of its
+    characters, summed for all words of a text at once.
     """
 
     def __init__(self):
-        self.words = UnitCache(_word_hash)
+        self._grow(1 << 14)
+
+    def _grow(self, size: int) -> None:
+        """Powers of the base, and of its inverse, for so many places."""
+        self.powers, self.inverse = (
+            np.cumprod(np.concatenate([np.ones(1, "u8"), np.full(size - 1, base, "u8")]), dtype="u8")
+            for base in (_BASE, pow(_BASE, -1, 2**64)))
+
+    def _words(self, text: str) -> np.ndarray:
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+        if len(codes) > len(self.powers):
+            self._grow(2 * len(codes))
+        edges = np.flatnonzero(np.diff(_SPACE[np.minimum(codes, len(_SPACE) - 1)], prepend=True, append=True))
+        if not len(edges):
+            return np.empty(0, "u8")
+        terms = (codes + np.uint32(1)) * self.powers[:len(codes)]
+        inner = edges[:-1] if edges[-1] == len(codes) else edges
+        return _mixed(np.add.reduceat(terms, inner)[::2] * self.inverse[edges[::2]])
 
     def __call__(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        words = (text or "").lower().split()
-        if not words:
-            return np.empty(0, "u8"), np.empty(0, "i8")
-        hashes = np.fromiter(map(self.words.__getitem__, words), "u8", len(words))
-        n = max(len(words) - WORDS + 1, 1)
+        text, start, hashes = (text or "").lower(), 0, []
+        while start < len(text):
+            end = text.find(" ", start + _STRETCH)
+            end = len(text) if end < 0 else end
+            hashes.append(self._words(text[start:end]))
+            start = end
+        hashes = np.concatenate([np.empty(0, "u8"), *hashes])
+        if not len(hashes):
+            return hashes, np.empty(0, "i8")
+        n = max(len(hashes) - WORDS + 1, 1)
         runs = hashes[:n].copy()
-        for i in range(1, min(WORDS, len(words))):
+        for i in range(1, min(WORDS, len(hashes))):
             runs = _mixed(runs) + hashes[i:i + n]
         return np.unique(_mixed(runs), return_counts=True)
 
@@ -120,7 +145,7 @@ class _Draw:
     r: np.ndarray
     beta: np.ndarray
     log_c: np.ndarray
-    plain: np.ndarray  # the packed value of each level for a weight of 1
+    plain: np.ndarray  # the packed value of each level for a weight of 1, in ascending order
 
 
 def _ordered(value: np.ndarray) -> np.ndarray:
@@ -134,8 +159,10 @@ def _draws(number: int) -> list[_Draw]:
     random = np.random.default_rng(20)
     draws = []
     for _ in range(number):
-        r, c = random.gamma(2, 1, _LEVELS), random.gamma(2, 1, _LEVELS)
-        beta, log_c = random.random(_LEVELS), np.log(c)
+        r, log_c = random.gamma(2, 1, _LEVELS), np.log(random.gamma(2, 1, _LEVELS))
+        beta = random.random(_LEVELS)
+        order = np.argsort(log_c + r * beta - r)
+        r, log_c, beta = r[order], log_c[order], beta[order]
         draws.append(_Draw(np.uint64(int(random.integers(1 << 62)) * 2 + 1), r, beta, log_c,
                            _ordered(log_c + r * beta - r)))
     return draws
@@ -147,21 +174,26 @@ def weighted_samples(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarr
 
     For a weight w, the draw's quantised logarithm is t = floor(ln w / r + beta), and
     the shingle with the least ln c - r (t - beta) - r wins; (shingle, t) is the sample.
+    Levels are in order of that value for a weight of 1, so among shingles of weight 1
+    the least hash wins, and only the others need their values worked out.
     """
     odd = np.flatnonzero(weights != 1)
-    logs = np.log(weights[odd])
-    low = shingles & np.uint64(0xFFFFFFFF)
+    logs, owner = np.log(weights[odd]), np.searchsorted(starts, odd, side="right") - 1
+    none, half = np.uint64(2**64 - 1), np.uint64(0xFFFFFFFF)
     out = np.empty((len(starts), len(draws)), "u8")
     for k, draw in enumerate(draws):
-        level = (shingles * draw.factor) >> np.uint64(48)
-        packed = draw.plain[level] | low
+        hashes = shingles * draw.factor
+        own = hashes[odd]
+        hashes[odd] = none
+        least = np.minimum.reduceat(hashes, starts)
+        best = np.where(least == none, none, draw.plain[least >> np.uint64(48)] | (least >> np.uint64(16)) & half)
         if len(odd):
-            at = level[odd]
+            at, name = own >> np.uint64(48), (own >> np.uint64(16)) & half
             t = np.floor(logs / draw.r[at] + draw.beta[at])
             value = draw.log_c[at] - draw.r[at] * (t - draw.beta[at]) - draw.r[at]
-            name = _mixed(shingles[odd] + t.astype("i8").view("u8") * _MIX) & np.uint64(0xFFFFFFFF)
-            packed[odd] = _ordered(value) | np.where(t == 0, low[odd], name)
-        out[:, k] = np.minimum.reduceat(packed, starts)
+            other = _mixed(own + t.astype("i8").view("u8") * _MIX) & half
+            np.minimum.at(best, owner, _ordered(value) | np.where(t == 0, name, other))
+        out[:, k] = best
     return out
 
 
