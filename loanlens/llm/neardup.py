@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from loanlens.llm.components import connected_components
+from loanlens.operators.joins import skew_safe_join
 from loanlens.session import materialize, new_work_dir
 
 WORDS = 5
@@ -329,7 +330,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     rows = materialize(rows.drop("count").join(central, "first"))
     centers = rows.groupBy("band", "bucket").agg(F.max_by("first", F.struct("around", -F.col("first"))).alias("center"))
     rows = materialize(rows.drop("around").join(centers, ["band", "bucket"]))
-    pairs = rows.where("first <> center").select("first", "center").distinct()
+    pairs = materialize(rows.where("first <> center").select("first", "center").distinct())
 
     members = rows.select(F.col("first").alias(key)).distinct()
     folder = new_work_dir(spark, "shingles")
@@ -343,7 +344,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     own = sets.select(F.col("key").alias("first"), F.col("shingles").alias("s1"), F.col("weights").alias("w1"))
     other = sets.select(F.col("key").alias("center"), F.col("shingles").alias("s2"), F.col("weights").alias("w2"))
-    compared = materialize(pairs.join(own, "first").join(other, "center")
+    # The center of a large group is in as many pairs as the group has documents.
+    compared = materialize(skew_safe_join(pairs, other, "center").join(own, "first")
                            .select("first", "center", (similarity("s1", "w1", "s2", "w2") >= SIMILARITY).alias("like")))
     links = compared.where("like").select(F.col("first").alias("a"), F.col("center").alias("b"))
     found = connected_components(links).withColumnRenamed("node", "first")
