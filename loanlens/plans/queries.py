@@ -468,3 +468,9 @@ def applications_segment_risk(spark: SparkSession, data_dir: str, model_dir: str
     """Mean predicted default probability of new applications per region and income band."""
     return train.application_segment_risk(read_table(spark, data_dir, "loan_applications"),
                                           _stored_model(spark, data_dir, model_dir))
+
+
+def application_scores_backtest(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Scores of new applications against the outcomes observed a year later."""
+    return train.backtest_scores(score_applications(spark, data_dir, model_dir),
+                                 read_table(spark, data_dir, "application_outcomes"))

@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.functions.exact import ratio4
 from loanlens.operators import model as m
 from loanlens.sources import write_table
 from loanlens.sources.tables import read_table
@@ -79,3 +80,22 @@ def application_segment_risk(applications: DataFrame, model: m.DefaultModel) ->
         F.count(F.lit(1)).cast("long").alias("applications"),
         F.count("p").cast("long").alias("scored"),
         F.avg("p").alias("avg_default_probability"))
+
+
+def backtest_scores(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Predicted against observed defaults of applications, in one row, with the exact AUC.
+
+    ``scores`` has one row per application id. Applications without a score or a known
+    outcome take no part; repeated outcome rows count once. The scores are read
+    several times: pass a stored table.
+    """
+    status = F.upper(F.trim("loan_status"))
+    known = outcomes.where(F.col("loan_status").isNotNull()).distinct() \
+        .select("application_id", (status == "DEFAULTED").cast("int").alias("defaulted"))
+    seen = scores.where(F.col("default_probability").isNotNull()).join(known, "application_id") \
+        .select(F.col("default_probability").alias("probability"), "defaulted")
+    applications, defaults = F.count(F.lit(1)), F.count_if(F.col("defaulted") == 1)
+    return seen.agg(applications.alias("applications"), defaults.alias("defaults"),
+                    ratio4(defaults, applications).alias("default_rate"),
+                    F.avg("probability").alias("mean_probability")) \
+        .withColumn("auc", m.roc_auc(seen).select("auc").scalar())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanlens.operators import model as m
 from loanlens.operators import sql_text
-from loanlens.plans import queries
+from loanlens.plans import queries, train
 from tests.oracle import assert_same_rows
 
 
@@ -146,7 +146,6 @@ def test_train_score_and_applications(spark, data_root):
 
 
 def test_application_segments_agree_with_scores(spark, data_root):
-    from loanlens.plans import train
     data_dir = f"{data_root}/sf0.001"
     model_dir = __import__("tempfile").mkdtemp(prefix="model-")
     loans = spark.read.parquet(f"{data_dir}/dim_loan.parquet")
@@ -171,3 +170,17 @@ def test_split_share_is_even_across_terms(spark, data_root):
     for r in by_term:
         if r.n >= 200:
             assert 0.18 <= r.share <= 0.32, (r.term, r.n, r.share)
+
+
+def test_backtest_counts_known_outcomes_once(spark):
+    scores = spark.createDataFrame([(1, 0.9), (2, 0.4), (3, 0.4), (4, 0.1), (5, None), (6, 0.7)],
+                                   "application_id long, default_probability double")
+    # Made-up outcomes: padded and repeated statuses, a no-break space, an unscored and an unknown application.
+    outcomes = spark.createDataFrame(
+        [(1, " defaulted "), (1, " defaulted "), (2, "DEFAULTED"), (3, "ACTIVE"), (4, "DEFAULTED\u00a0"),
+         (5, "DEFAULTED"), (6, None), (9, "ACTIVE")], "application_id long, loan_status string")
+    row = train.backtest_scores(scores, outcomes).first()
+    assert tuple(row)[:3] == (4, 2, 0.5)
+    assert row.mean_probability == pytest.approx(0.45)
+    assert row.auc == 3.5 / 4
+    assert tuple(train.backtest_scores(scores, outcomes.limit(0)).first()) == (0, 0, None, None, None)
