@@ -16,6 +16,8 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from loanlens.session import materialize
+
 #: Names before a value, in either case of the basic letters.
 _NAMES = ("password", "passwd", "secret", "token", "api_key", "apikey")
 _ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -145,10 +147,17 @@ class Formats:
 
 
 def _sampled(values: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` distinct values of each kind, chosen by hash."""
-    order = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
-    return (values.distinct().withColumn("_at", F.row_number().over(order))
-            .where(F.col("_at") <= size).drop("_at"))
+    """At most ``size`` distinct values of each kind, those with the least hashes.
+
+    Hashes are even, so twice the share that ``size`` is of a kind holds them all,
+    and no task has to order every value of a kind.
+    """
+    values = materialize(values.distinct())
+    share = values.groupBy("kind").agg((2 * size / F.count("*")).alias("_share"))  # one row per kind
+    place = F.xxhash64("value")
+    order = Window.partitionBy("kind").orderBy(place, "value")
+    return (values.join(F.broadcast(share), "kind").where(place / 2.0**64 + 0.5 <= F.col("_share"))
+            .withColumn("_at", F.row_number().over(order)).where(F.col("_at") <= size).drop("_at", "_share"))
 
 
 def learn_formats(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> Formats:
