@@ -3,7 +3,8 @@
 A stretch of ``k`` characters is chosen if the smallest hash among its inner
 stretches of ``s`` characters stands at either end. The choice depends on the
 stretch alone, so equal passages choose equal anchors wherever they stand, and every
-``k - s`` neighbouring stretches hold at least one.
+``k - s`` neighbouring stretches hold at least one: two texts that share a passage of
+``2 * k - s - 1`` characters share an anchor.
 """
 
 from __future__ import annotations
@@ -12,6 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+#: Short enough that any shared passage of 26 characters leaves a common anchor.
+STRETCH, INNER = 16, 5
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 1_000_003
 
@@ -41,13 +45,13 @@ def _window_hashes(codes: np.ndarray, width: int) -> np.ndarray:
 def syncmers(text: str, k: int, s: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions (code points) and 32-bit hashes of a text's closed syncmers.
 
-    A text shorter than ``k`` has itself as its only anchor; an empty one has none.
+    A text too short to hold one has itself as its only anchor; an empty one has none.
     """
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype("u8") + np.uint64(1)
     if not len(codes):
         return np.empty(0, "i8"), np.empty(0, "u4")
     if len(codes) < k:
-        return np.zeros(1, "i8"), (_window_hashes(codes, len(codes)) >> np.uint64(32)).astype("u4")
+        return syncmers(text, len(codes), len(codes))
     inner = _window_hashes(codes, s)
     least, span, width = inner, 1, k - s + 1
     while span < width:
@@ -56,10 +60,13 @@ def syncmers(text: str, k: int, s: int) -> tuple[np.ndarray, np.ndarray]:
         span += step
     n = len(least)
     at = np.flatnonzero((least == inner[:n]) | (least == inner[width - 1:width - 1 + n]))
+    if not len(at):
+        return syncmers(text, len(codes), len(codes))
     return at, (_window_hashes(codes, k)[at] >> np.uint64(32)).astype("u4")
 
 
-def add_fingerprint(docs: DataFrame, text: str = "text", into: str = "anchors", k: int = 48, s: int = 12) -> DataFrame:
+def add_fingerprint(docs: DataFrame, text: str = "text", into: str = "anchors",
+                    k: int = STRETCH, s: int = INNER) -> DataFrame:
     """Add a text's anchors, an array of (position, hash) in order of position.
 
     Null texts count as empty and have no anchors. Rows and other columns stay; a

@@ -247,3 +247,17 @@ def test_syncmers_match_their_definition_and_move_with_the_text(spark):
     found = fingerprints.add_fingerprint(docs(spark, ODD + [text, text]), into="key")
     sizes = by_id(found.withColumn("key", F.size("key")), "key")
     assert sizes[0] == sizes[1] == 0 and sizes[3] == sizes[4] == 1 and sizes[8] == sizes[9] > 10
+
+
+def test_short_passages_and_scattered_edits_leave_common_anchors(spark):
+    text = " ".join(words(2, 200))
+    scattered = "".join("#" if i % 40 == 39 else c for i, c in enumerate(text))
+    pairs = [(text, scattered)] + [(text[i:i + 60], text[i:i + 30] + text[600:630]) for i in range(0, 500, 20)]
+    pairs += [(text[i:i + 18], text[i + 300:i + 318]) for i in range(40)]
+    table = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "doc_id long, text string, copy string")
+    for column in ("text", "copy"):
+        table = fingerprints.add_fingerprint(table, column, f"{column}_anchors")
+    alike = by_id(table.withColumn("like", fingerprints.likeness(F.col("text_anchors"), F.col("copy_anchors"))), "like")
+    assert all(alike[i] > 0 for i in range(26))
+    # Different texts too short for a choice of stretches are not equal.
+    assert all(alike[i] == 0 for i in range(26, len(pairs)))
