@@ -284,12 +284,14 @@ def _telling_window(evidence: Evidence, words: list[str], random) -> tuple[list[
     return inputs[best:best + WINDOW], inputs[other:other + WINDOW]
 
 
-def train(texts: list[str | None], toxic: np.ndarray, folds: int = 5) -> Scorer:
+def train(texts: list[str | None], toxic: np.ndarray, folds: int = 5,
+          stands_for: tuple[float, float] = (1, 1)) -> Scorer:
     """Learn from labelled texts.
 
     The network trains on evidence that was gathered without the text at hand, as it
     will meet new ones. A toxic text teaches by its most telling window, a clean one
-    also by another. The threshold is set where it separates the training texts best.
+    also by another. The threshold is set where it separates the texts best that the
+    training texts were drawn from: a clean and a toxic one stand for so many each.
     """
     words = [split_words(t) for t in texts]
     fold, random = np.arange(len(texts)) % folds, np.random.default_rng(2)
@@ -311,8 +313,9 @@ def train(texts: list[str | None], toxic: np.ndarray, folds: int = 5) -> Scorer:
         mine = np.flatnonzero(fold == f)
         odds[mine] = Scorer(apart[f], network).log_odds([texts[i] for i in mine])
     order = np.argsort(-odds, kind="stable")
-    hits = np.cumsum(toxic[order])
-    quality = 2 * hits / (np.arange(1, len(order) + 1) + toxic.sum()) if toxic.any() else np.zeros(0)
+    weight = np.array(stands_for, "f8")[toxic[order]]
+    hits = np.cumsum(weight * toxic[order])
+    quality = 2 * hits / (np.cumsum(weight) + hits[-1]) if toxic.any() else np.zeros(0)
     cut = 0.0
     if len(quality):
         best = int(quality.argmax())
@@ -325,15 +328,18 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     """Train on at most ``sample`` labelled texts of each class, chosen by hash of their key.
 
     Rows of ``labels`` without a label are left out. Only the sample reaches the driver.
+    The threshold follows the classes' shares among all labels, not those in the sample.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(key, label)
+    counts = {row[label]: row["count"] for row in known.groupBy(label).count().collect()}
     chosen = None
     for value in (0, 1):
         part = known.where(F.col(label) == value).orderBy(F.xxhash64(key), key).limit(sample)
         chosen = part if chosen is None else chosen.union(part)
     rows = (docs.select(key, text).join(F.broadcast(chosen), key)  # at most 2 * sample rows
             .orderBy(F.xxhash64(key), key).toPandas())
-    return train(rows[text].tolist(), rows[label].to_numpy("i8"))
+    clean, toxic = (max(counts.get(value, 0) / sample, 1) for value in (0, 1))
+    return train(rows[text].tolist(), rows[label].to_numpy("i8"), stands_for=(clean, toxic))
 
 
 def score_toxicity(docs: DataFrame, scorer: Scorer, text: str = "text", into: str = "toxicity") -> DataFrame:

@@ -113,6 +113,20 @@ def test_toxicity_learns_from_few_texts(spark):
     assert all(0 <= new[i] <= 1 for i in range(108)) and new[100] == new[101]
 
 
+def test_toxicity_threshold_follows_the_share_of_all_labels(spark):
+    # Half of the toxic texts say "vile"; the others share "rude" with three times as many clean ones.
+    texts, labels = [], []
+    for i in range(2100):
+        toxic = i % 21 == 0
+        said = ("vile" if i % 2 else "rude") if toxic else ("rude" if i % 20 < 3 else "kind")
+        texts.append(f"that was {said} of them")
+        labels.append((i, int(toxic)))
+    marks = spark.createDataFrame(labels, "doc_id long, toxic int")
+    scorer = toxicity.learn_toxicity(docs(spark, texts), marks, sample=100)
+    predicted = scorer.score([f"that was {said} of them" for said in ("vile", "rude", "kind")]) >= toxicity.THRESHOLD
+    assert predicted.tolist() == [True, False, False]
+
+
 def test_network_gradients():
     random = np.random.default_rng(3)
     network = toxicity.Network()
