@@ -20,9 +20,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    groups = neardup.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = group_id").select("doc_id"), "doc_id", "left_semi")
+    """One document of each group of near duplicates: the one with the smallest id, null ids last.
+
+    Rows are grouped by a key of their own, as ids may be null, repeated or carry several texts.
+    """
+    stored = new_work_dir(spark, "rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    groups = neardup.near_duplicate_groups(rows, key="_row")
+    first = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("group_id").agg(first.alias("_row"))
+    return rows.join(kept, "_row", "left_semi").drop("_row")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from loanlens.llm import (ann, bpe, chat, components, credentials, fingerprints, jobs, neardup, packing, pii,
                           sharding, toxicity)
 
@@ -195,6 +196,15 @@ def test_near_duplicates_match_brute_force(spark):
     assert [groups[i] for i in range(len(texts))] == group
 
 
+def test_one_row_stays_of_each_group_whatever_its_id(spark):
+    a, b, c, d, e = (" ".join(words(i, 50)) for i in range(5))
+    rows = [(None, a), (None, b), (None, c), (1, d), (1, d), (3, c), (3, e), (2, c)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, table, "")
+    assert kept.columns == table.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, a), (None, b), (1, d), (2, c), (3, e)], key=str)
+
+
 def test_links_that_bypass_the_center(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in components.connected_components(links).collect()}
