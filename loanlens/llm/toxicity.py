@@ -23,7 +23,7 @@ from loanlens.llm.tokens import UnitCache
 #: Labelled texts of each class to learn from, at most.
 SAMPLE = 1000
 #: Words in a window, and words from one window's start to the next.
-WINDOW, STEP = 32, 24
+WINDOW, STEP = 32, 8
 UNITS, INPUTS = 8, 4
 #: Texts that score as much or more are toxic.
 THRESHOLD = 0.3

@@ -128,6 +128,11 @@ def test_toxicity_threshold_follows_the_share_of_all_labels(spark):
     assert predicted.tolist() == [True, False, False]
 
 
+def test_words_close_to_each_other_share_a_window():
+    starts = toxicity.windows(200)
+    assert all(any(s <= i and i + 24 <= s + toxicity.WINDOW for s in starts) for i in range(200 - 24 + 1))
+
+
 def test_network_gradients():
     random = np.random.default_rng(3)
     network = toxicity.Network()
