@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-#: Characters before a span in which a context word counts.
+#: Characters before and after a span in which a context word counts.
 CONTEXT_CHARS = 48
 CONTEXT_BONUS = 0.3
 #: Spans that score less are dropped.
@@ -106,7 +106,9 @@ def _spans(text: Column, kind: Kind) -> Column:
     def scored(span):
         before = F.substring(text, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
                              F.least(span["start"], F.lit(CONTEXT_CHARS)))
-        near = before.rlike(rf"(?i)\b(?:{kind.context})")
+        after = F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS))
+        word = rf"(?i)\b(?:{kind.context})"
+        near = before.rlike(word) | after.rlike(word)
         score = F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
         return F.struct(F.lit(kind.name).alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
                         F.least(score, F.lit(1.0)).alias("score"))

@@ -95,6 +95,14 @@ def test_personal_data(spark):
     assert [s["kind"] for s in spans[9]] == ["iban", "national_id"] and not spans[10]
 
 
+def test_context_counts_on_both_sides(spark):
+    # Made-up numbers.
+    texts = ["078-05-1120 (SSN)", "078-05-1120 is my social security number", "078-05-1120 " + "x " * 30 + "ssn"]
+    spans = by_id(pii.find_personal_data(docs(spark, texts)), "personal_data")
+    assert [[(s["kind"], s["start"], s["end"]) for s in spans[i]] for i in range(3)] == [
+        [("national_id", 0, 11)], [("national_id", 0, 11)], []]
+
+
 def test_toxicity_learns_from_few_texts(spark):
     random = np.random.default_rng(0)
     texts, labels = [], []
