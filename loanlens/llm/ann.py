@@ -177,6 +177,9 @@ def search_index(index: DataFrame, queries: DataFrame, key: str, vector: str, k:
     parts = max(1, -(-blocks.count() // QUERY_BLOCK))
     blocks = (blocks.groupBy("length", F.pmod(F.xxhash64("query_id"), F.lit(parts)).alias("part"))
               .agg(F.collect_list(F.struct("query_id", "vector")).alias("queries")))
+    # Vectors mostly have one length: the shard in the key keeps the join from meeting in one task.
+    shards = index.select("length", "shard").distinct()
+    blocks = blocks.join(F.broadcast(shards), "length")
 
     def search(batches):
         for batch in batches:
@@ -191,7 +194,7 @@ def search_index(index: DataFrame, queries: DataFrame, key: str, vector: str, k:
                                              "score": scores}))
                 yield pd.concat(out)
 
-    return (index.join(blocks, "length").repartition("shard", "part").drop("shard", "part")
+    return (index.join(blocks, ["length", "shard"]).repartition("shard", "part").drop("shard", "part")
             .mapInPandas(search, "query_id long, key long, score double"))
 
 

@@ -271,6 +271,21 @@ def test_nearest_vectors_match_brute_force(spark):
     assert hits >= 0.95 * 140 and len(found) == 140
 
 
+def test_each_shard_meets_its_queries_by_itself(spark):
+    vectors = np.random.default_rng(6).normal(size=(60, 4))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, v array<double>")
+    index = ann.build_index(table, "vec_id", "v", shard_vectors=20)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = ann.search_index(index, table, "vec_id", "v", k=1)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"hashpartitioning\(length#\d+, shard#\d+L?, ", plan)
+        assert {r["query_id"] for r in found.collect() if r["query_id"] == r["key"]} == set(range(60))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_syncmers_match_their_definition_and_move_with_the_text(spark):
     text = " ".join(words(1, 300)) + " 😀"
     k, s = 20, 6
