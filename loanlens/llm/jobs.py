@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from loanlens.llm import ann, bpe, chat, credentials, neardup, packing, pii, sharding, toxicity
+from loanlens.llm import ann, bpe, chat, credentials, neardup, packing, pii, sharding, toxicity, warc
+from loanlens.session import new_work_dir
 from loanlens.sources import read_table
 
 #: Pieces of training sequences hold so many tokens.
@@ -120,6 +121,18 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return ann.nearest(rows, rows.where(F.col("vec_id") % 100 == 0), "vec_id", "embedding", k=10)
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page archived as a WARC record and read back: its payload's size and digest, and its record."""
+    archive = new_work_dir(spark, "archive")
+    warc.write_archive(read_table(spark, folder, "pages"), archive)
+    return warc.read_archive(spark, archive).select(
+        F.col("key").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+        warc.payload_digest(F.col("payload")).alias("payload_digest"),
+        warc.header_value("WARC-Type").alias("record_type"),
+        warc.record_key(warc.header_value("WARC-Refers-To")).alias("refers_to"), "intact",
+        F.octet_length(warc.record_bytes()).cast("long").alias("record_bytes"))
+
+
 def formatted_conversations(rows: DataFrame) -> DataFrame:
     """Conversations, one row per turn (conv_id, turn, role, text), formatted and read back.
 
