@@ -318,6 +318,11 @@ def append_star_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.append_star_batch(_star(spark, data_dir), target)
 
 
+def rebuild_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the star anew from the folder's sound rows; the others are set aside."""
+    return load.rebuild_star(_star(spark, data_dir), new_work_dir(spark, "rebuild_star"))
+
+
 def export_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the star as headered CSV, read it back, and count rows that changed on the way."""
     return report.csv_roundtrip(_star(spark, data_dir), new_work_dir(spark, "star_csv"))

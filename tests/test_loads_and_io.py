@@ -154,6 +154,134 @@ def test_a_second_load_is_refused_and_create_star_empties(spark, clean_batch):
     assert load.read_target(spark, target, "dim_loan").count() == rows == clean_batch["dim_loan"].count()
 
 
+def test_loaded_rows_depend_on_no_clock(spark, clean_batch, monkeypatch):
+    target = tempfile.mkdtemp(prefix="target-")
+    for _ in range(3):
+        load.create_star(spark, target)
+    # Names of folders are random; those of later loads may sort before that of the creation.
+    monkeypatch.setattr(load, "_new_folder", lambda: "0")
+    load.load_star(clean_batch, target)
+    assert load.read_target(spark, target, "dim_date").count() == 2
+
+
+def _rows(spark, target, table):
+    return sorted(map(str, load.read_target(spark, target, table).collect()))
+
+
+@pytest.fixture()
+def dirty_star(spark):
+    """Repeats, a shared and a missing key, a long text, and children of all of them; made up for the tests."""
+    def customer(key, kind="Salaried"):
+        return key, 30, M("1.00"), "<25k", kind, "North", D(2020, 1, 1)
+
+    def loan(key, owner):
+        return key, owner, "Auto", M("100.00"), M("5.00"), 12, D(2021, 1, 1), "ACTIVE"
+
+    def payment(key, loan_id, day=1, paid="0.00"):
+        return key, loan_id, D(2021, 1, day), None, M("10.00"), M(paid), 0, "PAID"
+
+    return _star(spark,
+                 [customer(1), customer(1), customer(2), customer(2, "Retired"), customer(3, "x" * 31), customer(None)],
+                 [loan(10, 1), loan(11, 2), loan(12, 3), loan(13, None), loan(14, 99)], _dates([1, 2]),
+                 [payment(100, 10), payment(101, 11), payment(102, None), payment(103, 10, day=9),
+                  payment(104, 13), payment(104, 13, paid="1.00"), payment(105, 13), payment(105, 13)])
+
+
+def test_rebuild_keeps_sound_rows_and_sets_the_others_aside(spark, dirty_star, clean_batch):
+    target = tempfile.mkdtemp(prefix="target-")
+    load.create_star(spark, target)
+    load.load_star(clean_batch, target)
+    expected = {"dim_customer": (6, 1, 4, 1), "dim_loan": (5, 0, 3, 2), "dim_date": (2, 0, 0, 2),
+                "fact_payments": (8, 1, 4, 3)}
+    seen = []
+    for _ in range(2):  # the second run replaces the rows of the first
+        report = load.rebuild_star(dirty_star, target)
+        assert {r.table_name: tuple(r)[1:] for r in report.collect()} == expected
+        seen.append([_rows(spark, target, table) for table in STAR_SCHEMAS])
+    assert seen[0] == seen[1]
+    assert {r.payment_id for r in load.read_target(spark, target, "fact_payments").collect()} == {100, 102, 105}
+    refused = {(r.payment_id, r.copies, *r.reasons) for r in load.read_refused(spark, target, "fact_payments").collect()}
+    assert refused == {(101, 1, "no_parent"), (103, 1, "no_parent"), (104, 1, "repeated_key")}
+    sound = {table: load.read_target(spark, target, table) for table in STAR_SCHEMAS}
+    assert sound["dim_loan"].schema == DIM_LOAN
+    other = tempfile.mkdtemp(prefix="target-")
+    load.create_star(spark, other)
+    assert all(r.violations == 0 for r in load.load_star(sound, other).collect())
+
+
+def test_a_stopped_rebuild_leaves_the_old_star(spark, dirty_star, clean_batch, monkeypatch):
+    target = tempfile.mkdtemp(prefix="target-")
+    load.create_star(spark, target)
+    load.load_star(clean_batch, target)
+    before = [_rows(spark, target, table) for table in STAR_SCHEMAS]
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(load, "_commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            load.rebuild_star(dirty_star, target)
+    assert [_rows(spark, target, table) for table in STAR_SCHEMAS] == before
+    load.rebuild_star(dirty_star, target)
+    assert load.read_target(spark, target, "dim_loan").count() == 2
+
+
+def test_rebuild_of_empty_tables(spark):
+    target = tempfile.mkdtemp(prefix="target-")
+    report = load.rebuild_star(_star(spark, [], [], [], []), target).collect()
+    assert [tuple(r)[1:] for r in report] == [(0, 0, 0, 0)] * 4
+    assert load.read_target(spark, target, "dim_date").collect() == []
+
+
+def _batches(star):
+    loans, payments = star["dim_loan"], star["fact_payments"]
+    old, new = F.col("loan_id") == 10, F.col("loan_id") == 13
+    return [star | {"dim_loan": loans.where(old), "fact_payments": payments.where(old | F.col("loan_id").isNull())},
+            {"dim_loan": loans, "fact_payments": payments.where(new)}, {"fact_payments": payments.where(new)},
+            {"dim_loan": loans.where(new), "fact_payments": payments.where(new)}]
+
+
+def test_batches_in_turn_with_a_stop_midway(spark, dirty_star, monkeypatch):
+    source, target = tempfile.mkdtemp(prefix="target-"), tempfile.mkdtemp(prefix="target-")
+    load.rebuild_star(dirty_star, source)
+    batches = _batches({table: load.read_target(spark, source, table) for table in STAR_SCHEMAS})
+    load.create_star(spark, target, key_buckets=3)
+    commit, done = load._commit, []
+
+    def commit_once(*args):
+        if done:
+            raise KeyboardInterrupt
+        done.append(commit(*args))
+
+    with monkeypatch.context() as patched:
+        patched.setattr(load, "_commit", commit_once)
+        with pytest.raises(KeyboardInterrupt):
+            load.append_star_batches(batches, target, "feed")
+    assert load.read_target(spark, target, "dim_loan").count() == 1
+    for _ in range(2):  # goes on after the stop; then does nothing more
+        report = {(r.batch, r.table_name): tuple(r)[2:] for r in load.append_star_batches(batches, target, "feed").collect()}
+        assert len(report) == 16
+        written = {number: sum(r[2] for (n, _), r in report.items() if n == number) for number in range(1, 5)}
+        assert written == {1: 6, 2: 0, 3: 0, 4: 2}
+        assert report[2, "dim_loan"] == (2, 1, 0) or report[2, "dim_loan"] == (2, 2, 0)
+        assert report[3, "fact_payments"] == (1, 1, 0) and report[3, "dim_date"] == (0, 0, 0)
+        assert [_rows(spark, target, table) for table in STAR_SCHEMAS] == [_rows(spark, source, table) for table in STAR_SCHEMAS]
+
+
+def test_an_append_reads_only_the_key_buckets_that_it_touches(spark, clean_batch):
+    target = tempfile.mkdtemp(prefix="target-")
+    load.create_star(spark, target, key_buckets=50)
+    many = spark.range(1_000, 3_000).select(F.col("id").alias("customer_id"), F.lit("North").alias("region"))
+    load.load_star(clean_batch | {"dim_customer": clean_batch["dim_customer"].unionByName(many, allowMissingColumns=True)}, target)
+    one = {"dim_loan": clean_batch["dim_loan"].withColumn("loan_id", F.lit(11))}
+    star = load.star_state(spark, target)
+    batch = {t: one.get(t, spark.createDataFrame([], STAR_SCHEMAS[t])) for t in STAR_SCHEMAS}
+    known = load._known_keys(spark, target, star, batch, None)
+    assert 0 < known["dim_customer"].count() < 200
+    assert {r.table_name: tuple(r)[1:] for r in load.append_star_batch(one, target).collect()}["dim_loan"] == (1, 0, 1)
+
+
 def test_raw_csv_keeps_line_breaks_in_quotes(spark):
     path = Path(tempfile.mkdtemp(prefix="csv-")) / "export.csv"
     # Made up: one free text spans two lines.
