@@ -22,8 +22,8 @@ from pyspark.sql import types as T
 
 from loanlens.operators import kpis, normalize, staging
 from loanlens.operators.model import DefaultModel
-from loanlens.schemas import FACT_PAYMENTS, EXPORT_REQUIRED_COLUMNS
-from loanlens.sources import read_loan_export
+from loanlens.schemas import DIM_CUSTOMER, EXPORT_REQUIRED_COLUMNS, FACT_PAYMENTS
+from loanlens.sources import keyed, read_loan_export
 
 
 @dataclass
@@ -103,22 +103,23 @@ def _customer_candidates(clean: DataFrame) -> DataFrame:
         .select(*[f.name for f in CUSTOMER_CANDIDATE.fields])
 
 
-def merged_customers(candidates: DataFrame) -> DataFrame:
-    """The customer table: per customer_id, the candidate with the earliest (issue_date, loan_id)."""
-    best = candidates.groupBy("customer_id").agg(F.min_by(
-        F.struct("age", "income", "income_band", "employment_type", "region", "signup_date"),
-        F.struct("issue_date", "loan_id")).alias("c"))
-    return best.select("customer_id", "c.age", "c.income", "c.income_band", "c.employment_type",
-                       "c.region", "c.signup_date")
+def earliest_candidates(candidates: DataFrame) -> DataFrame:
+    """Per customer_id, the candidate with the earliest (issue_date, loan_id)."""
+    rest = [c for c in candidates.columns if c != "customer_id"]
+    best = candidates.groupBy("customer_id").agg(
+        F.min_by(F.struct(*rest), F.struct("issue_date", "loan_id")).alias("c"))
+    return best.select("customer_id", *[F.col(f"c.{c}").alias(c) for c in rest]).select(*candidates.columns)
 
 
 def export_customers_stream(spark: SparkSession, source: str, out_root: str, source_schema: T.StructType,
-                            max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
+                            max_files_per_trigger: int | None = None, available_now: bool = True,
+                            buckets: int = keyed.BUCKETS) -> DataFrame:
     """Upsert borrowers by customer_id as export rows arrive; quarantine rows that cannot be used.
 
-    Each batch writes its members' earliest loans as candidate rows and its
-    dropped rows to the quarantine. The customer table is the best candidate
-    per customer_id, so the result is the same whatever the arrival order.
+    The customer table lies in hash buckets by customer_id. Each batch reduces its rows
+    to one candidate per member and merges them into the buckets that they fall into; a
+    member's row is replaced by an earlier loan only, so the table is the same whatever
+    the arrival order. A batch that is replayed after a stop changes nothing.
     """
     paths = StreamPaths(out_root)
     raw = file_stream(spark, source, source_schema, max_files_per_trigger)
@@ -126,11 +127,12 @@ def export_customers_stream(spark: SparkSession, source: str, out_root: str, sou
     def process(batch: DataFrame, batch_id: int) -> None:
         export = read_loan_export(batch).persist()
         _write_batch(normalize.dropped_rows(export), paths.batch("quarantine", batch_id))
-        _write_batch(_customer_candidates(normalize.clean_loans(export)), paths.batch("candidates", batch_id))
+        keyed.merge_keyed(_customer_candidates(normalize.clean_loans(export)), paths.table("customers"), "customer_id",
+                          earliest_candidates, batch_id, buckets)
         export.unpersist()
 
     _run(raw.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint), available_now)
-    return merged_customers(read_batches(spark, paths.table("candidates"), CUSTOMER_CANDIDATE))
+    return keyed.read_keyed(spark, paths.table("customers"), CUSTOMER_CANDIDATE).select(*DIM_CUSTOMER.names)
 
 
 def export_quarantine(spark: SparkSession, out_root: str) -> DataFrame:

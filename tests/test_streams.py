@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from loanlens.operators import sql_text
 from loanlens.plans import queries
 from loanlens.plans import train
+from loanlens.sources import keyed
 from loanlens.streaming import jobs as streams
 from tests.oracle import assert_same_rows
 
@@ -93,6 +95,49 @@ def test_customer_stream_any_order(spark, data_dir):
         assert_same_rows(streams.export_quarantine(spark, out), data_dir, sql_text("export_dropped_rows"))
 
 
+def _written(folder):
+    return {str(p) for p in Path(folder).rglob("part-*") if "versions" not in p.parts}
+
+
+def test_merges_rewrite_only_the_buckets_that_they_touch(spark):
+    path = tempfile.mkdtemp(prefix="keyed-")
+    schema = "id long, value long"
+
+    def largest(rows):
+        return rows.groupBy("id").agg(F.max("value").alias("value"))
+
+    first = spark.range(400).select("id", F.col("id").alias("value"))
+    keyed.merge_keyed(first, path, "id", largest, version=0, buckets=16)
+    before = _written(path)
+    changes = spark.createDataFrame([(7, 70), (7, 71), (8, 1), (1_000, 5)], schema)
+    for _ in range(2):  # the second time it is a replay
+        keyed.merge_keyed(changes, path, "id", largest, version=4, buckets=16)
+    assert len(before) == 16 and len(_written(path) - before) <= 3
+    rows = {r.id: r.value for r in keyed.read_keyed(spark, path, first.schema).collect()}
+    assert rows == {i: i for i in range(400)} | {7: 71, 1_000: 5}
+    keyed.merge_keyed(first.where("id < 0"), path, "id", largest, version=5, buckets=16)
+    assert keyed.read_keyed(spark, path, first.schema).count() == 401
+
+
+def test_customer_stream_goes_on_after_a_stop(spark, data_dir, monkeypatch):
+    schema = spark.read.parquet(f"{data_dir}/loan_export.parquet").schema
+    _, paths = _split_feed(spark, data_dir, "loan_export", pieces=3, seed=5)
+    feed, out = _feed_from(paths, 3), tempfile.mkdtemp(prefix="out-")
+    merge = keyed.merge_keyed
+
+    def stop_after_merge(changes, path, key, reduce, version, buckets):
+        merge(changes, path, key, reduce, version, buckets)
+        if version == 1:
+            raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(keyed, "merge_keyed", stop_after_merge)
+        with pytest.raises(Exception, match="stopped for the test"):
+            streams.export_customers_stream(spark, feed, out, schema, max_files_per_trigger=1, buckets=5)
+    result = streams.export_customers_stream(spark, feed, out, schema, max_files_per_trigger=1, buckets=5)
+    assert_same_rows(result, data_dir, sql_text("export_dim_customer"))
+
+
 def test_dedup_stream(spark, data_dir):
     _, paths = _split_feed(spark, data_dir, "fact_payments", seed=9)
     feed = _feed_from(paths, 5)
