@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.schemas import EXPORT_REQUIRED_COLUMNS, MISSING_VALUE_TOKENS
+from loanlens.sources.records import read_csv_in_splits
 
 
 class MissingColumnsError(ValueError):
@@ -37,13 +38,15 @@ def read_loan_export(raw: DataFrame) -> DataFrame:
 def read_raw_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """A headered CSV export with all of its columns as text.
 
-    Quoted fields may hold commas, quotes and line breaks. Each file is then read by
-    one task, so a large export should come in many files. Without ``multiline``,
-    files are split among tasks, and a record that a line break cuts fails the read.
+    Quoted fields may hold commas, quotes and line breaks; large files are shared among
+    tasks all the same. Without ``multiline`` the text isn't searched for records first,
+    and a record that a line break cuts fails the read.
     """
-    return (spark.read.option("header", True).option("escape", '"').option("multiLine", multiline)
-            .option("inferSchema", False).option("mode", "PERMISSIVE" if multiline else "FAILFAST")
-            .option("columnPruning", multiline).csv(path))
+    reader = spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
+    if not multiline:
+        return reader.option("mode", "FAILFAST").option("columnPruning", False).csv(path)
+    columns = reader.option("multiLine", True).csv(path).schema  # reads one header only
+    return read_csv_in_splits(spark, path, columns, {"escape": '"'})
 
 
 def read_raw_loans(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.schemas import STAR_SCHEMAS
+from loanlens.sources.records import read_csv_in_splits
 
 
 # Headered CSV that keeps padded text as it is (Spark trims it on write by default),
@@ -37,13 +38,10 @@ def read_star_csv(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The four star tables from headered CSV files ``<folder>/<table>.csv``.
 
     Columns are read with the declared types, dates included; a value that does
-    not fit its type fails the read.
+    not fit its type fails the read. Large files are shared among tasks.
     """
-    return {
-        name: spark.read.schema(schema).options(**_CSV_OPTIONS).option("mode", "FAILFAST")
-        .option("multiLine", True).csv(f"{folder.rstrip('/')}/{name}.csv")
-        for name, schema in STAR_SCHEMAS.items()
-    }
+    return {name: read_csv_in_splits(spark, f"{folder.rstrip('/')}/{name}.csv", schema, _CSV_OPTIONS | {"mode": "FAILFAST"})
+            for name, schema in STAR_SCHEMAS.items()}
 
 
 def write_csv(df: DataFrame, path: str) -> str:
