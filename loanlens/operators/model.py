@@ -2,9 +2,9 @@
 
 The model is a binary logistic regression that minimises
 ``0.5 * |w|^2 + sum(log-loss)`` (penalty C = 1, free intercept, unscaled
-features). Spark ML's ``LogisticRegression`` minimises
-``mean(log-loss) + regParam / 2 * |w|^2``, which is the same optimum with
-``regParam = 1 / n_train`` and ``standardization=False``.
+features). It is fitted by iteratively reweighted least squares: each pass over the
+training rows sums up the loss, its gradient and its curvature, and the driver solves
+the small system that they make. That takes some ten passes.
 
 Only small things reach the driver: category levels, the coefficients and scalar metrics.
 """
@@ -12,12 +12,14 @@ Only small things reach the driver: category levels, the coefficients and scalar
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -194,22 +196,53 @@ class DefaultModel:
         return cls(Encoding(doc["levels"]), doc["coefficients"], doc["intercept"])
 
 
-def fit_default_model(train: DataFrame, encoding: Encoding, max_iter: int = 1000) -> DefaultModel:
+def _loss_sums(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Log-loss of a task's rows, its gradient and its second derivatives, one after the other in one array."""
+    total = np.zeros(1 + len(weights) + len(weights) ** 2)
+    for batch in batches:
+        features = batch.column("features").flatten().to_numpy(zero_copy_only=False)
+        x = np.column_stack([features.reshape(batch.num_rows, len(weights) - 1), np.ones(batch.num_rows)])
+        y = batch.column("defaulted").to_numpy(zero_copy_only=False)
+        score = x @ weights
+        chance = (1 + np.tanh(score / 2)) / 2
+        total += np.concatenate([[np.logaddexp(0, score).sum() - y @ score], x.T @ (chance - y),
+                                 ((x.T * (chance * (1 - chance))) @ x).ravel()])
+    yield pa.RecordBatch.from_pydict({"sums": pa.array([total])})
+
+
+def fit_default_model(train: DataFrame, encoding: Encoding, max_iter: int = 1000, tolerance: float = 1e-12) -> DefaultModel:
     """Fit the C = 1 logistic regression on training rows (loan_id, defaulted, features).
 
-    Every optimiser iteration is one pass over the training rows, so they are cached.
+    Every iteration is one pass over the training rows, so they are cached. Where all
+    rows have one label, the weights are 0 and the intercept is infinite.
     """
-    base = train.select(array_to_vector("features").alias("fv"), F.col("defaulted").cast("double").alias("label"))
-    n = base.count()
+    rows = train.select("features", F.col("defaulted").cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
+    n, defaults, size = rows.agg(F.count(F.lit(1)), F.sum("defaulted"), F.max(F.size("features"))).first()
     if n == 0:
         raise ValueError("no training rows")
-    rows = base.persist(StorageLevel.MEMORY_AND_DISK)
-    lr = LogisticRegression(featuresCol="fv", labelCol="label", maxIter=max_iter, regParam=1.0 / n,
-                            elasticNetParam=0.0, standardization=False, fitIntercept=True, tol=1e-8,
-                            family="binomial")
-    fitted = lr.fit(rows)
+    weights, step, last = np.zeros(size + 1), None, np.inf
+    if defaults in (0, n):
+        rows.unpersist()
+        return DefaultModel(encoding, [0.0] * size, float("inf") if defaults else float("-inf"))
+    free = np.append(np.ones(size), 0.0)  # the intercept has no penalty
+    for _ in range(max_iter):
+        sums = rows.mapInArrow(partial(_loss_sums, weights=weights), "sums array<double>").select(F.posexplode("sums"))
+        sums = np.array([r[1] for r in sorted(sums.groupBy("pos").agg(F.sum("col")).collect())])
+        loss = sums[0] + free @ weights**2 / 2
+        if step is not None and loss > last + 1e-9 * abs(last):  # too far: go half of the way back
+            step = step / 2
+            weights = weights - step
+            continue
+        last = loss
+        gradient = sums[1:size + 2] + free * weights
+        curvature = sums[size + 2:].reshape(size + 1, size + 1) + np.diag(free)
+        scale = 1 / np.sqrt(np.diag(curvature))  # amounts and indicators differ by orders of magnitude
+        step = -scale * np.linalg.solve(curvature * np.outer(scale, scale), scale * gradient)
+        weights = weights + step
+        if -gradient @ step <= tolerance * (1 + abs(loss)):
+            break
     rows.unpersist()
-    return DefaultModel(encoding, [float(x) for x in fitted.coefficients.toArray()], float(fitted.intercept))
+    return DefaultModel(encoding, weights[:-1].tolist(), float(weights[-1]))
 
 
 def roc_auc(scored: DataFrame, score: str = "probability", label: str = "defaulted") -> DataFrame:
