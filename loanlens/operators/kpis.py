@@ -276,3 +276,24 @@ def collections_by_fiscal_period(pay: DataFrame, dim_date: DataFrame) -> DataFra
         _money(F.col("amount_paid")).alias("amount_paid"),
         ratio4(cents(F.col("amount_paid")), cents(F.col("amount_due"))).alias("collection_rate"),
         F.col("defaulted_installments").cast("long")).orderBy(F.col("fiscal_period").asc_nulls_first())
+
+
+def expected_loss_by_segment(loan: DataFrame, customer: DataFrame, scores: DataFrame, recovery_rate: DataFrame) -> DataFrame:
+    """Expected credit loss of active, scored loans per region, income band and loan type.
+
+    A loan's expected loss is its default probability times its amount times the
+    portfolio's loss rate, one minus the recovery rate. Equal loan, borrower and score
+    rows count once. Loans are summed up per borrower before they meet the borrowers, so
+    one that owns many loans is a few rows by then.
+    """
+    active = loan.where(F.col("loan_status") == "ACTIVE").distinct()
+    chance = scores.groupBy("loan_id").agg(F.max("default_probability").alias("p"))
+    owned = active.join(chance, "loan_id").groupBy("customer_id", "loan_type").agg(
+        F.count(F.lit(1)).alias("loans"), F.sum("loan_amount").alias("principal"),
+        F.sum(F.col("p") * F.col("loan_amount").cast("double")).alias("at_risk"))
+    borrowers = customer.select("customer_id", "region", "income_band").distinct()
+    loss_rate = F.lit(1.0) - recovery_rate.select("recovery_rate").scalar()
+    return owned.join(borrowers, "customer_id").groupBy("region", "income_band", "loan_type").agg(
+        F.sum("loans").alias("loans"), F.sum("principal").cast("decimal(38,2)").alias("principal"),
+        F.sum("at_risk").alias("at_risk")).select(
+        "region", "income_band", "loan_type", "loans", "principal", (F.col("at_risk") * loss_rate).alias("expected_loss"))

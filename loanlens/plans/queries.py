@@ -328,6 +328,14 @@ def export_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.csv_roundtrip(_star(spark, data_dir), new_work_dir(spark, "star_csv"))
 
 
+def kpi_report_over_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star from the export, publish the 16 views over it, and sum up each of their columns."""
+    star = new_work_dir(spark, "export_star")
+    export_job.export_to_star(_export(spark, data_dir), star)
+    kpi_report(spark, star)
+    return report.control_totals(spark, [*report.STAGING_VIEWS, *report.KPI_VIEWS])
+
+
 def monthly_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate, its trend and the six-month cohort per origination month, in SQL over the views."""
     kpi_report(spark, data_dir)
@@ -390,6 +398,13 @@ def default_model_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.train_and_score(*_loan_tables(spark, data_dir), new_work_dir(spark, "default_model_train_score"))
 
 
+def expected_loss_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected credit loss of active loans per segment, from newly trained default probabilities."""
+    loan, customer, _ = _staged(spark, data_dir)
+    return kpis.expected_loss_by_segment(loan, customer, default_model_train_score(spark, data_dir),
+                                         kpi_recovery_rate(spark, data_dir))
+
+
 def _stored_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> model.DefaultModel:
     """The model stored in ``model_dir``; without one, a model newly trained on the folder's loans and stored."""
     if model_dir is None:

@@ -74,6 +74,26 @@ def view_listing(spark: SparkSession, names: list[str]) -> DataFrame:
     return spark.createDataFrame(rows, T.StructType([T.StructField("view_name", T.StringType())]))
 
 
+def control_totals(spark: SparkSession, names: list[str]) -> DataFrame:
+    """Per published view and column: rows, values that aren't null, and the exact sum of a numeric column.
+
+    What to count follows from each view's schema, and each view is read once. Sums are
+    exact for values of up to four decimal places.
+    """
+    out = None
+    for name in names:
+        view, numeric = spark.table(name), (T.NumericType,)
+        totals = view.agg(F.count(F.lit(1)).alias("n_rows"), F.array(*[F.struct(
+            F.lit(f.name).alias("column_name"), F.count(F.col(f"`{f.name}`")).alias("n_values"),
+            (F.sum(F.round(F.col(f"`{f.name}`"), 4).cast("decimal(28,4)")).cast("double")
+             if isinstance(f.dataType, numeric) else F.lit(None).cast("double")).alias("total"))
+            for f in view.schema]).alias("columns"))
+        totals = totals.select(F.lit(name).alias("view_name"), "n_rows", F.inline("columns")).select(
+            "view_name", "column_name", "n_rows", "n_values", "total")
+        out = totals if out is None else out.unionByName(totals)
+    return out
+
+
 def csv_roundtrip(tables: dict[str, DataFrame], folder: str) -> DataFrame:
     """Write each star table as CSV, read it back with declared types, and match the rows.
 
