@@ -1,34 +1,35 @@
 """Toxicity of texts: a small bidirectional recurrent network over overlapping windows.
 
 Words enter as evidence for toxicity that labelled texts give, once by the word and
-once by its groups of four characters, which also covers words never seen. Gated
-recurrent units read each window in both directions, attention weighs their states,
-and a text scores as its most toxic window. The network is trained with numpy on a
-bounded sample of labelled texts, and then scores every window of every text.
+once by its groups of four characters, which also covers words never seen. Gated recurrent units
+read each word with those around it in both directions, attention weighs their states
+over a window, and a text scores as its most toxic window. The network is trained with
+numpy on a bounded sample of labelled texts, and then scores every window of every
+text: one starts at each word. Each word is read once for all windows that hold it.
 """
 
 from __future__ import annotations
 
 import string
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from loanlens.llm.tokens import UnitCache
 
 #: Labelled texts of each class to learn from, at most.
 SAMPLE = 1000
-#: Words in a window, and words from one window's start to the next.
-WINDOW, STEP = 32, 8
+#: Words in a window, and words around it that are read along with it, at least.
+WINDOW, CONTEXT = 32, 16
 UNITS, INPUTS = 8, 4
 #: Texts that score as much or more are toxic.
 THRESHOLD = 0.3
-#: Windows that are scored together.
-_BATCH = 2048
+#: Stretches of one window's length that are read together, and words that are held at a time, about.
+_BATCH, _HELD = 1024, 60_000
 
 
 def split_words(text: str | None) -> list[str]:
@@ -90,11 +91,6 @@ def gather_evidence(texts: list[list[str]], toxic: np.ndarray, fold: np.ndarray)
     return [Evidence(w, g) for w, g in zip(weigh(words), weigh(grams))]
 
 
-def windows(n_words: int) -> range:
-    """Starts of the overlapping windows that cover a text; a short or empty text has one."""
-    return range(0, max(n_words - (WINDOW - STEP), 1), STEP)
-
-
 def _sigmoid(x):
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
@@ -144,10 +140,16 @@ class Network:
         """What each word adds to the gates of either direction, computed once per word."""
         return {way: words.astype("f4") @ self.weights[f"x_{way}"] + self.weights[f"c_{way}"] for way in "fb"}
 
-    def score(self, projected: dict[str, np.ndarray], index: np.ndarray, mask: np.ndarray) -> np.ndarray:
-        """Log odds of each window, given as word numbers by (time, window)."""
-        states = np.concatenate([self._read(projected[way][index], way, False)[0] for way in "fb"], axis=2)
-        return self._pool(states, mask)[3]
+    def read(self, projected: dict[str, np.ndarray], numbers: np.ndarray, starts: np.ndarray):
+        """What attention gives each word of the stretches at ``starts``, and its share of the output.
+
+        Both by (place, stretch). ``numbers`` are those of the words, one after the other.
+        """
+        before, after = np.arange(-CONTEXT, WINDOW)[:, None], np.arange(WINDOW + CONTEXT)[:, None]
+        states = np.concatenate([self._read(projected["f"][numbers[starts + before]], "f", False)[0][CONTEXT:],
+                                 self._read(projected["b"][numbers[starts + after]], "b", False)[0][:WINDOW]], axis=2)
+        w = self.weights
+        return (np.tanh(states @ w["attend"]) @ w["query"])[:, :, 0], (states @ w["out"])[:, :, 0]
 
     def gradients(self, x: np.ndarray, mask: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean cross-entropy, by back-propagation through time."""
@@ -200,17 +202,21 @@ class Network:
                         np.sqrt(square[k] / (1 - 0.999**step)) + 1e-8)
 
 
-def _laid_out(index: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers and mask by (time, window) of windows that begin at ``starts``."""
-    at = starts + np.arange(WINDOW)[:, None]
-    mask = at < ends
-    return np.where(mask, index[np.minimum(at, len(index) - 1)], 0), mask
+def _window_sums(values: np.ndarray, follows: np.ndarray) -> np.ndarray:
+    """Sums over the windows that start at each place of each stretch, from (place, stretch).
+
+    A window is the end of one stretch and the beginning of the next, if one ``follows``.
+    """
+    sums = np.cumsum(values[::-1], axis=0)[::-1]
+    heads = np.cumsum(values, axis=0)[:-1, 1:]
+    sums[1:, :-1] += np.where(follows[:-1], heads, 0)
+    return sums
 
 
 class _Words:
     """Numbers for words, and what each adds to the network's gates, computed once per word."""
 
-    def __init__(self, evidence: Evidence, network: Network, limit: int = 400_000):
+    def __init__(self, evidence: Evidence, network: Network, limit: int = 100_000):
         self.evidence, self.network, self.limit = evidence, network, limit
         self._start()
 
@@ -224,21 +230,27 @@ class _Words:
         self.new.append(self.evidence.inputs(word))
         return self.known + len(self.new) - 1
 
-    def index(self, texts: list[list[str]], size: int) -> np.ndarray:
-        """The numbers of all words in turn; starts anew between calls when there are too many."""
-        if self.known > self.limit:
-            self._start()
-        index = np.fromiter((n for own in texts for n in map(self.numbers.__getitem__, own)), "i4", size)
+    def number(self, text: str | None) -> np.ndarray:
+        words = split_words(text)
+        return np.fromiter(map(self.numbers.__getitem__, words), "i4", len(words))
+
+    def project(self) -> dict[str, np.ndarray]:
+        """What each known word adds to the network's gates, by its number."""
         if self.new:
             total = self.known + len(self.new)
             for way, added in self.network.project(np.array(self.new, "f4")).items():
                 if total > len(self.projected[way]):
-                    grown = np.empty((2 * total, 3 * UNITS), "f4")
+                    grown = np.empty((total + total // 2, 3 * UNITS), "f4")
                     grown[:self.known] = self.projected[way][:self.known]
                     self.projected[way] = grown
                 self.projected[way][self.known:total] = added
             self.known, self.new = total, []
-        return index
+        return self.projected
+
+    def forget(self) -> None:
+        """Start anew when there are too many words; their numbers change."""
+        if self.known > self.limit:
+            self._start()
 
 
 class Scorer:
@@ -251,37 +263,70 @@ class Scorer:
     def __getstate__(self):
         return {**self.__dict__, "words": None}
 
-    def log_odds(self, texts: list[str | None]) -> np.ndarray:
-        """The log odds of each text's most toxic window."""
-        if not texts:
-            return np.zeros(0)
+    def _most_toxic(self, texts: list[np.ndarray]) -> np.ndarray:
+        """The log odds of each text's most toxic window, from the numbers of its words."""
+        sizes = np.array([len(t) for t in texts])
+        stretches = np.maximum(-(-sizes // WINDOW), 1)
+        # Texts lie one after the other with an empty stretch before and after each.
+        bases = WINDOW * (np.cumsum(stretches + 1) - stretches)
+        numbers = np.zeros(WINDOW * (stretches.sum() + len(texts) + 1), "i4")
+        there = np.zeros(len(numbers), bool)
+        for base, text in zip(bases, texts):
+            numbers[base:base + len(text)] = text
+            there[base:base + max(len(text), 1)] = True  # a text without words has one empty word
+        owner = np.repeat(np.arange(len(texts)), stretches)
+        nth = np.arange(len(owner)) - np.repeat(np.cumsum(stretches) - stretches, stretches)
+        starts = bases[owner] + nth * WINDOW
+
+        projected = self.words.project()
+        parts = [self.network.read(projected, numbers, starts[i:i + _BATCH]) for i in range(0, len(starts), _BATCH)]
+        attention, output = (np.concatenate(x, axis=1).astype("f8") for x in zip(*parts))
+        place = np.arange(WINDOW)[:, None]
+        attention = np.exp(attention) * there[starts + place]
+        follows = np.append(owner[1:] == owner[:-1], False)
+        total = _window_sums(attention, follows)
+        full = nth * WINDOW + place <= np.maximum(sizes[owner] - WINDOW, 0)  # other windows would run over the end
+        odds = _window_sums(attention * output, follows) / np.where(full, total, 1)
+        most = np.where(full, odds, -np.inf).max(axis=0)
+        return np.maximum.reduceat(most, np.cumsum(stretches) - stretches) + self.network.weights["bias"][0]
+
+    def log_odds(self, texts: Iterable[str | None]) -> np.ndarray:
+        """The log odds of each text's most toxic window. Few texts are held at a time."""
         self.words = self.words or _Words(self.evidence, self.network)
-        words = [split_words(t) for t in texts]
-        sizes = np.array([len(w) for w in words], "i8")
-        index = np.append(self.words.index(words, int(sizes.sum())), np.int32(0))
-        firsts = np.cumsum(sizes) - sizes
-        counts = np.array([len(windows(n)) for n in sizes])
-        owner = np.repeat(np.arange(len(texts)), counts)
-        nth = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-        starts = firsts[owner] + nth * STEP
-        ends = np.minimum((firsts + sizes)[owner], starts + WINDOW)
-        scores = np.concatenate([
-            self.network.score(self.words.projected, *_laid_out(index, starts[i:i + _BATCH], ends[i:i + _BATCH]))
-            for i in range(0, len(owner), _BATCH)])
-        return np.maximum.reduceat(scores, np.cumsum(counts) - counts)
-
-    def score(self, texts: list[str | None]) -> np.ndarray:
-        return _sigmoid(self.log_odds(texts).astype("f8") + self.shift)
-
-
-def _telling_window(evidence: Evidence, words: list[str], random) -> tuple[list[tuple], list[tuple]]:
-    """A text's window with the most evidence, and another one at random."""
-    inputs = [evidence.inputs(w) for w in words]
-    strong = np.array([max(x[0], 0) for x in inputs] or [0.0])
-    starts = windows(len(words))
-    best = max(starts, key=lambda s: strong[s:s + WINDOW].sum())
-    other = int(random.choice(starts))
-    return inputs[best:best + WINDOW], inputs[other:other + WINDOW]
+        found, part, held = [np.zeros(0)], [], 0
+        for text in texts:
+            part.append(self.words.number(text))
+            held += max(len(part[-1]), WINDOW)
+            if held >= _HELD:
+                found.append(self._most_toxic(part))
+                part, held = [], 0
+                self.words.forget()
+        return np.concatenate(found + ([self._most_toxic(part)] if part else []))
+
+    def score(self, texts: Iterable[str | None]) -> np.ndarray:
+        return _sigmoid(self.log_odds(texts) + self.shift)
+
+
+def _telling_window(inputs: list[tuple], random) -> tuple[int, int]:
+    """Where a text's window with the most evidence starts, and another one at random."""
+    strong = np.cumsum([0.0] + [max(x[0], 0) for x in inputs])
+    last = max(len(inputs) - WINDOW, 0)
+    ends = np.minimum(np.arange(last + 1) + WINDOW, len(inputs))
+    return int((strong[ends] - strong[:last + 1]).argmax()), int(random.integers(last + 1))
+
+
+def _examples(windows: list[tuple[list[tuple], int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Inputs and mask of windows with the words around them, from a text's inputs and the window's start."""
+    x = np.zeros((WINDOW + 2 * CONTEXT, len(windows), INPUTS), "f4")
+    mask = np.zeros(x.shape[:2], bool)
+    for i, (inputs, start) in enumerate(windows):
+        first = max(start - CONTEXT, 0)
+        near = inputs[first:start + WINDOW + CONTEXT]
+        if near:
+            at = CONTEXT - (start - first)
+            x[at:at + len(near), i] = near
+        mask[CONTEXT:CONTEXT + min(max(len(inputs) - start, 1), WINDOW), i] = True
+    return x, mask
 
 
 def train(texts: list[str | None], toxic: np.ndarray, folds: int = 5,
@@ -292,22 +337,21 @@ def train(texts: list[str | None], toxic: np.ndarray, folds: int = 5,
     will meet new ones. A toxic text teaches by its most telling window, a clean one
     also by another. The threshold is set where it separates the texts best that the
     training texts were drawn from: a clean and a toxic one stand for so many each.
+    Without texts of both classes there is nothing to tell apart, and all texts score 0.
     """
+    if not 0 < toxic.sum() < len(texts):
+        return Scorer(Evidence({}, {}), Network(), -np.inf)
     words = [split_words(t) for t in texts]
     fold, random = np.arange(len(texts)) % folds, np.random.default_rng(2)
     evidence, *apart = gather_evidence(words, toxic, fold)
     found, labels = [], []
     for own, label, f in zip(words, toxic, fold):
-        telling, other = _telling_window(apart[f], own, random)
-        found += [telling] if label else [telling, other]
+        inputs = [apart[f].inputs(w) for w in own]
+        telling, other = _telling_window(inputs, random)
+        found += [(inputs, telling)] if label else [(inputs, telling), (inputs, other)]
         labels += [label] if label else [0, 0]
-    x, mask = np.zeros((WINDOW, len(found), INPUTS), "f4"), np.zeros((WINDOW, len(found)), bool)
-    for i, window in enumerate(found):
-        if window:
-            x[:len(window), i], mask[:len(window), i] = window, True
     network = Network()
-    if len(found):
-        network.fit(x, mask, np.array(labels, "f4"))
+    network.fit(*_examples(found), np.array(labels, "f4"))
     odds = np.zeros(len(texts))
     for f in range(len(apart)):
         mine = np.flatnonzero(fold == f)
@@ -315,11 +359,9 @@ def train(texts: list[str | None], toxic: np.ndarray, folds: int = 5,
     order = np.argsort(-odds, kind="stable")
     weight = np.array(stands_for, "f8")[toxic[order]]
     hits = np.cumsum(weight * toxic[order])
-    quality = 2 * hits / (np.cumsum(weight) + hits[-1]) if toxic.any() else np.zeros(0)
-    cut = 0.0
-    if len(quality):
-        best = int(quality.argmax())
-        cut = float(odds[order[best:best + 2]].mean())
+    quality = 2 * hits / (np.cumsum(weight) + hits[-1])
+    best = int(quality.argmax())
+    cut = float(odds[order[best:best + 2]].mean())
     return Scorer(evidence, network, float(np.log(THRESHOLD / (1 - THRESHOLD))) - cut)
 
 
@@ -350,11 +392,9 @@ def score_toxicity(docs: DataFrame, scorer: Scorer, text: str = "text", into: st
     """
     shared = docs.sparkSession.sparkContext.broadcast(scorer)
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            values = texts.tolist()
-            parts = [shared.value.score(values[i:i + 500]) for i in range(0, len(values), 500)]
-            yield pd.Series(np.concatenate(parts) if parts else np.zeros(0))
+            yield pa.array(shared.value.score(text.as_py() for text in texts), "double")
 
     return docs.withColumn(into, score(F.col(text)))

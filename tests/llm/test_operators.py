@@ -136,9 +136,38 @@ def test_toxicity_threshold_follows_the_share_of_all_labels(spark):
     assert predicted.tolist() == [True, False, False]
 
 
-def test_words_close_to_each_other_share_a_window():
-    starts = toxicity.windows(200)
-    assert all(any(s <= i and i + 24 <= s + toxicity.WINDOW for s in starts) for i in range(200 - 24 + 1))
+def test_every_window_of_a_text_counts(monkeypatch):
+    monkeypatch.setattr(toxicity, "_BATCH", 3)
+    monkeypatch.setattr(toxicity, "_HELD", 150)
+    evidence = toxicity.Evidence({f"w{i}": np.sin(i) for i in range(5000)}, {})
+    network, width, near = toxicity.Network(seed=5), toxicity.WINDOW, toxicity.CONTEXT
+    scorer = toxicity.Scorer(evidence, network)
+    texts = [words(n, n) for n in (0, 1, 31, 32, 33, 64, 65, 200)]
+    found = scorer.log_odds(" ".join(t) for t in texts)
+    for text, odds in zip(texts, found):
+        inputs = np.array([evidence.inputs(w) for w in text] or [(0,) * toxicity.INPUTS], "f4")
+        states = []
+        for at in range(len(inputs)):  # each word is read with those around its stretch
+            start = at - at % width
+            sides = []
+            for way, first, last in (("f", start - near, start + width), ("b", start, start + width + near)):
+                x = np.zeros((last - first, 1, toxicity.INPUTS), "f4")
+                known = range(max(first, 0), min(last, len(text)))
+                if known:
+                    x[known[0] - first:known[-1] + 1 - first, 0] = inputs[known[0]:known[-1] + 1]
+                w = network.weights
+                sides.append(network._read(x @ w[f"x_{way}"] + w[f"c_{way}"], way, False)[0][at - first])
+            states.append(np.concatenate(sides, axis=1))
+        every = [network._pool(np.array(states[i:i + width]), np.ones((len(states[i:i + width]), 1), bool))[3][0]
+                 for i in range(max(len(text) - width, 0) + 1)]
+        assert odds == pytest.approx(max(every), abs=1e-4)
+
+
+def test_toxicity_without_labels_of_both_kinds(spark):
+    some = docs(spark, ODD)
+    for labels in ([], [(1, 0), (2, 0)], [(3, 1)]):
+        scorer = toxicity.learn_toxicity(some, spark.createDataFrame(labels, "doc_id long, toxic int"))
+        assert set(by_id(toxicity.score_toxicity(some, scorer), "toxicity").values()) == {0.0}
 
 
 def test_network_gradients():
