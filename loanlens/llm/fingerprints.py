@@ -9,12 +9,16 @@ stretch alone, so equal passages choose equal anchors wherever they stand, and e
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 #: Short enough that any shared passage of 26 characters leaves a common anchor.
 STRETCH, INNER = 16, 5
+#: Rows whose anchors are held at a time.
+_HELD = 128
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 1_000_003
@@ -65,6 +69,42 @@ def syncmers(text: str, k: int, s: int) -> tuple[np.ndarray, np.ndarray]:
     return at, (_window_hashes(codes, k)[at] >> np.uint64(32)).astype("u4")
 
 
+def passages(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], k: int) -> tuple[float, np.ndarray]:
+    """How alike two fingerprints are, and the passages that their texts share.
+
+    The likeness is the share of the distinct anchors that both have; 1 if neither has
+    any. Common anchors at the same distance from each other in both texts make a
+    passage: its start in either text and its length. Of repeated anchors the first counts.
+    """
+    common, mine, other = np.intersect1d(a[1], b[1], return_indices=True)
+    total = len(np.unique(a[1])) + len(np.unique(b[1])) - len(common)
+    if not len(common):
+        return float(total == 0), np.empty((0, 3), "i4")
+    order = np.argsort(a[0][mine])
+    here, there = a[0][mine][order], b[0][other][order]
+    # Within an equal passage the next anchor begins before the last one ends.
+    new = np.diff(there - here, prepend=len(here)) != 0
+    new[0], new[1:] = True, new[1:] | (np.diff(here) > k)
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(here)) - 1
+    return len(common) / total, np.column_stack([here[first], there[first], here[last] + k - here[first]]).astype("i4")
+
+
+def _lists(parts: list[np.ndarray], values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.cumsum([0] + [len(p) for p in parts], dtype="i4"), values)
+
+
+def _joined(parts: list[np.ndarray], kind: str) -> np.ndarray:
+    return np.concatenate([np.empty(0, kind), *parts]).astype(kind)
+
+
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Few texts at a time, as their anchors take more memory than they do."""
+    for batch in batches:
+        for start in range(0, max(len(batch), 1), _HELD):
+            yield batch[start:start + _HELD]
+
+
 def add_fingerprint(docs: DataFrame, text: str = "text", into: str = "anchors",
                     k: int = STRETCH, s: int = INNER) -> DataFrame:
     """Add a text's anchors, an array of (position, hash) in order of position.
@@ -73,24 +113,44 @@ def add_fingerprint(docs: DataFrame, text: str = "text", into: str = "anchors",
     column named ``into`` is replaced.
     """
     @F.arrow_udf("array<struct<position:int,hash:long>>")
-    def anchors(texts: pa.Array) -> pa.Array:
-        # One text at a time is a Python string, so a batch costs little more than its bytes.
-        found = [syncmers(value.as_py() or "", k, s) for value in texts]
-        ends = np.cumsum([0] + [len(at) for at, _ in found], dtype="i4")
-        positions = np.concatenate([np.empty(0, "i4")] + [at.astype("i4") for at, _ in found])
-        hashes = np.concatenate([np.empty(0, "i8")] + [h.astype("i8") for _, h in found])
-        return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([positions, hashes], ["position", "hash"]))
+    def anchors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in _slices(batches):
+            # One text at a time is a Python string, so a slice costs little more than its bytes.
+            found = [syncmers(value.as_py() or "", k, s) for value in texts]
+            yield _lists([at for at, _ in found], pa.StructArray.from_arrays(
+                [_joined([at for at, _ in found], "i4"), _joined([h for _, h in found], "i8")], ["position", "hash"]))
 
     return docs.withColumn(into, anchors(F.col(text)))
 
 
-def fingerprint_text(anchors: Column) -> Column:
-    """A fingerprint as a string: eight hexadecimal digits per anchor, in order."""
-    return F.array_join(F.transform(anchors, lambda a: F.lpad(F.hex(a["hash"]), 8, "0")), "")
-
+def compare_texts(docs: DataFrame, text: str, others: list[str], into: str = "compared",
+                  k: int = STRETCH, s: int = INNER) -> DataFrame:
+    """Add how a text's fingerprint compares with those of other texts in the same row.
 
-def likeness(a: Column, b: Column) -> Column:
-    """Share of the distinct anchors of two fingerprints that both have; 1 if neither has any."""
-    a, b = F.transform(a, lambda x: x["hash"]), F.transform(b, lambda x: x["hash"])
-    both = F.size(F.array_union(a, b))
-    return F.when(both == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / both)
+    An array with one struct for ``text`` itself and each of ``others``: fingerprint
+    (four bytes of hash per anchor, in order of position), likeness from 0 to 1, and the
+    passages shared with ``text`` (start, other_start, length). Null texts are empty.
+    Rows and other columns stay; a column named ``into`` is replaced.
+    """
+    @F.arrow_udf("array<struct<fingerprint:binary,likeness:double,"
+                 "passages:array<struct<start:int,other_start:int,length:int>>>>")
+    def compared(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        for rows in _slices(batches):
+            prints, alike, shared = [], [], []
+            for row in zip(*(rows.field(i) for i in range(len(others) + 1))):
+                values = [value.as_py() or "" for value in row]
+                # Neighbouring rows often have a text in common.
+                known = {value: known[value] if value in known else syncmers(value, k, s) for value in values}
+                for value in values:
+                    likeness, found = passages(known[values[0]], known[value], k)
+                    prints.append(known[value][1].astype(">u4").tobytes())
+                    alike.append(likeness)
+                    shared.append(found)
+            table = np.concatenate([np.empty((0, 3), "i4"), *shared])
+            spans = pa.StructArray.from_arrays([np.ascontiguousarray(c) for c in table.T], ["start", "other_start", "length"])
+            facts = pa.StructArray.from_arrays([pa.array(prints, "binary"), pa.array(alike, "double"), _lists(shared, spans)],
+                                               ["fingerprint", "likeness", "passages"])
+            yield pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype="i4") * (len(others) + 1), facts)
+
+    return docs.withColumn(into, compared(F.struct(*[F.col(c).alias(f"t{i}") for i, c in enumerate([text, *others])])))

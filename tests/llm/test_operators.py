@@ -336,9 +336,27 @@ def test_short_passages_and_scattered_edits_leave_common_anchors(spark):
     pairs = [(text, scattered)] + [(text[i:i + 60], text[i:i + 30] + text[600:630]) for i in range(0, 500, 20)]
     pairs += [(text[i:i + 18], text[i + 300:i + 318]) for i in range(40)]
     table = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "doc_id long, text string, copy string")
-    for column in ("text", "copy"):
-        table = fingerprints.add_fingerprint(table, column, f"{column}_anchors")
-    alike = by_id(table.withColumn("like", fingerprints.likeness(F.col("text_anchors"), F.col("copy_anchors"))), "like")
+    alike = by_id(fingerprints.compare_texts(table, "text", ["copy"]).withColumn("like", F.expr("compared[1].likeness")), "like")
     assert all(alike[i] > 0 for i in range(26))
     # Different texts too short for a choice of stretches are not equal.
     assert all(alike[i] == 0 for i in range(26, len(pairs)))
+
+
+def test_shared_passages_are_found_where_they_stand(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "_HELD", 2)
+    text, other = (" ".join(words(seed, 120)) for seed in (4, 5))
+    moved = other[:57] + text[100:300] + other[57:90] + text[:80]
+    rows = [(0, text, moved, text), (1, None, "", "x"), (2, "", None, None), (3, text, None, moved), (4, text, text, other)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, b string, c string").coalesce(1)
+    found = by_id(fingerprints.compare_texts(table, "text", ["b", "c"], into="text"), "text")
+    long = sorted((p.start, p.other_start, p.length) for p in found[0][1].passages if p.length > 30)
+    assert len(long) == 2
+    for (start, there, length), (first, last, shift) in zip(long, [(0, 80, 290), (100, 300, -43)]):
+        assert there - start == shift and first <= start < first + 12 and last - 12 < start + length <= last
+    plain = {a["hash"] for a in by_id(fingerprints.add_fingerprint(table), "anchors")[0]}
+    codes = np.frombuffer(found[0][0].fingerprint, ">u4").tolist()
+    assert set(codes) == plain and found[0][0].likeness == found[4][1].likeness == 1
+    assert found[0][1].likeness == found[3][2].likeness > 0.3 and found[0][1].fingerprint == found[3][2].fingerprint
+    assert [f.likeness for f in found[1]] == [1, 1, 0] and [f.likeness for f in found[2]] == [1, 1, 1]
+    assert found[3][1].likeness == 0 and found[3][1].passages == []
+    assert fingerprints.compare_texts(table.limit(0), "text", ["b"]).collect() == []
