@@ -396,5 +396,6 @@ def score_toxicity(docs: DataFrame, scorer: Scorer, text: str = "text", into: st
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.array(shared.value.score(text.as_py() for text in texts), "double")
+        shared.value.words = None  # Python workers live on after their task, and would keep it
 
     return docs.withColumn(into, score(F.col(text)))
