@@ -23,6 +23,8 @@ from loanlens.session import new_work_dir
 
 #: Pieces of one length that one task numbers, about.
 BLOCK_PIECES = 100_000
+#: Words whose ids a Python worker keeps, from one task to the next.
+WORDS = 300_000
 
 
 @functools.lru_cache(maxsize=2)
@@ -44,7 +46,7 @@ def _encoder(tokenizer_json: str):
         return encode(unit)
 
     marks = {mark: encode(mark) for mark in ".,"}
-    first, later = UnitCache(encode), UnitCache(encode_unit, prefix=" ")
+    first, later = UnitCache(encode, limit=WORDS), UnitCache(encode_unit, prefix=" ", limit=WORDS)
 
     def encode_text(text: str) -> bytes:
         units = space_units(text)
