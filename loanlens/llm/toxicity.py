@@ -315,17 +315,20 @@ def _telling_window(inputs: list[tuple], random) -> tuple[int, int]:
     return int((strong[ends] - strong[:last + 1]).argmax()), int(random.integers(last + 1))
 
 
-def _examples(windows: list[tuple[list[tuple], int]]) -> tuple[np.ndarray, np.ndarray]:
-    """Inputs and mask of windows with the words around them, from a text's inputs and the window's start."""
+def _around(inputs: list[tuple], start: int) -> tuple[list[tuple], int, int]:
+    """What the network reads of a text's window: its words and those around it, their place, the window's length."""
+    first = max(start - CONTEXT, 0)
+    return (inputs[first:start + WINDOW + CONTEXT], CONTEXT - (start - first), min(max(len(inputs) - start, 1), WINDOW))
+
+
+def _examples(windows: list[tuple[list[tuple], int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Inputs and mask, by (time, window)."""
     x = np.zeros((WINDOW + 2 * CONTEXT, len(windows), INPUTS), "f4")
     mask = np.zeros(x.shape[:2], bool)
-    for i, (inputs, start) in enumerate(windows):
-        first = max(start - CONTEXT, 0)
-        near = inputs[first:start + WINDOW + CONTEXT]
+    for i, (near, at, length) in enumerate(windows):
         if near:
-            at = CONTEXT - (start - first)
             x[at:at + len(near), i] = near
-        mask[CONTEXT:CONTEXT + min(max(len(inputs) - start, 1), WINDOW), i] = True
+        mask[CONTEXT:CONTEXT + length, i] = True
     return x, mask
 
 
@@ -345,11 +348,13 @@ def train(texts: list[str | None], toxic: np.ndarray, folds: int = 5,
     fold, random = np.arange(len(texts)) % folds, np.random.default_rng(2)
     evidence, *apart = gather_evidence(words, toxic, fold)
     found, labels = [], []
+    known = [UnitCache(own.inputs) for own in apart]
     for own, label, f in zip(words, toxic, fold):
-        inputs = [apart[f].inputs(w) for w in own]
-        telling, other = _telling_window(inputs, random)
-        found += [(inputs, telling)] if label else [(inputs, telling), (inputs, other)]
-        labels += [label] if label else [0, 0]
+        inputs = [known[f][w] for w in own]
+        starts = _telling_window(inputs, random)[:1 if label else 2]
+        found += [_around(inputs, start) for start in starts]
+        labels += [label] * len(starts)
+    del known
     network = Network()
     network.fit(*_examples(found), np.array(labels, "f4"))
     odds = np.zeros(len(texts))
