@@ -11,9 +11,9 @@ text: one starts at each word. Each word is read once for all windows that hold
 from __future__ import annotations
 
 import string
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -65,18 +65,18 @@ def gather_evidence(texts: list[list[str]], toxic: np.ndarray, fold: np.ndarray)
     First from all texts, then for each fold from the texts outside it.
     """
     folds = range(int(fold.max(initial=-1)) + 1)
-    words = [{_bare(w) for w in text} for text in texts]
-    known = UnitCache(_grams, limit=2**62)
-    grams = [set().union(*map(known.__getitem__, own)) for own in words]
     sizes = np.array([[(fold == f)[toxic == c].sum() for c in (0, 1)] for f in folds]).reshape(-1, 2)
 
-    def weigh(parts: list[set[str]]) -> list[dict[str, float]]:
-        counts = {(f, c): Counter() for f in folds for c in (0, 1)}
-        for found, label, f in zip(parts, toxic, fold):
-            counts[f, label].update(found)
+    def weigh(parts: Callable[[str], Iterable[str]]) -> list[dict[str, float]]:
+        numbers: dict[str, int] = {}
+        known = UnitCache(lambda word: tuple(numbers.setdefault(p, len(numbers)) for p in parts(_bare(word))))
+        found = [np.fromiter(set(chain.from_iterable(known[w] for w in set(text))), "i4") for text in texts]
+        table = np.zeros((len(folds), 2, len(numbers)), "i4")
+        for own, label, f in zip(found, toxic, fold):
+            table[f, label, own] += 1
         # Whatever occurs in one text only says nothing about others.
-        names = [w for w, n in sum(counts.values(), Counter()).items() if n > 1]
-        table = np.array([[[counts[f, c][w] for w in names] for c in (0, 1)] for f in folds]).reshape(-1, 2, len(names))
+        often = table.sum(axis=(0, 1)) > 1
+        table, names = table[:, :, often], [name for name, kept in zip(numbers, often) if kept]
         out = []
         for skip in (None, *folds):
             keep = [f for f in folds if f != skip]
@@ -88,7 +88,7 @@ def gather_evidence(texts: list[list[str]], toxic: np.ndarray, fold: np.ndarray)
                                                            np.clip(z[abs(z) >= 1], -4, 4) / 2)})
         return out
 
-    return [Evidence(w, g) for w, g in zip(weigh(words), weigh(grams))]
+    return [Evidence(w, g) for w, g in zip(weigh(lambda word: (word,)), weigh(_grams))]
 
 
 def _sigmoid(x):
@@ -344,11 +344,12 @@ def train(texts: list[str | None], toxic: np.ndarray, folds: int = 5,
     """
     if not 0 < toxic.sum() < len(texts):
         return Scorer(Evidence({}, {}), Network(), -np.inf)
-    words = [split_words(t) for t in texts]
+    same = UnitCache(str)  # one string for each distinct word
+    words = [[same[w] for w in split_words(t)] for t in texts]
     fold, random = np.arange(len(texts)) % folds, np.random.default_rng(2)
     evidence, *apart = gather_evidence(words, toxic, fold)
     found, labels = [], []
-    known = [UnitCache(own.inputs) for own in apart]
+    known = [UnitCache(own.inputs, limit=20_000) for own in apart]
     for own, label, f in zip(words, toxic, fold):
         inputs = [known[f][w] for w in own]
         starts = _telling_window(inputs, random)[:1 if label else 2]
