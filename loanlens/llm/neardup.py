@@ -146,22 +146,22 @@ class _Draw:
     r: np.ndarray
     beta: np.ndarray
     log_c: np.ndarray
-    plain: np.ndarray  # the packed value of each level for a weight of 1, in ascending order
+    plain: np.ndarray  # the value of each level for a weight of 1, as an integer, in ascending order
 
 
 def _ordered(value: np.ndarray) -> np.ndarray:
-    """Floats as integers in the same order, in the upper half of 64 bits."""
+    """Floats as integers in the same order."""
     bits = value.astype("f4").view("u4")
-    bits = np.where(bits >> 31, ~bits, bits | np.uint32(1 << 31))
-    return bits.astype("u8") << np.uint64(32)
+    return np.where(bits >> 31, ~bits, bits | np.uint32(1 << 31))
 
 
 def _draws(number: int) -> list[_Draw]:
     random = np.random.default_rng(20)
     draws = []
     for _ in range(number):
-        r, log_c = random.gamma(2, 1, _LEVELS), np.log(random.gamma(2, 1, _LEVELS))
-        beta = random.random(_LEVELS)
+        # In half the usual precision, as every worker holds all draws.
+        r, log_c = random.gamma(2, 1, _LEVELS).astype("f4"), np.log(random.gamma(2, 1, _LEVELS)).astype("f4")
+        beta = random.random(_LEVELS).astype("f4")
         order = np.argsort(log_c + r * beta - r)
         r, log_c, beta = r[order], log_c[order], beta[order]
         draws.append(_Draw(np.uint64(int(random.integers(1 << 62)) * 2 + 1), r, beta, log_c,
@@ -180,20 +180,20 @@ def weighted_samples(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarr
     """
     odd = np.flatnonzero(weights != 1)
     logs, owner = np.log(weights[odd]), np.searchsorted(starts, odd, side="right") - 1
-    none, half = np.uint64(2**64 - 1), np.uint64(0xFFFFFFFF)
+    none, half, up = np.uint64(2**64 - 1), np.uint64(0xFFFFFFFF), np.uint64(32)
     out = np.empty((len(starts), len(draws)), "u8")
     for k, draw in enumerate(draws):
         hashes = shingles * draw.factor
         own = hashes[odd]
         hashes[odd] = none
         least = np.minimum.reduceat(hashes, starts)
-        best = np.where(least == none, none, draw.plain[least >> np.uint64(48)] | (least >> np.uint64(16)) & half)
+        best = np.where(least == none, none, draw.plain[least >> np.uint64(48)].astype("u8") << up | (least >> np.uint64(16)) & half)
         if len(odd):
             at, name = own >> np.uint64(48), (own >> np.uint64(16)) & half
             t = np.floor(logs / draw.r[at] + draw.beta[at])
             value = draw.log_c[at] - draw.r[at] * (t - draw.beta[at]) - draw.r[at]
             other = _mixed(own + t.astype("i8").view("u8") * _MIX) & half
-            np.minimum.at(best, owner, _ordered(value) | np.where(t == 0, name, other))
+            np.minimum.at(best, owner, _ordered(value).astype("u8") << up | np.where(t == 0, name, other))
         out[:, k] = best
     return out
 
