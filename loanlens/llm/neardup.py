@@ -38,7 +38,8 @@ BLOCK = 2048
 
 #: Shingles drawn from at a time, which keeps the arrays in the processor's cache.
 _CHUNK = 40_000
-_LEVELS = 1 << 16
+#: Random numbers of a draw. Shingles that share one are told apart by the rest of their hash.
+_LEVELS = 1 << 14
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -187,9 +188,9 @@ def weighted_samples(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarr
         own = hashes[odd]
         hashes[odd] = none
         least = np.minimum.reduceat(hashes, starts)
-        best = np.where(least == none, none, draw.plain[least >> np.uint64(48)].astype("u8") << up | (least >> np.uint64(16)) & half)
+        best = np.where(least == none, none, draw.plain[least >> np.uint64(50)].astype("u8") << up | (least >> np.uint64(18)) & half)
         if len(odd):
-            at, name = own >> np.uint64(48), (own >> np.uint64(16)) & half
+            at, name = own >> np.uint64(50), (own >> np.uint64(18)) & half
             t = np.floor(logs / draw.r[at] + draw.beta[at])
             value = draw.log_c[at] - draw.r[at] * (t - draw.beta[at]) - draw.r[at]
             other = _mixed(own + t.astype("i8").view("u8") * _MIX) & half
