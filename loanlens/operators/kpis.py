@@ -12,7 +12,7 @@ partition by the time it reaches the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions import cents, div_round_half_up, month_index, month_start, ratio4, ratio4_from_rates
@@ -149,6 +149,30 @@ def kpi_recovery_rate(ead_lgd: DataFrame) -> DataFrame:
     return agg.select(((F.lit(10000) - r) / F.lit(10000.0)).alias("recovery_rate"))
 
 
+def installment_months(pay: DataFrame, *more: Column) -> DataFrame:
+    """What the vintage report needs of an installment: its loan, month and whether it defaulted, and ``more``."""
+    return pay.where(F.col("loan_id").isNotNull()).select(
+        "loan_id", month_index(F.col("due_date")).alias("_due_m"), _is_default("status").alias("_d"), *more)
+
+
+def loan_months(loan: DataFrame) -> DataFrame:
+    """What the vintage report needs of a loan: its origination month, as a date and as a number."""
+    return loan.select("loan_id", month_start(F.col("origination_date")).alias("vintage_month"),
+                       month_index(F.col("origination_date")).alias("_orig_m"))
+
+
+def vintage_counts(matched: DataFrame) -> DataFrame:
+    """Installments and defaulted ones per cell of the vintage report, from installments joined to their loans."""
+    return matched.groupBy("vintage_month", (F.col("_due_m") - F.col("_orig_m")).cast("int").alias("months_on_book")) \
+        .agg(F.count(F.lit(1)).alias("loans_in_cohort"), F.sum("_d").cast("long").alias("cumulative_defaults"))
+
+
+def vintage_report(counts: DataFrame) -> DataFrame:
+    """The vintage report's columns from its counts."""
+    return counts.select("vintage_month", "months_on_book", "loans_in_cohort", "cumulative_defaults",
+                         ratio4(F.col("cumulative_defaults"), F.col("loans_in_cohort")).alias("cohort_default_rate"))
+
+
 def kpi_vintage_analysis(loan: DataFrame, pay: DataFrame, ordered: bool = True) -> DataFrame:
     """Installments and defaulted installments per origination month and months on book.
 
@@ -156,16 +180,7 @@ def kpi_vintage_analysis(loan: DataFrame, pay: DataFrame, ordered: bool = True)
     loan in one join, whose hot keys Spark splits at run time, and are counted before
     the second, small shuffle.
     """
-    due = pay.where(F.col("loan_id").isNotNull()).select(
-        "loan_id", month_index(F.col("due_date")).alias("_due_m"), _is_default("status").alias("_d"))
-    loans = loan.select("loan_id", month_start(F.col("origination_date")).alias("vintage_month"),
-                        month_index(F.col("origination_date")).alias("_orig_m"))
-    agg = due.join(loans, on="loan_id", how="inner") \
-        .groupBy("vintage_month", (F.col("_due_m") - F.col("_orig_m")).alias("months_on_book")) \
-        .agg(F.count(F.lit(1)).alias("loans_in_cohort"), F.sum("_d").alias("cumulative_defaults"))
-    out = agg.select("vintage_month", F.col("months_on_book").cast("int"),
-                     F.col("loans_in_cohort").cast("long"), F.col("cumulative_defaults").cast("long"),
-                     ratio4(F.col("cumulative_defaults"), F.col("loans_in_cohort")).alias("cohort_default_rate"))
+    out = vintage_report(vintage_counts(installment_months(pay).join(loan_months(loan), on="loan_id", how="inner")))
     if ordered:
         out = out.orderBy(F.col("vintage_month").asc_nulls_first(), F.col("months_on_book").asc_nulls_first())
     return out

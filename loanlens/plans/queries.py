@@ -458,6 +458,14 @@ def loans_stream_default_rate_by_month(spark: SparkSession, data_dir: str) -> Da
                                                       _schema_of(spark, data_dir, "dim_loan"))
 
 
+def star_stream_vintage_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vintage curves kept current from a loan stream and an installment stream."""
+    return streams.star_stream_vintage_analysis(spark, _stream_source(data_dir, "dim_loan"),
+                                                _stream_source(data_dir, "fact_payments"),
+                                                new_work_dir(spark, "star_stream_vintage_analysis"),
+                                                _schema_of(spark, data_dir, "dim_loan"))
+
+
 def payments_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated ledger built from an installment stream."""
     ledger, _ = streams.payments_stream_dedup(spark, _stream_source(data_dir, "fact_payments"),

@@ -199,6 +199,49 @@ def payments_stream_portfolio_at_risk(spark: SparkSession, source: str, out_root
     return _read_report(spark, paths, empty)
 
 
+# Vintage curves from loans and installments that stream in side by side.
+
+VINTAGE_COUNTS = T.StructType([
+    T.StructField("vintage_month", T.DateType()), T.StructField("months_on_book", T.IntegerType()),
+    T.StructField("loans_in_cohort", T.LongType()), T.StructField("cumulative_defaults", T.LongType())])
+
+
+def star_stream_vintage_analysis(spark: SparkSession, loan_source: str, payment_source: str, out_root: str,
+                                 loan_schema: T.StructType, max_files_per_trigger: int | None = None,
+                                 available_now: bool = True, spread: int = 8) -> DataFrame:
+    """Keep the vintage curves current while loans and installments stream in, whichever comes first.
+
+    The state store keeps the months of every loan and installment row without a time
+    limit, so a row meets its partners of the other table however late they come, and a
+    loan row that arrives again counts its installments once more. A batch only counts
+    the matches that it adds and sums them with the counts of the batch before. The
+    installments of one loan are spread over ``spread`` keys of the state, each with a copy of
+    the loan's row, so that an account with very many postings doesn't fill one task;
+    ``spread`` must stay the same over the life of a checkpoint.
+    """
+    paths = StreamPaths(out_root)
+    pay = staging.stg_payments(file_stream(spark, payment_source, FACT_PAYMENTS, max_files_per_trigger))
+    loan = staging.stg_loan(file_stream(spark, loan_source, loan_schema, max_files_per_trigger))
+    part = F.pmod(F.xxhash64("payment_id", "due_date", "amount_paid"), F.lit(spread)).cast("int")
+    due = kpis.installment_months(pay, part.alias("_part"))
+    booked = kpis.loan_months(loan).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    matched = due.join(booked, on=["loan_id", "_part"], how="inner")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        counts = kpis.vintage_counts(batch)
+        if batch_id:  # a batch starts only after the one before it has published
+            counts = counts.unionByName(batch.sparkSession.read.schema(VINTAGE_COUNTS)
+                                        .parquet(paths.batch("report", batch_id - 1)))
+        totals = counts.groupBy("vintage_month", "months_on_book").agg(
+            *[F.sum(c).alias(c) for c in ("loans_in_cohort", "cumulative_defaults")])
+        _write_batch(kpis.vintage_report(totals).coalesce(1), paths.batch("report", batch_id))
+
+    _run(matched.writeStream.foreachBatch(publish).option("checkpointLocation", paths.checkpoint), available_now)
+    empty = kpis.vintage_report(spark.createDataFrame([], VINTAGE_COUNTS))
+    return _read_report(spark, paths, empty).orderBy(F.col("vintage_month").asc_nulls_first(),
+                                                     F.col("months_on_book").asc_nulls_first())
+
+
 # Clean ledger from an installment feed.
 
 def payments_stream_dedup(spark: SparkSession, source: str, out_root: str,

@@ -75,6 +75,65 @@ def test_portfolio_at_risk_stream_with_restart(spark, data_dir):
     assert result.collect() == queries.kpi_portfolio_at_risk(spark, data_dir).collect()
 
 
+def _vintages(spark, loans, payments, out, schema, **options):
+    return streams.star_stream_vintage_analysis(spark, loans, payments, out, schema, max_files_per_trigger=1, **options)
+
+
+@pytest.mark.parametrize("ahead", ["dim_loan", "fact_payments"])
+def test_vintage_stream_whichever_table_runs_ahead(spark, data_dir, monkeypatch, ahead):
+    schema = spark.read.parquet(f"{data_dir}/dim_loan.parquet").schema
+    pieces = {t: _split_feed(spark, data_dir, t, pieces=3, seed=4)[1] for t in ("dim_loan", "fact_payments")}
+    feeds = {t: _feed_from(paths, 3 if t == ahead else 0) for t, paths in pieces.items()}
+    out = tempfile.mkdtemp(prefix="out-")
+    first = _vintages(spark, feeds["dim_loan"], feeds["fact_payments"], out, schema)
+    assert first.collect() == []
+    for table, paths in pieces.items():
+        if table != ahead:
+            _add(feeds[table], paths, 0)
+    write = streams._write_batch
+
+    def stop_after_write(df, path):
+        write(df, path)
+        if path.endswith("batch=4"):
+            raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(streams, "_write_batch", stop_after_write)
+        with pytest.raises(Exception, match="stopped for the test"):
+            _vintages(spark, feeds["dim_loan"], feeds["fact_payments"], out, schema)
+    result = _vintages(spark, feeds["dim_loan"], feeds["fact_payments"], out, schema)
+    assert result.collect() == queries.kpi_vintage_analysis(spark, data_dir).collect()
+
+
+def test_vintage_stream_counts_installments_again_for_a_repeated_loan(spark):
+    """Loan 1 arrives twice, with installments before, between and after; loan 2 never arrives."""
+    loans, payments = tempfile.mkdtemp(prefix="loans-"), tempfile.mkdtemp(prefix="payments-")
+    out = tempfile.mkdtemp(prefix="out-")
+    loan = spark.sql("""SELECT 1L loan_id, 5L customer_id, 'Auto' loan_type, 100.00BD loan_amount, 9.00BD interest_rate,
+                        12 term_months, DATE'2024-01-31' origination_date, 'ACTIVE' loan_status""")
+
+    def pay(payment_id, loan_id, due, status):
+        spark.sql(f"""SELECT {payment_id}L payment_id, {loan_id}L loan_id, DATE'{due}' due_date, CAST(NULL AS DATE) paid_date,
+                      CAST(10 AS DECIMAL(12,2)) amount_due, CAST(0 AS DECIMAL(12,2)) amount_paid, 0 days_late,
+                      '{status}' status""").write.mode("append").parquet(payments)
+
+    def counts():
+        rows = _vintages(spark, loans, payments, out, loan.schema, spread=3).collect()
+        return {r.months_on_book: (r.loans_in_cohort, r.cumulative_defaults, r.cohort_default_rate) for r in rows}
+
+    pay(1, 1, "2024-02-01", "PAID")
+    pay(2, 2, "2024-02-01", "PAID")
+    assert counts() == {}
+    loan.write.mode("append").parquet(loans)
+    assert counts() == {1: (1, 0, 0.0)}
+    pay(3, 1, "2024-02-28", " defaulted")
+    assert counts() == {1: (2, 1, 0.5)}
+    loan.write.mode("append").parquet(loans)
+    assert counts() == {1: (4, 2, 0.5)}
+    pay(4, 1, "2024-03-31", "PAID")
+    assert counts() == {1: (4, 2, 0.5), 2: (2, 0, 0.0)}
+
+
 def test_monthly_default_rate_stream(spark, data_dir):
     _, paths = _split_feed(spark, data_dir, "dim_loan")
     feed = _feed_from(paths, 5)
