@@ -16,6 +16,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from loanlens.llm.arrays import cut, let, pieces, running_totals
+
 START, END = "<|im_start|>", "<|im_end|>"
 TURNS_TYPE = "array<struct<role:string,text:string>>"
 
@@ -110,12 +112,14 @@ def to_turns(records: DataFrame, record: str = "record", into: str = "turns",
 def join_turns(records: DataFrame, key: str, order: str, turns: str = "turns") -> DataFrame:
     """One row per conversation from records that hold a part of it each.
 
-    Records follow one another by ``order``, nulls last; ties by their turns. The
-    result is as large as a conversation, which has to be one row in any case.
+    Records follow one another by ``order``, nulls last; ties by their turns. Records
+    with null turns, those of an unlisted layout, add nothing; a conversation of such
+    records alone has no turns. The result is as large as a conversation, which has to
+    be one row in any case.
     """
     place = F.struct(F.col(order).isNull().alias("last"), F.col(order).alias("at"), F.col(turns).alias("turns"))
-    return (records.where(F.col(turns).isNotNull()).groupBy(key)
-            .agg(F.sort_array(F.collect_list(place)).alias("parts"))
+    return (records.groupBy(key)
+            .agg(F.sort_array(F.collect_list(F.when(F.col(turns).isNotNull(), place))).alias("parts"))
             .select(key, F.flatten(F.transform("parts", lambda p: p["turns"])).alias("turns")))
 
 
@@ -132,31 +136,29 @@ def format_turns(chats: DataFrame, turns: str = "turns", learn_from: str = "assi
 
     The spans (start, end, in code points of ``formatted``) cover the text of each
     turn of the role ``learn_from``. Roles are written URL-encoded, so any role can
-    be read back; a null role is an empty one. No turns give an empty text.
+    be read back; a null role is an empty one. No turns give an empty text. Other columns
+    stay; ones with the names of the added two are replaced.
     """
-    heads = F.transform(F.col(turns), lambda t: F.struct(
+    tail = f"{END}\n"
+    parts = F.transform(F.coalesce(F.col(turns), F.array().cast(TURNS_TYPE)), lambda t: F.struct(
         F.concat(F.lit(START), F.url_encode(F.coalesce(t["role"], F.lit(""))), F.lit("\n")).alias("head"),
         escape(F.coalesce(t["text"], F.lit(""))).alias("body"),
         F.coalesce(t["role"] == learn_from, F.lit(False)).alias("learn")))
-    tail = f"{END}\n"
-    nothing = F.array().cast("array<struct<start:int,end:int>>")
-
-    def step(state, part):
-        start = state["at"] + F.length(part["head"])
-        end = start + F.length(part["body"])
-        span = F.struct(start.alias("start"), end.alias("end"))
-        return F.struct((end + len(tail)).alias("at"),
-                        F.when(part["learn"], F.array_append(state["spans"], span))
-                        .otherwise(state["spans"]).alias("spans"))
-
-    marked = chats.withColumn("_parts", F.coalesce(heads, F.array().cast(
-        "array<struct<head:string,body:string,learn:boolean>>")))
-    return (marked
-            .withColumn("formatted", F.array_join(F.transform(
-                "_parts", lambda p: F.concat(p["head"], p["body"], F.lit(tail))), ""))
-            .withColumn("loss_mask", F.aggregate(
-                "_parts", F.struct(F.lit(0).alias("at"), nothing.alias("spans")), step, lambda s: s["spans"]))
-            .drop("_parts"))
+
+    def mask(marked):
+        ends = running_totals(F.transform(
+            marked, lambda p: F.length(p["head"]) + F.length(p["body"]) + F.lit(len(tail))))
+        spans = F.zip_with(marked, ends, lambda p, end: F.struct(
+            p["learn"].alias("learn"), (end - len(tail) - F.length(p["body"])).alias("start"),
+            (end - len(tail)).alias("end")))
+        return F.transform(F.filter(spans, lambda s: s["learn"]),
+                           lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
+
+    added = let(parts, lambda marked: F.struct(
+        F.array_join(F.transform(marked, lambda p: F.concat(p["head"], p["body"], F.lit(tail))), "").alias("formatted"),
+        mask(marked).alias("loss_mask")))
+    kept = [F.col(f"`{c}`") for c in chats.columns if c not in ("formatted", "loss_mask")]
+    return chats.select(F.struct(*kept).alias("row"), added.alias("added")).select("row.*", "added.*")
 
 
 def read_turns(formatted: Column) -> Column:
@@ -174,4 +176,5 @@ def read_turns(formatted: Column) -> Column:
 
 def read_learned(formatted: Column, mask: Column) -> Column:
     """The texts under the loss mask, in order."""
-    return F.transform(mask, lambda s: unescape(F.substring(formatted, s["start"] + 1, s["end"] - s["start"])))
+    return let(pieces(formatted), lambda parts: F.transform(
+        mask, lambda s: unescape(cut(parts, s["start"], s["end"]))))

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from loanlens.llm.arrays import cut, let, pieces, running_totals
+
 #: Characters before and after a span in which a context word counts.
 CONTEXT_CHARS = 48
 CONTEXT_BONUS = 0.3
@@ -88,32 +90,24 @@ def _matches(text: Column, pattern: str) -> Column:
     """
     gaps = F.split(text, pattern, -1)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-
-    def step(state, item):
-        start = state["at"] + F.length(item["gap"])
-        end = start + F.length(item["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), item["value"].alias("value"))
-        return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
-
-    pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found,
-                       lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(
-        "array<struct<start:int,end:int,value:string>>").alias("spans"))
-    return F.aggregate(pairs, start, step, lambda s: s["spans"])
+    pairs = let(found, lambda f: F.zip_with(F.slice(gaps, F.lit(1), F.size(f)), f, lambda g, v: F.struct(
+        (F.length(g) + F.length(v)).alias("step"), F.length(v).alias("length"), v.alias("value"))))
+    return let(pairs, lambda p: F.zip_with(p, running_totals(p["step"]), lambda m, end: F.struct(
+        (end - m["length"]).alias("start"), end.alias("end"), m["value"].alias("value"))))
 
 
 def _spans(text: Column, kind: Kind) -> Column:
-    def scored(span):
-        before = F.substring(text, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
-                             F.least(span["start"], F.lit(CONTEXT_CHARS)))
-        after = F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS))
+    def scored(parts, span):
+        before = cut(parts, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)), span["start"])
+        after = cut(parts, span["end"], span["end"] + CONTEXT_CHARS)
         word = rf"(?i)\b(?:{kind.context})"
         near = before.rlike(word) | after.rlike(word)
         score = F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
         return F.struct(F.lit(kind.name).alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
                         F.least(score, F.lit(1.0)).alias("score"))
 
-    spans = F.transform(F.filter(_matches(text, kind.pattern), lambda s: kind.valid(s["value"])), scored)
+    valid = F.filter(_matches(text, kind.pattern), lambda s: kind.valid(s["value"]))
+    spans = let(pieces(text), lambda parts: F.transform(valid, lambda span: scored(parts, span)))
     hinted = F.contains(text, F.lit(kind.hint)) if kind.hint else text.rlike(kind.pattern)
     return F.when(hinted, F.filter(spans, lambda s: s["score"] >= MIN_SCORE)).otherwise(
         F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>"))

@@ -8,8 +8,6 @@ counted per block of the curve and numbered within their block.
 
 from __future__ import annotations
 
-import os.path
-
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import StringType
 
@@ -67,16 +65,22 @@ def hilbert_index(levels: list[Column], bits: int) -> Column:
     return F.aggregate(corners, start, step, lambda s: s["index"])
 
 
-def _as_number(df: DataFrame, dims: list[str]) -> dict[str, Column]:
-    """Numbers in the order of the values: strings by the 7 bytes after what all have in common."""
-    texts = [d for d in dims if isinstance(df.schema[d].dataType, StringType)]
-    ends = df.agg(*[f(d).alias(f"{f.__name__}_{d}") for d in texts for f in (F.min, F.max)]).first() if texts else {}
-    numbers = {d: F.col(d).cast("double") for d in dims}
-    for d in texts:
-        common = len(os.path.commonprefix([ends[f"min_{d}"] or "", ends[f"max_{d}"] or ""]))
-        tail = F.substring(F.col(d), common + 1, 7).cast("binary")
-        numbers[d] = F.conv(F.rpad(F.substring(F.hex(tail), 1, 14), 14, "0"), 16, 10).cast("long").cast("double")
-    return numbers
+def _string_cuts(df: DataFrame, dim: str, levels: int) -> list[str]:
+    """Where the levels of a string column end: exact quantiles over its non-null values, whole strings compared.
+
+    Rows are counted per value first, so a frequent value is one row of the sorted
+    ranges. One value per level reaches the driver at most.
+    """
+    counts = df.groupBy(F.col(f"`{dim}`").alias("value")).count().where(F.col("value").isNotNull())
+    values = materialize(counts.repartitionByRange("value").withColumn("range", F.spark_partition_id()))
+    ranges = values.groupBy("range").agg(F.sum("count").alias("rows")).select(  # one row per task
+        "range", (F.sum("rows").over(Window.orderBy("range")) - F.col("rows")).alias("before"),
+        F.sum("rows").over(Window.partitionBy()).alias("total"))
+    upto = F.col("before") + F.sum("count").over(Window.partitionBy("range").orderBy("value"))
+    ends = (values.join(F.broadcast(ranges), "range")
+            .select("value", F.floor(upto * levels / F.col("total")).alias("level"))
+            .groupBy("level").agg(F.min("value").alias("value")).orderBy("level").collect())
+    return [next(r["value"] for r in ends if r["level"] >= i) for i in range(1, levels)] if ends else []
 
 
 def curve_index(df: DataFrame, dims: list[str], bits: int = 5, into: str = "curve_index") -> DataFrame:
@@ -85,13 +89,18 @@ def curve_index(df: DataFrame, dims: list[str], bits: int = 5, into: str = "curv
     Levels end at quantiles, so they hold about equally many rows; a null is at the
     lowest level. The quantiles are all that reaches the driver.
     """
-    numbers = _as_number(df, dims)
-    steps = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = df.agg(*[F.percentile_approx(numbers[d], steps).alias(d) for d in dims]).first()
+    levels = 1 << bits
+    texts = [d for d in dims if isinstance(df.schema[d].dataType, StringType)]
+    values = {d: F.col(f"`{d}`") if d in texts else F.col(f"`{d}`").cast("double") for d in dims}
+    cuts = {d: _string_cuts(df, d, levels) for d in texts}
+    numbers = [d for d in dims if d not in texts]
+    if numbers:
+        steps = [i / levels for i in range(1, levels)]
+        cuts |= df.agg(*[F.percentile_approx(values[d], steps).alias(d) for d in numbers]).first().asDict()
 
     def level(dim):
-        ends = F.array(*[F.lit(float(c)) for c in cuts[dim] or []]).cast("array<double>")
-        return F.coalesce(F.array_position(F.array_sort(F.array_append(ends, numbers[dim])), numbers[dim]) - 1,
+        ends = F.array(*[F.lit(c) for c in cuts[dim] or []]).cast("array<string>" if dim in texts else "array<double>")
+        return F.coalesce(F.array_position(F.array_sort(F.array_append(ends, values[dim])), values[dim]) - 1,
                           F.lit(0))
 
     return df.withColumn(into, hilbert_index([level(d) for d in dims], bits))
@@ -106,25 +115,26 @@ def assign_shards(df: DataFrame, dims: list[str], key: str, shards: int, bits: i
     gives an empty one. All columns are stored once on the way: leave long texts out
     and join them by key afterwards.
     """
-    placed = materialize(curve_index(df.drop("curve_index", "shard", "slot"), dims, bits))
+    given = df.drop("curve_index", "shard", "slot")
+    placed = materialize(curve_index(given, dims, bits).select(
+        F.struct(*[F.col(f"`{c}`") for c in given.columns]).alias("row"), "curve_index"))
     cell = (placed.groupBy("curve_index").count()
-            .select("curve_index", F.ceil(F.col("count") / BLOCK_ROWS).alias("_parts")))
-    names = [F.col(f"`{c}`") for c in placed.columns]
+            .select("curve_index", F.ceil(F.col("count") / BLOCK_ROWS).alias("parts")))
+    own = F.col("row")[key]
     blocked = (placed.join(cell, "curve_index")  # at most 2 ** (bits * dimensions) cells
-               .withColumn("_block", F.pmod(F.xxhash64(F.col(key)), F.col("_parts"))).drop("_parts"))
-    along = Window.orderBy("curve_index", "_block")
-    blocks = (blocked.groupBy("curve_index", "_block").count()
-              .select("curve_index", "_block",
-                      (F.sum("count").over(along) - F.col("count")).alias("_before"),
-                      F.sum("count").over(Window.partitionBy()).alias("_total")))
-    inside = Window.partitionBy("curve_index", "_block").orderBy(F.col(key), F.xxhash64(*names))
-    rank, total = F.col("_rank"), F.col("_total")
-    return (blocked.withColumn("_rank", F.row_number().over(inside) - 1)
-            .join(blocks, ["curve_index", "_block"])
-            .withColumn("_rank", rank + F.col("_before"))
-            .withColumn("shard", F.expr(f"_rank * {shards} div _total").cast("int"))
-            .withColumn("slot", rank - F.expr(f"(shard * _total + {shards - 1}) div {shards}"))
-            .select(*df.drop("curve_index", "shard", "slot").columns, "curve_index", "shard", "slot"))
+               .withColumn("block", F.pmod(F.xxhash64(own), F.col("parts"))))
+    along = Window.orderBy("curve_index", "block")
+    blocks = (blocked.groupBy("curve_index", "block").count()
+              .select("curve_index", "block",
+                      (F.sum("count").over(along) - F.col("count")).alias("before"),
+                      F.sum("count").over(Window.partitionBy()).alias("total")))
+    inside = Window.partitionBy("curve_index", "block").orderBy(own, F.xxhash64("row"))
+    return (blocked.withColumn("place", F.row_number().over(inside) - 1)
+            .join(blocks, ["curve_index", "block"])
+            .withColumn("place", F.col("place") + F.col("before"))
+            .withColumn("shard", F.expr(f"place * {shards} div total").cast("int"))
+            .withColumn("slot", F.col("place") - F.expr(f"(shard * total + {shards - 1}) div {shards}"))
+            .select("row.*", "curve_index", "shard", "slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from loanlens.llm import (ann, bpe, chat, components, credentials, fingerprints, jobs, neardup, packing, pii,
+from loanlens.llm import (ann, arrays, bpe, chat, components, credentials, fingerprints, jobs, neardup, packing, pii,
                           sharding, toxicity)
 
 KEY = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"  # a made-up credential
@@ -103,6 +104,36 @@ def test_context_counts_on_both_sides(spark):
         [("national_id", 0, 11)], [("national_id", 0, 11)], []]
 
 
+def test_long_rows_take_time_in_proportion(spark):
+    """100,000 addresses in one text and as many turns in one conversation, made up for the test, in 30 s each."""
+    n = 100_000
+    text = " ".join(f"10.{i % 256}.{i // 256 % 256}.7" for i in range(n))
+    started = time.monotonic()
+    spans = pii.find_personal_data(docs(spark, [text]), into="key").first()["key"]
+    assert [(s["start"], s["end"]) for s in spans] == [m.span() for m in re.finditer(r"\S+", text)]
+    assert time.monotonic() - started < 30
+    turns = F.transform(F.sequence(F.lit(1), F.lit(n)), lambda i: F.struct(
+        F.when(i % 2 == 0, "assistant").otherwise("user").alias("role"), F.concat(F.lit("ä|"), i.cast("string")).alias("text")))
+    chats = spark.range(1).select(turns.alias("turns"), F.lit(1).alias("_parts"), F.lit(2).alias("formatted"))
+    started = time.monotonic()
+    formatted = chat.format_turns(chats)
+    assert formatted.columns == ["turns", "_parts", "formatted", "loss_mask"]
+    learned = formatted.select(chat.read_learned(F.col("formatted"), F.col("loss_mask")).alias("learned")).first()
+    assert learned["learned"] == [f"ä|{i}" for i in range(2, n + 1, 2)]
+    assert time.monotonic() - started < 30
+
+
+@pytest.mark.parametrize("n", [0, 1, 255, 256, 257, 1000])
+def test_running_totals_and_cuts(spark, n):
+    row = spark.range(1).select(F.array(*[F.lit(i % 7) for i in range(n)]).cast("array<int>").alias("numbers"),
+                                F.lit("ä😀\n" * n).alias("text"))
+    cuts = [(0, 0), (0, 5), (250, 262), (n, 3 * n), (3 * n, 3 * n + 9)]
+    got = row.select(arrays.running_totals(F.col("numbers")), F.array(*[
+        arrays.cut(arrays.pieces(F.col("text")), F.lit(a), F.lit(b)) for a, b in cuts])).first()
+    assert got[0] == list(np.cumsum([i % 7 for i in range(n)]))
+    assert got[1] == [("ä😀\n" * n)[a:b] for a, b in cuts]
+
+
 def test_toxicity_learns_from_few_texts(spark):
     random = np.random.default_rng(0)
     texts, labels = [], []
@@ -281,6 +312,24 @@ def test_curve_visits_neighbours_and_shards_are_even(spark):
     assert sharding.assign_shards(rows.limit(0), ["source", "size"], "doc_id", 4).count() == 0
 
 
+def test_sources_with_a_long_common_start_lie_in_files_of_their_own(spark, tmp_path):
+    sources = [f"https://{c}.example/" for c in "abcdefgh"] + ["archive"]
+    rows = spark.createDataFrame([(i, sources[i % 9], i % 50, 1, 2) for i in range(1800)],
+                                 "doc_id long, source string, size long, _parts int, block int")
+    levels = sharding.curve_index(rows, ["source"]).groupBy("source").agg(
+        F.min("curve_index").alias("low"), F.max("curve_index").alias("high")).orderBy("source").collect()
+    assert all(r["low"] == r["high"] for r in levels) and len({r["low"] for r in levels}) == 9
+    sharded = sharding.assign_shards(rows, ["source", "size"], "doc_id", 16)
+    assert sharded.columns == rows.columns + ["curve_index", "shard", "slot"]
+    sharding.write_shards(sharded, f"{tmp_path}/shards")
+    files = spark.read.parquet(f"{tmp_path}/shards").groupBy("shard").agg(
+        F.min("source").alias("low"), F.max("source").alias("high"), F.count("*").alias("rows")).collect()
+    assert sum(r["rows"] for r in files) == 1800
+    # Whoever reads one source opens few of the 16 files.
+    opened = [sum(r["low"] <= source <= r["high"] for r in files) for source in sources]
+    assert sum(opened) / len(opened) < 8
+
+
 def test_nearest_vectors_match_brute_force(spark):
     random = np.random.default_rng(5)
     vectors = random.normal(size=(700, 8)).astype("f4")
