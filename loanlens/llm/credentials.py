@@ -3,14 +3,16 @@
 Credentials that the patterns find are the labelled examples. The prefix tree of each
 kind's examples is folded into a probabilistic automaton by merging states whose
 continuations are statistically compatible; one more automaton is inferred from
-ordinary tokens. A long token that no pattern covers is a secret if a credential
-automaton finds it clearly likelier than the ordinary one.
+ordinary words. A long token that no pattern covers is a secret if a credential
+automaton finds it about as likely as its own examples, and clearly likelier than a
+compound of ordinary words and numbers.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import zlib
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -29,8 +31,12 @@ KINDS = ("assign", "access", "hex", "format")
 
 #: Examples per kind, and ordinary tokens, that the automata are inferred from.
 SAMPLE = 1000
-#: Natural logarithm by which a credential grammar must beat the ordinary one, per character.
-MARGIN = 0.5
+#: Longer credentials are found like any others, but are no examples for a grammar.
+EXAMPLE_CHARS = 512
+#: Natural logarithm by which a credential grammar must beat ordinary words, per character.
+MARGIN = 0.3
+#: Share of a grammar's held-back examples that may be less likely than a secret has to be.
+ATYPICAL = 0.005
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -42,21 +48,25 @@ class Automaton:
     ends: tuple[float, ...]
     unseen: tuple[float, ...]
 
-    def likelihood(self, token: str) -> float:
-        """Logarithm of the token's probability, per character; an unseen one starts anew."""
+    def log_probability(self, token: str) -> float:
+        """Logarithm of the token's probability; an unseen character leaves the state as it is."""
         state, total = 0, 0.0
         for char in token:
-            following = self.moves[state].get(char)
-            state, step = following or (0, self.unseen[state])
+            state, step = self.moves[state].get(char) or (state, self.unseen[state])
             total += step
-        return (total + self.ends[state]) / (len(token) + 1)
+        return total + self.ends[state]
+
+    def likelihood(self, token: str) -> float:
+        """Logarithm of the token's probability, per character."""
+        return self.log_probability(token) / (len(token) + 1)
 
 
 def infer_automaton(examples: list[str], alpha: float = 0.05, signs: int = 70) -> Automaton:
     """Fold the examples' prefix tree into an automaton.
 
-    States merge, nearest to the start first, unless the frequencies of some
-    continuation differ beyond the Hoeffding bound at level ``alpha``. ``signs`` is
+    A state merges with the one that makes its continuations likeliest, unless the
+    frequencies of some continuation differ beyond the Hoeffding bound at level
+    ``alpha`` for all. ``signs`` is
     how many characters could follow, for the probability of unseen ones.
     """
     seen, ended, moves = [0], [0], [{}]
@@ -73,6 +83,7 @@ def infer_automaton(examples: list[str], alpha: float = 0.05, signs: int = 70) -
             seen[state] += 1
         ended[state] += 1
     passed = [{c: seen[t] for c, t in m.items()} for m in moves]
+    rare = 0.05  # weight of what was never seen
     bound = math.sqrt(0.5 * math.log(2 / alpha))
 
     def differ(a: int, n: int, b: int, m: int) -> bool:
@@ -93,6 +104,19 @@ def infer_automaton(examples: list[str], alpha: float = 0.05, signs: int = 70) -
                     pairs.append((moves[a][char], moves[b][char]))
         return True
 
+    def fit(kept: int, other: int) -> float:
+        """Logarithm of the probability that the state gives to the other's continuations."""
+        pairs, total = [(kept, other)], 0.0
+        while pairs:
+            a, b = pairs.pop()
+            size = seen[a] + rare * (signs + 1)
+            total += ended[b] * math.log((ended[a] + rare) / size)
+            for char, target in moves[b].items():
+                total += passed[b][char] * math.log((passed[a].get(char, 0) + rare) / size)
+                if char in moves[a]:
+                    pairs.append((moves[a][char], target))
+        return total
+
     def fold(kept: int, other: int) -> None:
         pairs = [(kept, other)]
         while pairs:
@@ -115,7 +139,7 @@ def infer_automaton(examples: list[str], alpha: float = 0.05, signs: int = 70) -
             target = moves[state][char]
             if target in known:
                 continue
-            like = next((s for s in states if compatible(s, target)), None)
+            like = max((s for s in states if compatible(s, target)), key=lambda s: fit(s, target), default=None)
             if like is None:
                 known.add(target)
                 states.append(target)
@@ -125,7 +149,6 @@ def infer_automaton(examples: list[str], alpha: float = 0.05, signs: int = 70) -
                 at = 0  # any state on the way may have new followers
                 break
     number = {s: i for i, s in enumerate(states)}
-    rare = 0.05
     total = [seen[s] + rare * (signs + 1) for s in states]
     return Automaton(
         tuple({c: (number[t], math.log((passed[s][c] + rare) / n)) for c, t in moves[s].items()}
@@ -134,16 +157,47 @@ def infer_automaton(examples: list[str], alpha: float = 0.05, signs: int = 70) -
         tuple(math.log(rare / n) for n in total))
 
 
+#: What identifiers, paths and dates are put together from.
+_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+|[^A-Za-z0-9]")
+
+
 @dataclass(frozen=True)
-class Formats:
-    """The grammars of credentials, by kind, and that of ordinary tokens."""
+class Grammar:
+    """The automaton of a kind of credentials, and how likely a token of its format is at least."""
 
-    credentials: dict[str, Automaton]
-    ordinary: Automaton
+    automaton: Automaton
+    least: float
+
+
+@dataclass(frozen=True)
+class Formats:
+    """The grammars of credentials, by kind, and the automaton of ordinary words in small letters."""
+
+    credentials: dict[str, Grammar]
+    words: Automaton
+
+    def ordinary(self, token: str) -> float:
+        """Logarithm of the token's probability as a compound of words, numbers and signs, per character."""
+        total = 0.0
+        for part in _PARTS.findall(token):
+            total += math.log(1 / 3)  # word, number or sign
+            if part.isalpha():
+                total += self.words.log_probability(part.lower())
+            elif part.isdigit():
+                total += len(part) * math.log(1 / 10) + (len(part) - 1) * math.log(3 / 4) + math.log(1 / 4)
+        return total / (len(token) + 1)
 
     def is_secret(self, token: str) -> bool:
-        usual = self.ordinary.likelihood(token)
-        return any(a.likelihood(token) - usual > MARGIN for a in self.credentials.values())
+        least = self.ordinary(token) + MARGIN
+        return any(g.automaton.likelihood(token) >= max(g.least, least) for g in self.credentials.values())
+
+
+def infer_grammar(examples: list[str]) -> Grammar:
+    """Infer the automaton from three quarters of the examples and the least likelihood from the others."""
+    placed = sorted(set(examples), key=lambda e: zlib.crc32(e.encode()))
+    automaton = infer_automaton([e for i, e in enumerate(placed) if i % 4 or len(placed) < 4])
+    likely = sorted(automaton.likelihood(e) for e in placed[::4])
+    return Grammar(automaton, likely[int(ATYPICAL * len(likely))])
 
 
 def _sampled(values: DataFrame, size: int) -> DataFrame:
@@ -161,10 +215,11 @@ def _sampled(values: DataFrame, size: int) -> DataFrame:
 
 
 def learn_formats(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> Formats:
-    """Infer the grammars from the texts: ``sample`` credentials of each kind, as many ordinary tokens.
+    """Infer the grammars from the texts: ``sample`` credentials of each kind, as many ordinary words.
 
-    Credentials are sought in all texts; ordinary tokens come from ``sample`` texts.
-    A kind without credentials has no grammar.
+    Credentials are sought in all texts; ordinary words come from ``sample`` texts. Only
+    credentials of up to ``EXAMPLE_CHARS`` characters are examples. A kind without
+    examples has no grammar.
     """
     value = F.coalesce(F.col(text), F.lit(""))
 
@@ -172,7 +227,7 @@ def learn_formats(docs: DataFrame, text: str = "text", sample: int = SAMPLE) ->
         return (docs.where(value.rlike(pattern))
                 .select(F.lit(kind).alias("kind"),
                         F.explode(F.regexp_extract_all(value, F.lit(pattern), F.lit(group))).alias("value"))
-                .where(F.length("value") >= least))
+                .where(F.length("value").between(least, EXAMPLE_CHARS)))
 
     labelled = found("assign", _ASSIGN, 1, 8).union(found("access", _ACCESS, 0, 16)).union(found("hex", _HEX, 0, 32))
     # The limit falls on hashes alone, so no task gathers texts.
@@ -181,12 +236,12 @@ def learn_formats(docs: DataFrame, text: str = "text", sample: int = SAMPLE) ->
     few = docs.where(place <= F.lit(last)).select(value.alias("value"))
     usual = F.regexp_replace("value", f"{_ASSIGN}|{_ACCESS}|{_HEX}", " ")
     words = few.select(F.lit("ordinary").alias("kind"), F.explode(F.regexp_extract_all(
-        usual, F.lit(r"[A-Za-z0-9+/_=-]{6,}"), F.lit(0))).alias("value"))
+        F.lower(usual), F.lit("[a-z]{2,%d}" % EXAMPLE_CHARS), F.lit(0))).alias("value"))
     examples: dict[str, list[str]] = {}
     for row in _sampled(labelled, sample).union(_sampled(words, sample)).collect():
-        examples.setdefault(row["kind"], []).append(row["value"][:512])
-    ordinary = infer_automaton(examples.pop("ordinary", []))
-    return Formats({kind: infer_automaton(values) for kind, values in sorted(examples.items())}, ordinary)
+        examples.setdefault(row["kind"], []).append(row["value"])
+    words = infer_automaton(examples.pop("ordinary", []))
+    return Formats({kind: infer_grammar(values) for kind, values in sorted(examples.items())}, words)
 
 
 class _Scanner:

@@ -50,6 +50,42 @@ def test_secrets_are_found_and_covered(spark):
     assert not formats.is_secret("internationalisationwordwordword")
 
 
+def test_grammars_tell_keys_from_identifiers(spark):
+    """Keys of three formats, made up for the test, are learned where they are named and found where they stand bare."""
+    random = np.random.default_rng(5)
+    signs = list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")
+
+    def key(i):
+        head, size, used = [("sk_live_", 24, signs), ("ghp_", 36, signs), ("", 40, signs[:6] + signs[-10:])][i % 3]
+        return head + "".join(random.choice(used, size))
+
+    parts = """account address amount and balance build by check class client count create customer date default
+        element factory file find first get handler history index interest last list loan manager month name of payment
+        portfolio rate read report request schedule set status table total update user value with write year""".split()
+
+    def identifier(i):
+        some = list(random.choice(parts, 5))
+        forms = [some[0] + "".join(map(str.title, some[1:])), "_".join(some).upper(), "/".join(some), "-".join(some),
+                 f"{some[0]}-{some[1]}-20{10 + i % 20}-0{1 + i % 9}-{10 + i % 18}T12-{10 + i % 50}-00"]
+        return forms[i % 5].ljust(20, "e")
+
+    prose = [" ".join(random.choice(parts, 60)) for _ in range(40)]
+    formats = credentials.learn_formats(docs(spark, prose + [f"token = {key(i)}" for i in range(600)]))
+    bare = [key(i) for i in range(600)]
+    assert all(np.mean([formats.is_secret(k) for k in bare[i::3]]) >= 0.9 for i in range(3))
+    assert sum(formats.is_secret(identifier(i)) for i in range(3000)) <= 3
+    assert not formats.is_secret("getElementsByClassNameAndTagName")
+    spans = by_id(credentials.find_secrets(docs(spark, [f"see {bare[1]}, {identifier(0)}"]), formats), "secrets")
+    assert [tuple(s) for s in spans[0]] == [("format", 4, 4 + len(bare[1]))]
+
+
+def test_long_credentials_are_found_though_no_example(spark):
+    long = "9" * credentials.EXAMPLE_CHARS + "a"  # made up for the test
+    table = docs(spark, [long])
+    spans = by_id(credentials.find_secrets(table, credentials.learn_formats(table)), "secrets")
+    assert [tuple(s) for s in spans[0]] == [("hex", 0, len(long))]
+
+
 def test_automaton_merges_to_the_loop_behind_its_examples():
     random = np.random.default_rng(0)
     automaton = credentials.infer_automaton(["x" + "".join(random.choice(list("ab"), 12)) for _ in range(500)])
