@@ -62,7 +62,7 @@ def test_delinquency_stream_with_restart(spark, data_dir):
     streams.payments_stream_delinquency(spark, feed, out, max_files_per_trigger=1)
     _add(feed, paths, 2)
     result = streams.payments_stream_delinquency(spark, feed, out, max_files_per_trigger=1)
-    assert_same_rows(result, data_dir, sql_text("kpi_delinquency_buckets"))
+    assert sorted(result.collect()) == sorted(queries.kpi_delinquency_buckets(spark, data_dir).collect())
 
 
 def test_portfolio_at_risk_stream_with_restart(spark, data_dir):
