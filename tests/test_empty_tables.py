@@ -23,7 +23,7 @@ JOBS = ["stg_customer", "stg_loan", "stg_payments", "kpi_default_rate_overall",
         "type_conformance_rejects", "star_audit_report", "income_band_recheck", "load_star", "append_star_batch",
         "kpi_report", "model_features", "encode_features", "stratified_split", "payments_stream_delinquency",
         "payments_stream_portfolio_at_risk", "loans_stream_default_rate_by_month", "payments_stream_dedup",
-        "export_customers_stream", "collections_by_fiscal_period", "loan_status_recheck"]
+        "export_customers_stream", "star_stream_vintage_analysis", "collections_by_fiscal_period", "loan_status_recheck"]
 
 
 @pytest.fixture(scope="module")
