@@ -161,6 +161,16 @@ def loan_months(loan: DataFrame) -> DataFrame:
                        month_index(F.col("origination_date")).alias("_orig_m"))
 
 
+def vintage_matches(installments: DataFrame, loans: DataFrame, *parts: str) -> DataFrame:
+    """Every pair of a loan (``loan_months``) and one of its installments (``installment_months``).
+
+    A task holds its loans and lets the installments pass by: sorting them would take
+    memory for all postings of an account that has very many. ``parts`` names columns on
+    which both must agree too.
+    """
+    return installments.join(loans.hint("shuffle_hash"), on=["loan_id", *parts], how="inner")
+
+
 def vintage_counts(matched: DataFrame) -> DataFrame:
     """Installments and defaulted ones per cell of the vintage report, from installments joined to their loans."""
     return matched.groupBy("vintage_month", (F.col("_due_m") - F.col("_orig_m")).cast("int").alias("months_on_book")) \
@@ -176,11 +186,10 @@ def vintage_report(counts: DataFrame) -> DataFrame:
 def kpi_vintage_analysis(loan: DataFrame, pay: DataFrame, ordered: bool = True) -> DataFrame:
     """Installments and defaulted installments per origination month and months on book.
 
-    Months on book count calendar months and ignore the day. Installments meet their
-    loan in one join, whose hot keys Spark splits at run time, and are counted before
+    Months on book count calendar months and ignore the day. Matches are counted before
     the second, small shuffle.
     """
-    out = vintage_report(vintage_counts(installment_months(pay).join(loan_months(loan), on="loan_id", how="inner")))
+    out = vintage_report(vintage_counts(vintage_matches(installment_months(pay), loan_months(loan))))
     if ordered:
         out = out.orderBy(F.col("vintage_month").asc_nulls_first(), F.col("months_on_book").asc_nulls_first())
     return out

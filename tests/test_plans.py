@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from loanlens.operators import kpis
 from loanlens.plans import queries
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
@@ -35,3 +36,23 @@ def test_scans_read_only_needed_columns(spark, data_root):
     assert schemas and all("paid_date" not in s and "status:" not in s for s in schemas)
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
     assert any("IsNotNull(payment_id)" in p for p in pushed)
+
+
+VINTAGE_REPORTS = {
+    "kpi_vintage_analysis": kpis.kpi_vintage_analysis,
+}
+
+
+@pytest.mark.parametrize("name", VINTAGE_REPORTS)
+def test_vintage_reports_do_not_sort_installments_by_loan(spark, name):
+    """One account may hold a tenth of all installments, which a sort would keep in one task's memory."""
+    loan = spark.sql("SELECT id loan_id, DATE'2024-01-31' origination_date FROM range(3)")
+    pay = spark.sql("SELECT 1L loan_id, DATE'2024-07-01' due_date, 'PAID' status FROM range(100)")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        report = VINTAGE_REPORTS[name](loan, pay)
+        assert "SortMergeJoin" not in _plan(report)
+        assert [r.loans_in_cohort for r in report.collect()] == [100]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
