@@ -41,6 +41,7 @@ def test_scans_read_only_needed_columns(spark, data_root):
 VINTAGE_REPORTS = {
     "kpi_vintage_analysis": kpis.kpi_vintage_analysis,
     "kpi_cohort_6mo_snapshot": lambda loan, pay: kpis.kpi_cohort_6mo_snapshot(kpis.kpi_vintage_analysis(loan, pay, ordered=False)),
+    "vintage_preview": lambda loan, pay: kpis.vintage_preview(kpis.kpi_vintage_analysis(loan, pay, ordered=False)),
 }
 
 
