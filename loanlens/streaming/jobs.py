@@ -8,8 +8,9 @@ rewrites the same folder, so no row is written twice. ``availableNow`` runs
 process everything present and stop; the same code runs continuously with a
 processing-time trigger.
 
-State lives in Spark's state store through built-in streaming aggregation and
-``dropDuplicates``; no Python runs per row or per group.
+Running aggregates and the ids of scored applications live in Spark's state store. Jobs
+that must remember every row look it up in the tables of the batches before instead, so
+memory doesn't grow with the feed. No Python runs per row or per group.
 """
 
 from __future__ import annotations
@@ -69,6 +70,15 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         raise
 
 
+def _read_until(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """Rows that the batches up to ``batch_id`` wrote into a table, with the number of their ``batch``.
+
+    Files of later batches, which a stop may have left behind, are not read.
+    """
+    numbered = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    return spark.read.schema(numbered).option("basePath", path).parquet(f"{path}/batch=*").where(F.col("batch") <= batch_id)
+
+
 def _read_report(spark: SparkSession, paths: StreamPaths, when_empty: DataFrame) -> DataFrame:
     """The report of the newest finished batch, or the report over no rows when no batch has run yet.
 
@@ -204,6 +214,10 @@ def payments_stream_portfolio_at_risk(spark: SparkSession, source: str, out_root
 VINTAGE_COUNTS = T.StructType([
     T.StructField("vintage_month", T.DateType()), T.StructField("months_on_book", T.IntegerType()),
     T.StructField("loans_in_cohort", T.LongType()), T.StructField("cumulative_defaults", T.LongType())])
+VINTAGE_ARRIVALS = T.StructType([
+    T.StructField("loan_id", T.LongType()), T.StructField("_part", T.IntegerType()), T.StructField("_due_m", T.IntegerType()),
+    T.StructField("_d", T.IntegerType()), T.StructField("vintage_month", T.DateType()),
+    T.StructField("_orig_m", T.IntegerType()), T.StructField("source", T.StringType())])
 
 
 def star_stream_vintage_analysis(spark: SparkSession, loan_source: str, payment_source: str, out_root: str,
@@ -211,32 +225,41 @@ def star_stream_vintage_analysis(spark: SparkSession, loan_source: str, payment_
                                  available_now: bool = True, spread: int = 8) -> DataFrame:
     """Keep the vintage curves current while loans and installments stream in, whichever comes first.
 
-    The state store keeps the months of every loan and installment row without a time
-    limit, so a row meets its partners of the other table however late they come, and a
-    loan row that arrives again counts its installments once more. A batch only counts
-    the matches that it adds and sums them with the counts of the batch before. The
-    installments of one loan are spread over ``spread`` keys of the state, each with a copy of
-    the loan's row, so that an account with very many postings doesn't fill one task;
-    ``spread`` must stay the same over the life of a checkpoint.
+    A table keeps the months of every loan and installment row without a time limit, so a
+    row meets its partners of the other table however late they come, and a loan row that
+    arrives again counts its installments once more. A batch only counts the matches that
+    it adds and sums them with the counts of the batch before; for its partners it reads
+    the table of all earlier rows. The installments of one loan are spread over ``spread``
+    parts, each with a copy of the loan's row, so that an account with very many postings
+    doesn't fill one task; ``spread`` must stay the same over the life of a checkpoint.
     """
     paths = StreamPaths(out_root)
     pay = staging.stg_payments(file_stream(spark, payment_source, FACT_PAYMENTS, max_files_per_trigger))
     loan = staging.stg_loan(file_stream(spark, loan_source, loan_schema, max_files_per_trigger))
     part = F.pmod(F.xxhash64("payment_id", "due_date", "amount_paid"), F.lit(spread)).cast("int")
-    due = kpis.installment_months(pay, part.alias("_part"))
-    booked = kpis.loan_months(loan).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
-    matched = due.join(booked, on=["loan_id", "_part"], how="inner")
+    arrivals = kpis.installment_months(pay, part.alias("_part"), F.lit("installments").alias("source")).unionByName(
+        kpis.loan_months(loan).withColumn("source", F.lit("loans")), allowMissingColumns=True)
+
+    def matches(installments: DataFrame, loans: DataFrame) -> DataFrame:
+        due = installments.where("source = 'installments'").select("loan_id", "_part", "_due_m", "_d")
+        booked = loans.where("source = 'loans'").select("loan_id", "vintage_month", "_orig_m") \
+            .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+        return kpis.vintage_matches(due, booked, "_part")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        counts = kpis.vintage_counts(batch)
+        batch.write.mode("overwrite").partitionBy("source").parquet(paths.batch("arrivals", batch_id))
+        arrived = _read_until(batch.sparkSession, paths.table("arrivals"), VINTAGE_ARRIVALS, batch_id)
+        new, earlier = (arrived.where(F.col("batch") == batch_id), arrived.where(F.col("batch") < batch_id))
+        counts = kpis.vintage_counts(matches(new, new))
         if batch_id:  # a batch starts only after the one before it has published
-            counts = counts.unionByName(batch.sparkSession.read.schema(VINTAGE_COUNTS)
-                                        .parquet(paths.batch("report", batch_id - 1)))
+            counts = counts.unionByName(kpis.vintage_counts(matches(earlier, new))) \
+                .unionByName(kpis.vintage_counts(matches(new, earlier))) \
+                .unionByName(batch.sparkSession.read.schema(VINTAGE_COUNTS).parquet(paths.batch("report", batch_id - 1)))
         totals = counts.groupBy("vintage_month", "months_on_book").agg(
             *[F.sum(c).alias(c) for c in ("loans_in_cohort", "cumulative_defaults")])
         _write_batch(kpis.vintage_report(totals).coalesce(1), paths.batch("report", batch_id))
 
-    _run(matched.writeStream.foreachBatch(publish).option("checkpointLocation", paths.checkpoint), available_now)
+    _run(arrivals.writeStream.foreachBatch(publish).option("checkpointLocation", paths.checkpoint), available_now)
     empty = kpis.vintage_report(spark.createDataFrame([], VINTAGE_COUNTS))
     return _read_report(spark, paths, empty).orderBy(F.col("vintage_month").asc_nulls_first(),
                                                      F.col("months_on_book").asc_nulls_first())

@@ -134,6 +134,20 @@ def test_vintage_stream_counts_installments_again_for_a_repeated_loan(spark):
     assert counts() == {1: (4, 2, 0.5), 2: (2, 0, 0.0)}
 
 
+def test_vintage_stream_finds_partners_in_its_tables_not_in_state(spark):
+    """State for every installment of a large feed would outgrow the executors."""
+    loans, payments, out = (tempfile.mkdtemp(prefix=p) for p in ("loans-", "payments-", "out-"))
+    loan = spark.sql("SELECT 1L loan_id, 5L customer_id, 'Auto' loan_type, 100.00BD loan_amount, 'ACTIVE' loan_status, "
+                     "9.00BD interest_rate, 12 term_months, DATE'2024-01-31' origination_date")
+    loan.write.mode("append").parquet(loans)
+    for first in (0, 10):
+        spark.sql(f"""SELECT id payment_id, 1L loan_id, DATE'2024-02-01' due_date, CAST(NULL AS DATE) paid_date,
+                      CAST(10 AS DECIMAL(12,2)) amount_due, CAST(0 AS DECIMAL(12,2)) amount_paid, 0 days_late, 'PAID' status
+                      FROM range({first}, {first + 10})""").coalesce(1).write.mode("append").parquet(payments)
+    assert [r.loans_in_cohort for r in _vintages(spark, loans, payments, out, loan.schema).collect()] == [20]
+    assert not Path(out, "_checkpoint", "state").exists()
+
+
 def test_monthly_default_rate_stream(spark, data_dir):
     _, paths = _split_feed(spark, data_dir, "dim_loan")
     feed = _feed_from(paths, 5)
