@@ -273,26 +273,34 @@ def payments_stream_dedup(spark: SparkSession, source: str, out_root: str,
 
     A conflicting re-posting is a distinct row whose payment_id is shared with
     another distinct row; all such rows are quarantined (and stay in the
-    ledger). Distinct rows are kept in the state store. Each batch looks its
-    payment ids up in the whole ledger, so a batch costs more as the ledger grows.
-    Returns (ledger, quarantine).
+    ledger). The ledger itself tells which rows have come before: each batch looks
+    its rows and payment ids up in the whole ledger, so a batch costs more as the
+    ledger grows, but holds no row in memory. Returns (ledger, quarantine).
     """
     paths = StreamPaths(out_root)
     cols = [f.name for f in FACT_PAYMENTS.fields]
-    new_rows = file_stream(spark, source, FACT_PAYMENTS, max_files_per_trigger).dropDuplicates(cols)
+    feed = file_stream(spark, source, FACT_PAYMENTS, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, paths.batch("ledger", batch_id))
-        ledger = read_batches(spark, paths.table("ledger"), FACT_PAYMENTS)
-        ids = batch.where(F.col("payment_id").isNotNull()).select("payment_id").distinct()
+        session = batch.sparkSession
+        # Copies are rare: rows are dealt out first, so that no task keeps all rows of its files to find them.
+        rows = batch.repartition(*cols).dropDuplicates(cols)
+        if batch_id:
+            row_hash = F.xxhash64(*cols).alias("_hash")
+            earlier = _read_until(session, paths.table("ledger"), FACT_PAYMENTS, batch_id - 1).select(*cols, row_hash)
+            known = earlier.join(batch.select(row_hash).distinct(), on="_hash", how="left_semi").select(*cols)
+            same = [rows[c].eqNullSafe(known[c]) for c in cols]
+            rows = rows.join(known, on=same, how="left_anti")
+        _write_batch(rows, paths.batch("ledger", batch_id))
+        ledger = _read_until(session, paths.table("ledger"), FACT_PAYMENTS, batch_id)
+        ids = ledger.where((F.col("batch") == batch_id) & F.col("payment_id").isNotNull()).select("payment_id").distinct()
         # Count variants from the id column alone; fetch whole rows only for conflicted ids.
         conflicted = ledger.select("payment_id").join(ids, on="payment_id", how="left_semi") \
             .groupBy("payment_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("payment_id")
         _write_batch(ledger.join(conflicted, on="payment_id", how="left_semi").select(*cols),
                      paths.batch("quarantine", batch_id))
 
-    _run(new_rows.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint),
-         available_now)
+    _run(feed.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint), available_now)
     ledger = read_batches(spark, paths.table("ledger"), FACT_PAYMENTS)
     quarantine = read_batches(spark, paths.table("quarantine"), FACT_PAYMENTS).dropDuplicates(cols)
     return ledger, quarantine

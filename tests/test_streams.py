@@ -219,6 +219,40 @@ def test_dedup_stream(spark, data_dir):
     assert_same_rows(quarantine, data_dir, sql_text("conflicting_payment_rows"))
 
 
+def test_dedup_stream_knows_earlier_rows_from_its_ledger(spark, monkeypatch):
+    """Rows repeat within and across batches, some without an id; a stop comes after the second ledger write."""
+    feed, out = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="out-")
+
+    def arrive(*rows):
+        values = ", ".join(f"({i}, {loan})" for i, loan in rows)
+        spark.sql(f"""SELECT CAST(i AS LONG) payment_id, CAST(loan AS LONG) loan_id, DATE'2024-02-01' due_date,
+                      CAST(NULL AS DATE) paid_date, CAST(10 AS DECIMAL(12,2)) amount_due, CAST(0 AS DECIMAL(12,2)) amount_paid,
+                      0 days_late, 'PAID' status FROM VALUES {values} AS v(i, loan)""").coalesce(1).write.mode("append").parquet(feed)
+
+    def ids(rows):
+        return sorted(((r.payment_id, r.loan_id) for r in rows.collect()), key=str)
+
+    arrive((1, 7), (1, 7), ("NULL", 7), (2, 7))
+    ledger, quarantine = streams.payments_stream_dedup(spark, feed, out)
+    assert ids(ledger) == [(1, 7), (2, 7), (None, 7)] and ids(quarantine) == []
+    arrive((1, 7), ("NULL", 7), ("NULL", 8), (2, 9), (3, 7))
+    write = streams._write_batch
+
+    def stop_after_write(df, path):
+        write(df, path)
+        if path.endswith("ledger/batch=1"):
+            raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(streams, "_write_batch", stop_after_write)
+        with pytest.raises(Exception, match="stopped for the test"):
+            streams.payments_stream_dedup(spark, feed, out)
+    ledger, quarantine = streams.payments_stream_dedup(spark, feed, out)
+    assert ids(ledger) == [(1, 7), (2, 7), (2, 9), (3, 7), (None, 7), (None, 8)]
+    assert ids(quarantine) == [(2, 7), (2, 9)]
+    assert not Path(out, "_checkpoint", "state").exists()
+
+
 def test_application_stream_matches_batch_scores(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     model_dir = tempfile.mkdtemp(prefix="model-")
