@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens.operators import kpis, staging
+from loanlens.operators.matching import match_rows
 from loanlens.sources.tables import read_star_csv, write_csv
 
 STAGING_VIEWS = ("stg_customer", "stg_loan", "stg_payments")
@@ -102,16 +103,9 @@ def csv_roundtrip(tables: dict[str, DataFrame], folder: str) -> DataFrame:
     """
     for name, table in tables.items():
         write_csv(table, f"{folder}/{name}.csv")
-    back = read_star_csv(next(iter(tables.values())).sparkSession, folder)
-    out = None
+    spark = next(iter(tables.values())).sparkSession
+    back, rows = read_star_csv(spark, folder), []
     for name, table in tables.items():
-        columns = table.columns
-        both = (table.withColumn("_n", F.lit(1)).unionByName(back[name].select(columns).withColumn("_n", F.lit(-1)))
-                .groupBy(*columns).agg(F.count_if(F.col("_n") == 1).alias("a"), F.count_if(F.col("_n") == -1).alias("b")))
-        counts = both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(n) for c, n in (
-            (F.col("a"), "rows_in"), (F.col("b"), "rows_read"),
-            (F.greatest(F.col("a") - F.col("b"), F.lit(0)), "lost"),
-            (F.greatest(F.col("b") - F.col("a"), F.lit(0)), "added"))])
-        row = counts.select(F.lit(name).alias("table_name"), "*")
-        out = row if out is None else out.union(row)
-    return out
+        found = match_rows(table, back[name].select(table.columns))
+        rows.append((name, found.left, found.right, found.left - found.equal, found.right - found.equal))
+    return spark.createDataFrame(rows, "table_name string, rows_in long, rows_read long, lost long, added long")

@@ -48,3 +48,18 @@ def test_a_record_longer_than_several_splits(spark, tiny_splits):
     write(path, [["id", "text"], ["1", "x"], ["2", long], ["3", "\n"], ["4", long]], "\n")
     assert {r.id: r.text for r in read_raw_csv(spark, str(path)).collect()} == {"1": "x", "2": long, "3": "\n", "4": long}
     assert read_raw_csv(spark, str(path)).where(F.col("id") == "3").count() == 1
+
+
+def test_records_are_joined_without_a_shuffle_of_their_text(spark, tiny_splits):
+    """Only records that a split border cuts may travel."""
+    folder = Path(tempfile.mkdtemp(prefix="csv-"))
+    rows = [[str(i), "a,\nb " * (i % 5)] for i in range(500)]
+    write(folder / "part-0.csv", [["id", "text"], *rows], "\n")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        read = read_raw_csv(spark, str(folder))
+        assert sorted((r.id, r.text or "") for r in read.collect()) == sorted(map(tuple, rows))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    whole = read._jdf.queryExecution().optimizedPlan().toString().split("Union")[1]
+    assert "Window" not in whole.split("Aggregate")[0]
