@@ -25,28 +25,47 @@ from loanlens.session import new_work_dir
 BLOCK_PIECES = 100_000
 #: Words whose ids a Python worker keeps, from one task to the next.
 WORDS = 300_000
+#: Documents whose pieces a Python worker holds before it hands them on.
+ROWS = 1_000
 
 
 @functools.lru_cache(maxsize=2)
 def _encoder(tokenizer_json: str):
     """A function from a text to its ids as little-endian unsigned 32-bit bytes."""
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    model, splitter = tokenizer.model, tokenizer.pre_tokenizer
+    # Then letters, with or without a space before them, are one pre-token, which the model can merge by itself.
+    is_plain = (tokenizer.normalizer is None and isinstance(splitter, ByteLevel) and splitter.use_regex
+                and all(token.special for token in tokenizer.get_added_tokens_decoder().values()))
 
     def encode(text: str) -> bytes:
         ids = tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode_unit(unit: str) -> bytes:
+        lines = unit.split("\n")
+        if len(lines) > 1 and all(line[-1:].strip() for line in lines) and all(line[0].strip() for line in lines[1:]):
+            # A line break without white space beside it is a token of its own.
+            return marks["\n"].join([known(lines[0]), *map(first.__getitem__, lines[1:])])
         # No token joins a letter or digit to the mark that follows it.
         if unit[-1:] in (".", ",") and unit[-2:-1].isalnum():
-            return later[unit[1:-1]] + marks[unit[-1]]
+            return known(unit[:-1]) + marks[unit[-1]]
+        if is_plain and unit.removeprefix(" ").isalpha():
+            # Byte-level vocabularies write a space as U+0120 and ASCII letters as themselves.
+            word = unit.replace(" ", "\u0120") if unit.isascii() else splitter.pre_tokenize_str(unit)[0][0]
+            ids = [token.id for token in model.tokenize(word)]
+            return struct.pack(f"<{len(ids)}I", *ids)
         return encode(unit)
 
-    marks = {mark: encode(mark) for mark in ".,"}
-    first, later = UnitCache(encode, limit=WORDS), UnitCache(encode_unit, prefix=" ", limit=WORDS)
+    def known(unit: str) -> bytes:
+        return later[unit[1:]] if unit[:1] == " " else first[unit]
+
+    marks = {mark: encode(mark) for mark in ".,\n"}
+    first, later = UnitCache(encode_unit, limit=WORDS // 3), UnitCache(encode_unit, prefix=" ", limit=WORDS)
 
     def encode_text(text: str) -> bytes:
         units = space_units(text)
@@ -71,14 +90,15 @@ def token_pieces(docs: DataFrame, key: str, text: str, tokenizer_json: str, leng
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = _encoder(shared.value)
         for batch in batches:
-            rows = []
-            for doc, value in zip(batch["key"], batch["text"]):
-                ids = encode(value or "") + end
-                total = len(ids) // 4
-                for start in range(0, total, length):
-                    piece = ids[start * 4:(start + length) * 4]
-                    rows.append((doc, start, len(piece) // 4, zlib.crc32(piece), total, piece if keep_ids else None))
-            yield pd.DataFrame(rows, columns=["key", "start", "length", "ids_crc32", "doc_tokens", "ids"])
+            for at in range(0, len(batch), ROWS):
+                some, rows = batch.iloc[at:at + ROWS], []
+                for doc, value in zip(some["key"], some["text"]):
+                    ids = encode(value or "") + end
+                    total = len(ids) // 4
+                    for start in range(0, total, length):
+                        piece = ids[start * 4:(start + length) * 4]
+                        rows.append((doc, start, len(piece) // 4, zlib.crc32(piece), total, piece if keep_ids else None))
+                yield pd.DataFrame(rows, columns=["key", "start", "length", "ids_crc32", "doc_tokens", "ids"])
 
     kind = docs.schema[key].dataType.simpleString()
     pieces = (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
