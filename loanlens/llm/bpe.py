@@ -30,6 +30,8 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 #: Characters of one block, about; a longer text is a block of its own.
 BLOCK_CHARS = 20_000_000
+#: Units between spaces whose ids are kept while a block is put together.
+UNITS = 50_000
 
 
 def _packed(**columns) -> bytes:
@@ -152,17 +154,20 @@ def encode_texts(docs: DataFrame, ranks: tuple[bytes, ...], key: str = "doc_id",
         def joined(unit):
             return b"".join(map(ids.__getitem__, split(unit)))
 
-        first, later = UnitCache(joined, limit=200_000), UnitCache(joined, prefix=" ", limit=200_000)
-        found = []
+        first, later = UnitCache(joined, limit=UNITS), UnitCache(joined, prefix=" ", limit=UNITS)
+        found, ends = bytearray(), [0]
         for data in texts["data"]:
             for value in chain.from_iterable(_unpacked(data.as_py())["text"].chunks):
                 units = space_units(value.as_py())
-                found.append(joined(value.as_py()) if units is None else (
-                    first[units[0]] + b"".join(map(later.__getitem__, units[1:]))))
-        ends = np.cumsum([0] + [len(f) // 4 for f in found], dtype="i4")
+                if units is None:
+                    found += joined(value.as_py())
+                else:
+                    found += first[units[0]]
+                    found += b"".join(map(later.__getitem__, units[1:]))
+                ends.append(len(found) // 4)
         keys = pa.concat_arrays([k.flatten() for k in texts["keys"].chunks])
-        values = pa.array(np.frombuffer(b"".join(found), "<i4"))
-        return pa.table({"key": keys, "ids": pa.ListArray.from_arrays(ends, values)})
+        values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(found)])
+        return pa.table({"key": keys, "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)})
 
     lists = (source.select("text").mapInArrow(list_words, "bucket int, block long, data binary")
              .groupBy("bucket").applyInPandas(encode_words, "block long, data binary"))
