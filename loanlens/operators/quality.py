@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions import income_band
 from loanlens.schemas import DECLARED_LENGTHS, FOREIGN_KEYS, PRIMARY_KEYS, STAR_TABLES
+from loanlens.session import new_work_dir
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -78,6 +79,12 @@ def too_long_flag(table: str) -> F.Column:
     return reduce(lambda a, b: a | b, conds)
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    folder = new_work_dir(rows.sparkSession, "offenders")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def flag_rows(table: str, rows: DataFrame, key_universe: DataFrame,
               parents: dict[str, DataFrame]) -> DataFrame:
     """Add violation flags to ``rows`` of one table.
@@ -88,14 +95,14 @@ def flag_rows(table: str, rows: DataFrame, key_universe: DataFrame,
     ``_null_key``, ``_repeated_key``, ``_orphan`` and ``_too_long``.
 
     Rows are joined only to the sets of offending values (repeated keys, orphan
-    references), found first on distinct values. Those sets are normally small,
-    so Spark broadcasts them after checking their size, and a hot value that is
-    not an offender never reaches a shuffle join.
+    references), found first on distinct values. Those sets are stored, so Spark knows
+    their size before it plans the joins: they are normally small and broadcast, and
+    the rows are not shuffled.
     """
     pk = PRIMARY_KEYS[table]
     repeated = key_universe.where(F.col(pk).isNotNull()).groupBy(pk).agg(F.count(F.lit(1)).alias("_key_n")) \
         .where(F.col("_key_n") > 1).select(pk, F.lit(True).alias("_repeated_key"))
-    flagged = rows.join(repeated, on=pk, how="left")
+    flagged = rows.join(_stored(repeated), on=pk, how="left")
     orphan = F.lit(False)
     for child, col, parent, key in FOREIGN_KEYS:
         if child != table:
@@ -104,7 +111,7 @@ def flag_rows(table: str, rows: DataFrame, key_universe: DataFrame,
         values = rows.where(F.col(col).isNotNull()).select(col).distinct()
         orphans = values.join(parents[parent].select(F.col(key).alias(col)), on=col, how="left_anti") \
             .withColumn(marker, F.lit(True))
-        flagged = flagged.join(orphans, on=col, how="left")
+        flagged = flagged.join(_stored(orphans), on=col, how="left")
         orphan = orphan | F.coalesce(F.col(marker), F.lit(False))
     return flagged.select(
         *rows.columns,
