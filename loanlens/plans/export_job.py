@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.operators import ledger, normalize
+from loanlens.operators.matching import match_rows
 from loanlens.session import materialize
 from loanlens.sources import read_loan_export, write_table
 from loanlens.sources.export import read_raw_csv
@@ -68,15 +69,12 @@ def csv_to_star(raw_export: DataFrame, out_dir: str, as_of: dt.date = EXPORT_AS_
     columns = raw_export.columns
     read = read_raw_csv(raw_export.sparkSession, write_csv(raw_export, f"{out_dir.rstrip('/')}/loan_export.csv"))
 
-    def texts(rows: DataFrame, is_read: bool) -> DataFrame:
-        return rows.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in columns],
-                           F.lit(is_read).alias("_read"))
+    def texts(rows: DataFrame) -> DataFrame:
+        return rows.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in columns])
 
-    same = texts(raw_export, False).union(texts(read, True)).groupBy(*columns).agg(
-        F.count_if("_read").alias("_n_read"), F.count_if(~F.col("_read")).alias("_n_written"))
-    counts = same.agg(F.sum("_n_read").alias("records"), F.sum(F.least("_n_read", "_n_written")).alias("intact"))
-    report = counts.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("metric"), F.coalesce(F.col(c), F.lit(0)).alias("n")) for c in counts.columns])))
+    found = match_rows(texts(raw_export), texts(read))
+    report = raw_export.sparkSession.createDataFrame(
+        [("records", found.right), ("intact", found.equal)], "metric string, n long")
     return report.unionByName(export_to_star(read, out_dir, as_of))
 
 
