@@ -15,9 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from loanlens.llm.components import connected_components
+from loanlens.llm.tokens import small_batches
 from loanlens.operators.joins import skew_safe_join
 from loanlens.session import materialize, new_work_dir
 
@@ -112,16 +114,17 @@ def shingle_weights(docs: DataFrame, text: str = "text") -> np.ndarray:
     """
     slices, groups = 16, 256
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, counts, texts, mark = Shingler(), np.zeros(FEATURES, "i8"), 0, 0
-        for batch in batches:
-            found = [_features(shingler(value)[0]) for value in batch["text"]]
-            if found:
-                counts += np.bincount(np.concatenate(found), minlength=FEATURES)
+        for batch in small_batches(batches):
+            found = [_features(shingler(value.as_py())[0]) for value in batch["text"]]
+            counts += np.bincount(np.concatenate(found), minlength=FEATURES)
             texts += len(found)
             mark = hash(texts) % groups
-        yield pd.DataFrame({"part": range(slices), "group": mark, "texts": texts,
-                            "counts": [c.tobytes() for c in np.split(counts, slices)]})
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(range(slices), pa.int32()), pa.array([mark] * slices, pa.int32()),
+             pa.array([texts] * slices, pa.int64()), pa.array([c.tobytes() for c in np.split(counts, slices)])],
+            ["part", "group", "texts", "counts"])
 
     def add(parts: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(c, "i8") for c in parts["counts"])
@@ -129,7 +132,7 @@ def shingle_weights(docs: DataFrame, text: str = "text") -> np.ndarray:
                              "counts": [total.tobytes()]})
 
     shape = "part int, group int, texts long, counts binary"
-    rows = (docs.select(F.col(text).alias("text")).mapInPandas(count, shape)
+    rows = (docs.select(F.col(text).alias("text")).mapInArrow(count, shape)
             .groupBy("part", "group").applyInPandas(add, shape)
             .groupBy("part").applyInPandas(add, shape).orderBy("part").collect())
     if not rows:
@@ -207,7 +210,7 @@ def sketch(docs: DataFrame, weights: np.ndarray, key: str = "doc_id", text: str
     """Each document's digest of its text and its band keys; blank texts have no bands."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
-    def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, draws = Shingler(), _draws(BANDS * DRAWS)
 
         def bands(parts):
@@ -227,21 +230,24 @@ def sketch(docs: DataFrame, weights: np.ndarray, key: str = "doc_id", text: str
                     out[i] = row
             return out
 
-        for batch in batches:
+        for batch in small_batches(batches):
             found, parts, held = [], [], 0
-            for value in batch["text"]:
+            texts = batch["text"].to_pylist()
+            for value in texts:
                 parts.append(shingler(value))
                 held += len(parts[-1][0])
                 if held >= _CHUNK:
                     found += bands(parts)
                     parts, held = [], 0
             found += bands(parts)
-            digests = [hashlib.md5((v or "").encode("utf-8", "surrogatepass")).digest() for v in batch["text"]]
-            yield pd.DataFrame({"key": batch["key"], "digest": digests, "bands": found})
+            digests = [hashlib.md5((v or "").encode("utf-8", "surrogatepass")).digest() for v in texts]
+            yield pa.RecordBatch.from_arrays(
+                [batch["key"], pa.array(digests, pa.binary()), pa.array(found, pa.list_(pa.int64()))],
+                ["key", "digest", "bands"])
 
     kind = docs.schema[key].dataType.simpleString()
     return (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-            .mapInPandas(sketched, f"key {kind}, digest binary, bands array<long>"))
+            .mapInArrow(sketched, f"key {kind}, digest binary, bands array<long>"))
 
 
 def _similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:

@@ -12,21 +12,20 @@ import functools
 import struct
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from loanlens.llm.tokens import UnitCache, space_units
+from loanlens.llm.tokens import UnitCache, small_batches, space_units
 from loanlens.session import new_work_dir
 
 #: Pieces of one length that one task numbers, about.
 BLOCK_PIECES = 100_000
 #: Words whose ids a Python worker keeps, from one task to the next.
 WORDS = 300_000
-#: Documents whose pieces a Python worker holds before it hands them on.
-ROWS = 1_000
 
 
 @functools.lru_cache(maxsize=2)
@@ -76,6 +75,23 @@ def _encoder(tokenizer_json: str):
     return encode_text
 
 
+def cut_texts(batches: Iterator[pa.RecordBatch], encode: Callable[[str], bytes], length: int, end: bytes,
+              keep_ids: bool) -> Iterator[pa.RecordBatch]:
+    """Pieces of the texts in batches of (key, text), a few documents' at a time."""
+    for batch in small_batches(batches):
+        rows = []
+        for at, text in enumerate(batch["text"]):
+            ids = encode(text.as_py() or "") + end
+            total = len(ids) // 4
+            for start in range(0, total, length):
+                piece = ids[start * 4:(start + length) * 4]
+                rows.append((at, start, len(piece) // 4, zlib.crc32(piece), total, piece if keep_ids else None))
+        owner, *numbers, pieces = zip(*rows)
+        yield pa.RecordBatch.from_arrays(
+            [batch["key"].take(pa.array(owner)), *[pa.array(column, pa.int64()) for column in numbers],
+             pa.array(pieces, pa.binary())], ["key", "start", "length", "ids_crc32", "doc_tokens", "ids"])
+
+
 def token_pieces(docs: DataFrame, key: str, text: str, tokenizer_json: str, length: int, end_id: int = 0,
                  keep_ids: bool = False) -> DataFrame:
     """Tokenise each document, end it with ``end_id``, and cut it into pieces.
@@ -87,22 +103,12 @@ def token_pieces(docs: DataFrame, key: str, text: str, tokenizer_json: str, leng
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     end = np.array([end_id], "<u4").tobytes()
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = _encoder(shared.value)
-        for batch in batches:
-            for at in range(0, len(batch), ROWS):
-                some, rows = batch.iloc[at:at + ROWS], []
-                for doc, value in zip(some["key"], some["text"]):
-                    ids = encode(value or "") + end
-                    total = len(ids) // 4
-                    for start in range(0, total, length):
-                        piece = ids[start * 4:(start + length) * 4]
-                        rows.append((doc, start, len(piece) // 4, zlib.crc32(piece), total, piece if keep_ids else None))
-                yield pd.DataFrame(rows, columns=["key", "start", "length", "ids_crc32", "doc_tokens", "ids"])
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return cut_texts(batches, _encoder(shared.value), length, end, keep_ids)
 
     kind = docs.schema[key].dataType.simpleString()
     pieces = (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-              .mapInPandas(cut, f"key {kind}, start long, length long, ids_crc32 long, doc_tokens long, ids binary"))
+              .mapInArrow(cut, f"key {kind}, start long, length long, ids_crc32 long, doc_tokens long, ids binary"))
     return (pieces if keep_ids else pieces.drop("ids")).withColumnRenamed("key", key)
 
 

@@ -1,14 +1,32 @@
-"""Helpers of the two tokenising operators: splitting texts where no token can cross."""
+"""Helpers of the operators that read texts in Python: small batches, and splits that no token crosses."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+
+#: Documents whose texts a Python worker takes out of a batch at a time.
+ROWS = 1_000
 
 #: A space between white space, or between white space and the end. Byte-level BPE
 #: joins such spaces into one run, so a text that has one can't be cut at every space.
 _RUN = re.compile(r" (?=\s|\Z)(?<=\s )")
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All rows in order, in slices of at most ``ROWS``, so that few texts are Python strings at once.
+
+    Workers outlive their tasks, so memory that Arrow keeps for later is given back after each batch.
+    """
+    for batch in batches:
+        for start in range(0, len(batch), ROWS):
+            yield batch.slice(start, ROWS)
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def space_units(text: str) -> list[str] | None:
     """Cut a text before every space, dropping that space; None if a token may cross a cut.
 

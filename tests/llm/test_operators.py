@@ -4,9 +4,11 @@ import hashlib
 import os
 import re
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -282,6 +284,20 @@ def test_packing_keeps_every_token_once(spark):
     assert packing.pack_documents(docs(spark, []), source).count() == 0
 
 
+def test_packing_holds_few_texts_of_a_large_batch():
+    texts = pa.array([f"{i} " + "word " * 2_000 for i in range(10_000)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(10_000)), texts], ["key", "text"])
+    tracemalloc.start()
+    try:
+        pieces = [piece.num_rows for piece in packing.cut_texts(
+            iter([batch]), lambda text: bytes(4 * text.count(" ")), length=1024, end=bytes(4), keep_ids=True)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(pieces) == 20_000
+    assert peak < texts.nbytes / 4
+
+
 def test_near_duplicates_match_brute_force(spark):
     texts = ODD[:5]
     for i in range(12):
